@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some queries return, for checking the Spark jobs.
+
+Each statement reads the tables as views under their names. The SQL texts live beside
+the code of the queries they describe; this module only indexes them by query name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
