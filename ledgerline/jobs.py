@@ -24,6 +24,7 @@ from ledgerline.plans import ingest, reports
 from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER
 from ledgerline.session import run_folder
+from ledgerline.sources import json_batches
 from ledgerline.sources.tables import Tables
 
 
@@ -318,3 +319,35 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.batch_reconciliation(t.ledger, t.audit_log, t.batches)
+
+
+# -- JSON payloads ---------------------------------------------------------------------
+
+
+def reject_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused request bodies with their reason, kept in a quarantine table."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "reject_bad_payloads", None)
+    ingest.quarantine_payloads(store, t.payloads)
+    return store.quarantine().select("batch_id", "reason")
+
+
+def read_json_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of every accepted request body, in element order."""
+    return json_batches.read_json_batches(Tables(spark, tables_dir).payloads)
+
+
+def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_batches.payload_field_census(Tables(spark, tables_dir).payloads)
+
+
+def payload_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return json_batches.payload_rejection_summary(t.payloads, t.batches)
+
+
+def ingest_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest accepted request bodies in arrival order against the ledger."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "ingest_json_payloads", t.ledger)
+    return ingest.ingest_json_payloads(store, t.payloads, t.batches)

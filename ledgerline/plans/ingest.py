@@ -19,6 +19,7 @@ from ledgerline.operators.classify import classify, log_rows, stored_rows, summa
 from ledgerline.operators.validation import Rule
 from ledgerline.plans.store import Store
 from ledgerline.schemas import INSERTED, SUMMARY_COLUMNS
+from ledgerline.sources.json_batches import decode_payloads, read_json_batches
 
 R = TypeVar("R")
 
@@ -111,3 +112,28 @@ def ingest_batch(
 
 
 replay_batch = ingest_batch
+
+
+def quarantine_payloads(store: Store, payloads: DataFrame) -> DataFrame:
+    """Decode payloads once, keep refused bodies with their reason in the store's
+    quarantine, and return the decoded payloads (materialized, so bodies are parsed
+    once however often the result is used)."""
+    decoded = store.materialize(decode_payloads(payloads), "payloads")
+    refused = decoded.where(F.col("reason").isNotNull())
+    if refused.limit(1).count():
+        store.write_quarantine(refused)
+    return decoded
+
+
+def ingest_json_payloads(
+    store: Store,
+    payloads: DataFrame,
+    batches: DataFrame,
+    rules: Sequence[Rule] | None = None,
+    stamp: Column | None = None,
+) -> DataFrame:
+    """Refuse bad bodies whole (quarantined with a reason), decode the rest into
+    records and ingest them in arrival order: one summary per accepted payload."""
+    decoded = quarantine_payloads(store, payloads)
+    records = read_json_batches(payloads, decoded)
+    return ingest_batches(store, records, batches, rules, stamp)

@@ -32,6 +32,7 @@ def local_session(app: str = "ledgerline", cores: int | str = "*", shuffle_parti
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in RECOMMENDED_CONF.items():
