@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import member_key, transaction_key
 from ledgerline.operators import classify as cls
+from ledgerline.operators import staged
 from ledgerline.operators.validation import validate_records as _validate_records
-from ledgerline.plans import ingest, reports
+from ledgerline.plans import approx, ingest, maintenance, reports
 from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER
 from ledgerline.session import run_folder
@@ -351,3 +352,71 @@ def ingest_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = _store(spark, "ingest_json_payloads", t.ledger)
     return ingest.ingest_json_payloads(store, t.payloads, t.batches)
+
+
+# -- staged rows -----------------------------------------------------------------------
+
+
+def coerce_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows fitted to the stored types, with a flag for rows that cannot fit."""
+    return staged.coerce_staged_rows(Tables(spark, tables_dir).staged_rows)
+
+
+def staged_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows dropped as repeats within their batch, per batch and key."""
+    return staged.staged_duplicates(Tables(spark, tables_dir).staged_rows)
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The insert-if-absent entry on every staged batch in arrival order."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "insert_if_absent", t.ledger)
+    return ingest.insert_if_absent(store, t.staged_rows, t.batches)
+
+
+# -- approximate reports ---------------------------------------------------------------
+
+
+def approx_distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx.approx_distinct_members(t.batch_records, t.batches)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(Tables(spark, tables_dir).ledger)
+
+
+def approx_heavy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_members(Tables(spark, tables_dir).batch_records)
+
+
+# -- maintenance -----------------------------------------------------------------------
+
+
+def repair_ledger_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the ledger into a store table and rewrite it in place with one row per
+    key, the row stored first; dropped rows go to a side table."""
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "repair_ledger_keys")
+    path = f"{root}/transactions"
+    t.ledger.write.parquet(path)
+    return maintenance.repair_keys(spark, path, f"{root}/transactions_dropped")
+
+
+def cluster_transactions_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger rewritten bucketed and sorted by transaction key, with fold keys."""
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "cluster_transactions_by_key")
+    name = "transactions_by_key_" + root.rsplit("-", 1)[-1]
+    return maintenance.cluster_by_key(spark, t.ledger, f"{root}/transactions", name)
+
+
+def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the ledger and audit log into a store, then empty both tables keeping
+    their schemas; returns the emptied transactions table."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "reset_tables", None)
+    store.write_transactions(t.ledger)
+    store.write_log(t.audit_log)
+    store.reset()
+    return store.transactions()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.classify import classify, log_rows, stored_rows, summarize
+from ledgerline.operators.staged import staged_outcomes, staged_summary
 from ledgerline.operators.validation import Rule
 from ledgerline.plans.store import Store
 from ledgerline.schemas import INSERTED, SUMMARY_COLUMNS
@@ -137,3 +138,45 @@ def ingest_json_payloads(
     decoded = quarantine_payloads(store, payloads)
     records = read_json_batches(payloads, decoded)
     return ingest_batches(store, records, batches, rules, stamp)
+
+
+def insert_if_absent(
+    store: Store,
+    staged: DataFrame,
+    batches: DataFrame,
+    stamp: Column | None = None,
+) -> DataFrame:
+    """Run the insert-if-absent entry on every staged batch in arrival order: fit
+    types, keep one row per ID, skip stored IDs, insert the rest. Returns the counts
+    per batch. Repeats are logged with the staged-entry wording; skipped and unfit
+    rows are logged with the ID as staged."""
+    batch_ids = staged.select("batch_id").distinct()
+    outcomes = staged_outcomes(staged, batches, store.stored(exclude_batches=batch_ids))
+    # Log IDs are fixed before materializing, so every later read sees the same ones.
+    done = store.materialize(outcomes.withColumn("log_id", F.monotonically_increasing_id()), "staged")
+    clock = stamp if stamp is not None else F.col("received_at")
+    logged = done.where(F.col("outcome") != INSERTED)
+    if logged.limit(1).count():
+        store.write_log(
+            logged.select(
+                "log_id",
+                "batch_id",
+                "transaction_id",
+                F.col("outcome").alias("log_type"),
+                "detail",
+                clock.alias("logged_at"),
+            )
+        )
+    inserted = done.where(F.col("outcome") == INSERTED)
+    if inserted.limit(1).count():
+        store.write_transactions(
+            inserted.select(
+                "transaction_id",
+                "member_id",
+                "transaction_date",
+                "transaction_amount",
+                clock.alias("inserted_at"),
+                "batch_id",
+            )
+        )
+    return staged_summary(done)
