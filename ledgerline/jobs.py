@@ -26,7 +26,8 @@ from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER
 from ledgerline.session import run_folder
 from ledgerline.sources import json_batches
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import Tables, stream_table
+from ledgerline.streaming import ingest as streaming
 
 
 def _store(spark: SparkSession, name: str, history: DataFrame | None) -> Store:
@@ -420,3 +421,55 @@ def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_log(t.audit_log)
     store.reset()
     return store.transactions()
+
+
+# -- streaming -------------------------------------------------------------------------
+
+
+def _stream_ingest(spark: SparkSession, tables_dir: str, name: str, track_members: bool = False) -> Store:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, name, t.ledger)
+    query = streaming.ingest_stream(
+        stream_table(spark, tables_dir, "batch_records"),
+        t.batches,
+        store,
+        f"{store.root}/_checkpoint",
+        track_members=track_members,
+    )
+    streaming.run_to_end(query)
+    return store
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the typed records into a store; the stored rows at the end."""
+    store = _stream_ingest(spark, tables_dir, "ingest_stream")
+    return store.transactions().select(
+        "batch_id", "transaction_id", "member_id", "transaction_date", "transaction_amount"
+    )
+
+
+def stream_member_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-member totals of rows newly stored while typed batches stream in."""
+    store = _stream_ingest(spark, tables_dir, "stream_member_totals", track_members=True)
+    return streaming.member_running_totals(store)
+
+
+def ingest_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw request bodies into a store; one summary per accepted payload."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "ingest_payload_stream", t.ledger)
+    query = streaming.ingest_payload_stream(
+        stream_table(spark, tables_dir, "payloads"), t.batches, store, f"{store.root}/_checkpoint"
+    )
+    streaming.run_to_end(query)
+    return streaming.read_summaries(store)
+
+
+def stream_hourly_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit log entries per hour and log type, counted as a stream."""
+    root = run_folder(spark, "stream_hourly_failures")
+    query = streaming.hourly_failures_stream(
+        stream_table(spark, tables_dir, "audit_log"), f"{root}/hourly", f"{root}/_checkpoint"
+    )
+    streaming.run_to_end(query)
+    return spark.read.parquet(f"{root}/hourly")

@@ -47,7 +47,8 @@ class Store:
 
     # -- reading -------------------------------------------------------------------
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
+        """Read a table of this store, or an empty one with ``schema`` if not written yet."""
         try:
             # Partition columns come back last; restore the declared column order.
             return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -58,13 +59,13 @@ class Store:
 
     def transactions(self) -> DataFrame:
         """Rows this store has written, with their stored columns."""
-        return self._read(self.transactions_path, TRANSACTION_SCHEMA)
+        return self.read_or_empty(self.transactions_path, TRANSACTION_SCHEMA)
 
     def log(self) -> DataFrame:
-        return self._read(self.log_path, LOG_SCHEMA)
+        return self.read_or_empty(self.log_path, LOG_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self._read(self.quarantine_path, QUARANTINE_SCHEMA)
+        return self.read_or_empty(self.quarantine_path, QUARANTINE_SCHEMA)
 
     def all_transactions(self) -> DataFrame:
         """History plus the rows this store has written."""

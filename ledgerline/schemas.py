@@ -79,6 +79,33 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.StringType())]
+    + [
+        T.StructField(c, T.LongType())
+        for c in (
+            "total_received",
+            "inserted",
+            "skipped",
+            "validation_failures",
+            "intra_batch_duplicates",
+            "insert_failures",
+        )
+    ]
+    + [T.StructField("message", T.StringType())]
+)
+
+# Per batch and member key: rows and amount a batch newly stored.
+MEMBER_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("member_key", T.StringType()),
+        T.StructField("member_id", T.StringType()),
+        T.StructField("new_count", T.LongType()),
+        T.StructField("new_amount", T.DecimalType(28, 2)),
+        T.StructField("batch_id", T.StringType()),
+    ]
+)
+
 SUMMARY_COLUMNS = [
     "batch_id",
     "total_received",

@@ -55,3 +55,23 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream of new files, with its declared
+    schema. A table stored as a single file is watched through its folder with a file
+    name filter, so files added later under that name are picked up too."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(DECLARED[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
