@@ -473,3 +473,25 @@ def stream_hourly_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     streaming.run_to_end(query)
     return spark.read.parquet(f"{root}/hourly")
+
+
+# -- custom rules ----------------------------------------------------------------------
+
+
+def member_format_rules() -> list:
+    """An example of caller-defined rules: the seven defaults, then a member ID must be
+    'M' and eight digits, and an amount must stay below one million."""
+    from ledgerline.functions import trim_ws
+    from ledgerline.operators.validation import Rule, default_rules
+
+    return default_rules() + [
+        Rule("M1", "MemberID must be M followed by 8 digits.", ~trim_ws("member_id").rlike("^[Mm][0-9]{8}$")),
+        Rule("M2", "TransactionAmount must be below 1000000.", F.col("transaction_amount") >= F.lit(1000000)),
+    ]
+
+
+def custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every typed batch with caller-defined rules in place of the defaults."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "custom_rules", t.ledger)
+    return ingest.ingest_batches(store, t.batch_records, t.batches, rules=member_format_rules())
