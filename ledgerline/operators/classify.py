@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import round_amount, round_seconds, transaction_key, trim_ws
 from ledgerline.operators.validation import Rule, default_rules, validate
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
     DETAIL_DUPLICATE_INTRA,
@@ -100,16 +101,29 @@ def checked_records(
     records: DataFrame,
     clocks: DataFrame,
     rules: Sequence[Rule] | None = None,
+    cut: bool = False,
 ) -> DataFrame:
-    """Records with their batch clock, first failing rule, and (for valid ones) key."""
+    """Records with their batch clock, first failing rule, and (for valid ones) key.
+
+    With ``cut``, the checked records are checkpointed to the session's shared
+    checkpoint folder. The outcome plan uses them in several branches (invalid rows,
+    first occurrences, repeats), and without the cut the optimizer copies the rule
+    expressions into every branch and filter, so each record would be validated and
+    folded several times; the checkpoint also keeps a lost executor from forcing the
+    validation to run again.
+    """
     base = records.select(*RECORD_COLUMNS).join(
         clocks.select("batch_id", "received_at"), "batch_id", "left"
     )
     checked = validate(base, rules if rules is not None else default_rules("received_at"))
-    return checked.withColumn(
+    checked = checked.withColumn(
         "transaction_key",
-        F.when(F.col("error").isNull(), transaction_key("transaction_id")),
+        F.when(F.col("rule").isNull(), transaction_key("transaction_id")),
     )
+    if cut:
+        ensure_checkpoint_dir(checked.sparkSession)
+        checked = checked.checkpoint(eager=True)
+    return checked
 
 
 def first_wins(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +174,7 @@ def classify(
     (trimmed IDs, date rounded to the second, amount rounded to cents) and, for
     inter-batch duplicates, where the key was first stored.
     """
-    checked = checked_records(records, clocks, rules)
+    checked = checked_records(records, clocks, rules, cut=True)
 
     invalid = _shape(
         checked.where(F.col("error").isNotNull()),
@@ -254,7 +268,7 @@ def dedupe_first_wins(
 ) -> DataFrame:
     """One row per valid record: its key and whether it is the first of that key in its
     batch (by position). Invalid records claim no key."""
-    checked = checked_records(records, clocks, rules)
+    checked = checked_records(records, clocks, rules, cut=True)
     repeats, winners = first_wins(checked.where(F.col("error").isNull()))
     kept = winners.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "batch_id", "seq", "transaction_key", (F.col("copy_no") == 1).alias("kept")
@@ -273,7 +287,7 @@ def new_rows(
     Each batch is checked against ``stored`` alone, not against other batches.
     Returns ``batch_id``, ``seq`` and the trimmed ID in the sender's case.
     """
-    checked = checked_records(records, clocks, rules)
+    checked = checked_records(records, clocks, rules, cut=True)
     _, winners = first_wins(checked.where(F.col("error").isNull()))
     stored_keys = stored.select(transaction_key("transaction_id").alias("transaction_key"))
     return winners.join(stored_keys, "transaction_key", "left_anti").select(

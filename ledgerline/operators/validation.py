@@ -53,19 +53,24 @@ def default_rules(as_of: Column | str = "received_at") -> list[Rule]:
 
 def validate(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add ``rule`` and ``error``: the name and message of the first rule that fails,
-    both null when the record passes every rule."""
+    both null when the record passes every rule.
+
+    The rule name is computed once per row; the message is looked up from it, so the
+    rule conditions are not evaluated a second time for the message.
+    """
     rules = list(rules) if rules is not None else default_rules()
     if not rules:
         return df.withColumn("rule", F.lit(None).cast("string")).withColumn(
             "error", F.lit(None).cast("string")
         )
-    rule_col = error_col = None
+    rule_col = None
     for r in rules:
         hit = F.coalesce(r.condition, F.lit(False))
-        if rule_col is None:
-            rule_col, error_col = F.when(hit, F.lit(r.name)), F.when(hit, F.lit(r.message))
-        else:
-            rule_col, error_col = rule_col.when(hit, F.lit(r.name)), error_col.when(hit, F.lit(r.message))
+        rule_col = F.when(hit, F.lit(r.name)) if rule_col is None else rule_col.when(hit, F.lit(r.name))
+    error_col = None
+    for r in rules:
+        match = F.col("rule") == F.lit(r.name)
+        error_col = F.when(match, F.lit(r.message)) if error_col is None else error_col.when(match, F.lit(r.message))
     return df.withColumn("rule", rule_col).withColumn("error", error_col)
 
 

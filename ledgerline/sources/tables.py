@@ -29,6 +29,20 @@ DECLARED: dict[str, T.StructType] = {
 }
 
 
+# Inbound and stored tables whose rows get per-row work (trimming, key folding).
+WIDE_WORK = {"batch_records", "staged_rows", "payloads", "ledger"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input read as fewer partitions than the cluster has cores (one
+    small file, say) so per-row work runs on every core. Inputs already split into
+    enough partitions are returned unchanged, so at scale this adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -38,7 +52,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in WIDE_WORK else df
 
 
 class Tables:
