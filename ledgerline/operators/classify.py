@@ -28,8 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import round_amount, round_seconds, transaction_key, trim_ws
-from ledgerline.operators.validation import Rule, default_rules, validate
+from ledgerline.functions import fold_key, round_amount, round_seconds, transaction_key, trim_ws
+from ledgerline.operators.validation import TRIMMED, Rule, default_rules, validate
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
@@ -115,11 +115,11 @@ def checked_records(
     base = records.select(*RECORD_COLUMNS).join(
         clocks.select("batch_id", "received_at"), "batch_id", "left"
     )
-    checked = validate(base, rules if rules is not None else default_rules("received_at"))
+    checked = validate(base, rules if rules is not None else default_rules("received_at"), keep_trimmed=True)
     checked = checked.withColumn(
         "transaction_key",
-        F.when(F.col("rule").isNull(), transaction_key("transaction_id")),
-    )
+        F.when(F.col("rule").isNull(), fold_key(TRIMMED["transaction_id"])),
+    ).drop(*TRIMMED.values())
     if cut:
         ensure_checkpoint_dir(checked.sparkSession)
         checked = checked.checkpoint(eager=True)
