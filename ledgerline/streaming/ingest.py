@@ -8,19 +8,24 @@ exactly those batches' rows, so nothing is stored or logged twice. Progress is k
 the checkpoint folder, so a stopped query resumes where it left off.
 
 Within a micro-batch, batches are ordered by ``received_at`` then ``batch_id``; across
-micro-batches, files are taken in arrival order.
+micro-batches, files are taken in arrival order. A batch whose records arrive over
+several micro-batches is kept whole: received records are kept in an inbound table
+(partitioned by batch and micro-batch, so a replayed micro-batch rewrites only its own
+rows), and every batch touched by a micro-batch is ingested again from all of its
+records received so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import member_key
 from ledgerline.plans.ingest import ingest_batches, ingest_json_payloads
 from ledgerline.plans.store import Store
-from ledgerline.schemas import MEMBER_DELTA_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from ledgerline.schemas import MEMBER_DELTA_SCHEMA, RECORD_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 
 def _write_by_batch(df: DataFrame, path: str) -> None:
@@ -40,6 +45,28 @@ def member_deltas_path(store: Store) -> str:
     return f"{store.root}/member_deltas"
 
 
+def inbound_path(store: Store) -> str:
+    return f"{store.root}/inbound"
+
+
+def _receive(store: Store, df: DataFrame, epoch_id: int) -> DataFrame:
+    """Keep a micro-batch's records and return all records received so far for the
+    batches it touches."""
+    path = inbound_path(store)
+    (
+        df.select(*RECORD_SCHEMA.fieldNames())
+        .withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "epoch")
+        .parquet(path)
+    )
+    touched = df.select("batch_id").distinct()
+    schema = T.StructType(RECORD_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    received = store.spark.read.schema(schema).parquet(path)
+    return received.join(touched, "batch_id", "left_semi").select(*RECORD_SCHEMA.fieldNames())
+
+
 def read_summaries(store: Store) -> DataFrame:
     """The per-batch summaries a stream has written so far."""
     return store.read_or_empty(summaries_path(store), SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
@@ -70,7 +97,7 @@ def ingest_stream(
     against everything stored before it, and its summaries are written per batch."""
 
     def per_micro_batch(df: DataFrame, epoch_id: int) -> None:
-        summary = ingest_batches(store, df, batches)
+        summary = ingest_batches(store, _receive(store, df, epoch_id), batches)
         _write_by_batch(summary, summaries_path(store))
         if track_members:
             _record_member_deltas(store, summary)
