@@ -495,3 +495,11 @@ def custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = _store(spark, "custom_rules", t.ledger)
     return ingest.ingest_batches(store, t.batch_records, t.batches, rules=member_format_rules())
+
+
+def ingest_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed files, JSON bodies and staged batches ingested together in arrival order
+    into one store; one summary per batch with its channel."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "ingest_all_channels", t.ledger)
+    return ingest.ingest_all_channels(store, t.batch_records, t.payloads, t.staged_rows, t.batches)

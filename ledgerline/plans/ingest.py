@@ -15,7 +15,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.classify import classify, log_rows, stored_rows, summarize
+from ledgerline.operators.channels import channel_summary, classify_channels
+from ledgerline.operators.classify import RECORD_COLUMNS, classify, log_rows, stored_rows, summarize
 from ledgerline.operators.staged import staged_outcomes, staged_summary
 from ledgerline.operators.validation import Rule
 from ledgerline.plans.store import Store
@@ -180,3 +181,47 @@ def insert_if_absent(
             )
         )
     return staged_summary(done)
+
+
+def ingest_all_channels(
+    store: Store,
+    records: DataFrame,
+    payloads: DataFrame,
+    staged: DataFrame,
+    batches: DataFrame,
+) -> DataFrame:
+    """Ingest typed batches, accepted JSON bodies and staged batches together, in one
+    arrival order, into one store: refused bodies are quarantined, inserted rows of all
+    channels go to the transactions table and rejected or skipped rows to the log.
+    Returns one summary per batch with its channel."""
+    decoded = quarantine_payloads(store, payloads)
+    typed = records.select(*RECORD_COLUMNS).unionByName(read_json_batches(payloads, decoded))
+    ids = typed.select("batch_id").unionByName(staged.select("batch_id")).distinct()
+    history = store.stored(exclude_batches=ids).select("transaction_id")
+    outcomes = classify_channels(typed, staged, batches, history)
+    done = store.materialize(outcomes.withColumn("row_id", F.monotonically_increasing_id()), "channels")
+    logged = done.where(F.col("outcome") != INSERTED)
+    if logged.limit(1).count():
+        store.write_log(
+            logged.select(
+                F.coalesce(F.col("seq"), F.col("row_id")).alias("log_id"),
+                "batch_id",
+                F.col("log_transaction_id").alias("transaction_id"),
+                F.col("outcome").alias("log_type"),
+                "detail",
+                F.col("received_at").alias("logged_at"),
+            )
+        )
+    inserted = done.where(F.col("outcome") == INSERTED)
+    if inserted.limit(1).count():
+        store.write_transactions(
+            inserted.select(
+                F.col("stored_transaction_id").alias("transaction_id"),
+                F.col("stored_member_id").alias("member_id"),
+                F.col("stored_date").alias("transaction_date"),
+                F.col("stored_amount").alias("transaction_amount"),
+                F.col("received_at").alias("inserted_at"),
+                "batch_id",
+            )
+        )
+    return channel_summary(done, batches)

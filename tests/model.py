@@ -139,3 +139,78 @@ def summaries(outcomes):
         s["total_received"] += 1
         s[names[o]] += 1
     return res
+
+
+def staged_fits(r):
+    tid, mid, d, a = r["transaction_id"], r["member_id"], r["transaction_date"], r["transaction_amount"]
+    if tid is None or mid is None or d is None or a is None:
+        return False
+    return u16(tid) <= 64 and u16(mid) <= 64 and round_cents(a) is not None
+
+
+def staged_key(tid):
+    return fold(tid.rstrip(" "))
+
+
+def ingest_channels(batches, typed, staged, ledger_ids, staged_matches_ledger_trimmed=False):
+    """Per-batch counts for typed (and decoded JSON) records and staged rows, in one
+    arrival order. ``batches``: batch_id -> received_at; ``typed``/``staged``: dicts."""
+    k1 = {key(t) for t in ledger_ids if t is not None}
+    if staged_matches_ledger_trimmed:
+        k2 = set(k1)
+    else:
+        k2 = {staged_key(t) for t in ledger_ids if t is not None}
+    by_typed, by_staged = {}, {}
+    for r in typed:
+        by_typed.setdefault(r["batch_id"], []).append(r)
+    for r in staged:
+        by_staged.setdefault(r["batch_id"], []).append(r)
+    ids = set(by_typed) | set(by_staged)
+    order = sorted(ids, key=lambda b: (batches.get(b) is not None, batches.get(b) or datetime.min, b))
+    res = {}
+    for b in order:
+        c = dict(total_received=0, inserted=0, skipped=0, validation_failures=0, intra_batch_duplicates=0, insert_failures=0)
+        res[b] = c
+        if b in by_typed:
+            seen, new = set(), []
+            for r in sorted(by_typed[b], key=lambda r: r["seq"]):
+                c["total_received"] += 1
+                if first_rule(r, batches.get(b)):
+                    c["validation_failures"] += 1
+                    continue
+                k = key(r["transaction_id"])
+                if k in seen:
+                    c["intra_batch_duplicates"] += 1
+                    continue
+                seen.add(k)
+                if round_cents(r["transaction_amount"]) is None:
+                    c["insert_failures"] += 1
+                elif k in k1:
+                    c["skipped"] += 1
+                else:
+                    c["inserted"] += 1
+                    new.append(k)
+            for k in new:
+                k1.add(k)
+                k2.add(k)
+        else:
+            seen, new = set(), []
+            for r in by_staged[b]:
+                c["total_received"] += 1
+                if not staged_fits(r):
+                    c["insert_failures"] += 1
+                    continue
+                k = staged_key(r["transaction_id"])
+                if k in seen:
+                    c["intra_batch_duplicates"] += 1
+                    continue
+                seen.add(k)
+                if k in k2:
+                    c["skipped"] += 1
+                else:
+                    c["inserted"] += 1
+                    new.append((k, key(r["transaction_id"])))
+            for sk, tk in new:
+                k2.add(sk)
+                k1.add(tk)
+    return res
