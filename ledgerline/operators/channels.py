@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import round_amount, round_seconds, staged_key, transaction_key, trim_ws
-from ledgerline.operators.classify import checked_records, first_wins
+from ledgerline.operators.classify import checked_records, first_wins, flag_first
 from ledgerline.operators.staged import _keep_one, coerce_staged_rows
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
@@ -95,14 +95,14 @@ def classify_channels(
     order = F.struct("received_at", "batch_id")
 
     # Typed side: validation and first wins, as in the typed entry.
-    checked = checked_records(typed, clocks, cut=True)
+    checked = flag_first(checked_records(typed, clocks))
     invalid = _out(
         checked.where(F.col("rule").isNotNull()),
         log_transaction_id=F.col("transaction_id"),
         outcome=F.lit(VALIDATION_FAIL),
         detail=F.col("error"),
     )
-    repeats, winners = first_wins(checked.where(F.col("rule").isNull()))
+    repeats, winners = first_wins(checked)
     typed_repeats = _out(
         repeats,
         log_transaction_id=F.col("transaction_id"),

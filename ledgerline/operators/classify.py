@@ -126,35 +126,59 @@ def checked_records(
     return checked
 
 
-def first_wins(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split valid records into later repeats and first occurrences per (batch, key).
+def flag_first(checked: DataFrame) -> DataFrame:
+    """Every checked record with ``first_seq``: the smallest position among the valid
+    records of its batch with the same key (an invalid record is its own group).
+
+    The first positions come from an aggregate combined map-side, joined back on the
+    key, so a key repeated very often is reduced before it is shuffled and a skewed
+    join partition can be split by adaptive execution. The result is checkpointed to
+    the shared checkpoint folder: the outcome plan reads it in several branches, and
+    without the cut each branch would shuffle and validate the records again.
+    """
+    group = F.when(
+        F.col("rule").isNull(), F.concat(F.lit("k"), F.col("transaction_key"))
+    ).otherwise(F.concat(F.lit("s"), F.col("seq").cast("string")))
+    keyed = checked.withColumn("first_group", group)
+    firsts = keyed.groupBy("batch_id", "first_group").agg(F.min("seq").alias("first_seq"))
+    flagged = keyed.join(firsts, ["batch_id", "first_group"]).drop("first_group")
+    ensure_checkpoint_dir(flagged.sparkSession)
+    return flagged.checkpoint(eager=True)
+
+
+def first_wins(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the valid records of ``flag_first`` into later repeats and first
+    occurrences per (batch, key).
 
     Returns ``(repeats, winners)``: ``repeats`` has one row per record that is not the
     first of its key in its batch; ``winners`` has one row per (batch, key) with
     ``copies``, the number of identical deliveries of that first record.
     """
-    firsts = valid.groupBy("batch_id", "transaction_key").agg(F.min("seq").alias("first_seq"))
-    flagged = valid.join(firsts, ["batch_id", "transaction_key"])
-    repeats = flagged.where(F.col("seq") > F.col("first_seq")).drop("first_seq")
+    valid = flagged.where(F.col("rule").isNull())
+    repeats = valid.where(F.col("seq") != F.col("first_seq")).drop("first_seq")
     winners = (
-        flagged.where(F.col("seq") == F.col("first_seq"))
+        valid.where(F.col("seq") == F.col("first_seq"))
         .groupBy(*RECORD_COLUMNS, "received_at", "transaction_key")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return repeats, winners
 
 
-def stored_owners(stored: DataFrame) -> DataFrame:
+def stored_owners(stored: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per stored transaction key, the row stored first: ``ledger_owner`` is a struct of
-    ``(inserted_at, batch_id, transaction_id)``."""
-    return (
-        stored.select(
-            transaction_key("transaction_id").alias("transaction_key"),
-            F.struct("inserted_at", "batch_id", "transaction_id").alias("o"),
-        )
-        .groupBy("transaction_key")
-        .agg(F.min("o").alias("ledger_owner"))
-    )
+    ``(inserted_at, batch_id, transaction_id)``.
+
+    A ``transaction_key`` column already in ``stored`` is used as is, so a store laid
+    out by that key (bucketed) is aggregated without a shuffle. With ``keys``, only
+    stored keys among them are kept before aggregating (a semi join that Spark
+    broadcasts when the key set is small, as for one batch).
+    """
+    if "transaction_key" not in stored.columns:
+        stored = stored.withColumn("transaction_key", transaction_key("transaction_id"))
+    stored = stored.select("transaction_key", F.struct("inserted_at", "batch_id", "transaction_id").alias("o"))
+    if keys is not None:
+        stored = stored.join(keys, "transaction_key", "left_semi")
+    return stored.groupBy("transaction_key").agg(F.min("o").alias("ledger_owner"))
 
 
 def classify(
@@ -174,16 +198,16 @@ def classify(
     (trimmed IDs, date rounded to the second, amount rounded to cents) and, for
     inter-batch duplicates, where the key was first stored.
     """
-    checked = checked_records(records, clocks, rules, cut=True)
+    flagged = flag_first(checked_records(records, clocks, rules))
 
     invalid = _shape(
-        checked.where(F.col("error").isNotNull()),
+        flagged.where(F.col("rule").isNotNull()),
         outcome=F.lit(VALIDATION_FAIL),
         detail=F.col("error"),
     )
 
-    valid = checked.where(F.col("error").isNull())
-    repeats, winners = first_wins(valid)
+    valid = flagged.where(F.col("rule").isNull())
+    repeats, winners = first_wins(flagged)
     repeated = _shape(
         repeats,
         kept=F.lit(False),
@@ -207,7 +231,8 @@ def classify(
     )
     decided = winners.join(live_owner, "transaction_key", "left")
     if stored is not None:
-        decided = decided.join(stored_owners(stored), "transaction_key", "left")
+        candidates = valid.select("transaction_key")
+        decided = decided.join(stored_owners(stored, candidates), "transaction_key", "left")
     else:
         decided = decided.withColumn(
             "ledger_owner",
@@ -268,8 +293,7 @@ def dedupe_first_wins(
 ) -> DataFrame:
     """One row per valid record: its key and whether it is the first of that key in its
     batch (by position). Invalid records claim no key."""
-    checked = checked_records(records, clocks, rules, cut=True)
-    repeats, winners = first_wins(checked.where(F.col("error").isNull()))
+    repeats, winners = first_wins(flag_first(checked_records(records, clocks, rules)))
     kept = winners.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "batch_id", "seq", "transaction_key", (F.col("copy_no") == 1).alias("kept")
     )
@@ -287,8 +311,7 @@ def new_rows(
     Each batch is checked against ``stored`` alone, not against other batches.
     Returns ``batch_id``, ``seq`` and the trimmed ID in the sender's case.
     """
-    checked = checked_records(records, clocks, rules, cut=True)
-    _, winners = first_wins(checked.where(F.col("error").isNull()))
+    _, winners = first_wins(flag_first(checked_records(records, clocks, rules)))
     stored_keys = stored.select(transaction_key("transaction_id").alias("transaction_key"))
     return winners.join(stored_keys, "transaction_key", "left_anti").select(
         "batch_id", "seq", trim_ws("transaction_id").alias("transaction_id")

@@ -2,7 +2,6 @@ import os
 import sys
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -44,7 +43,3 @@ def odd():
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()

@@ -1,7 +1,7 @@
 """Staged entry and all channels together, against the row-by-row model."""
 
 import pytest
-from conftest import rows
+from local_tables import rows
 from test_payloads import model as payload_model
 
 import model

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import rows
+from local_tables import rows
 
 import model
 from ledgerline.operators.classify import classify, dedupe_first_wins, new_rows, summarize

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from conftest import rows
+from local_tables import rows
 
 from ledgerline.schemas import PAYLOAD_SCHEMA
 from ledgerline.sources.json_batches import (
