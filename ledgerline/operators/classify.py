@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_key, round_amount, round_seconds, transaction_key, trim_ws
 from ledgerline.operators.validation import TRIMMED, Rule, default_rules, validate
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import cut_lineage, ensure_checkpoint_dir
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
     DETAIL_DUPLICATE_INTRA,
@@ -132,9 +132,10 @@ def flag_first(checked: DataFrame) -> DataFrame:
 
     The first positions come from an aggregate combined map-side, joined back on the
     key, so a key repeated very often is reduced before it is shuffled and a skewed
-    join partition can be split by adaptive execution. The result is checkpointed to
-    the shared checkpoint folder: the outcome plan reads it in several branches, and
-    without the cut each branch would shuffle and validate the records again.
+    join partition can be split by adaptive execution. The result is written once as
+    a Parquet table under the shared checkpoint folder: the outcome plan reads it in
+    several branches, and without the cut each branch would shuffle and validate the
+    records again.
     """
     group = F.when(
         F.col("rule").isNull(), F.concat(F.lit("k"), F.col("transaction_key"))
@@ -142,8 +143,7 @@ def flag_first(checked: DataFrame) -> DataFrame:
     keyed = checked.withColumn("first_group", group)
     firsts = keyed.groupBy("batch_id", "first_group").agg(F.min("seq").alias("first_seq"))
     flagged = keyed.join(firsts, ["batch_id", "first_group"]).drop("first_group")
-    ensure_checkpoint_dir(flagged.sparkSession)
-    return flagged.checkpoint(eager=True)
+    return cut_lineage(flagged, "flagged")
 
 
 def first_wins(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
