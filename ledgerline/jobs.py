@@ -23,7 +23,7 @@ from ledgerline.operators import staged
 from ledgerline.operators.validation import validate_records as _validate_records
 from ledgerline.plans import approx, ingest, maintenance, reports
 from ledgerline.plans.store import Store
-from ledgerline.schemas import DUPLICATE_INTER
+from ledgerline.schemas import DUPLICATE_INTER, SUMMARY_COLUMNS
 from ledgerline.session import run_folder
 from ledgerline.sources import json_batches
 from ledgerline.sources.tables import Tables, stream_table
@@ -503,3 +503,16 @@ def ingest_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = _store(spark, "ingest_all_channels", t.ledger)
     return ingest.ingest_all_channels(store, t.batch_records, t.payloads, t.staged_rows, t.batches)
+
+
+def inter_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch on its own: first occurrences whose key the ledger already holds (the
+    complement of ``new_rows`` among first occurrences), with the stored ID."""
+    t = Tables(spark, tables_dir)
+    return cls.stored_duplicates(t.batch_records, t.batches, t.ledger)
+
+
+def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of ``ingest_batches``: the per-batch summaries, with nothing written."""
+    t = Tables(spark, tables_dir)
+    return cls.summarize(cls.classify(t.batch_records, t.batches, t.ledger)).select(*SUMMARY_COLUMNS)

@@ -67,7 +67,8 @@ checked AS (
          CASE WHEN rule IS NULL THEN {sql_key('transaction_id')} END AS tkey
   FROM checked_rule),
 ranked AS (
-  SELECT *, CASE WHEN rule IS NULL THEN row_number() OVER (PARTITION BY batch_id, tkey ORDER BY seq) END AS rn
+  SELECT *, CASE WHEN rule IS NULL THEN row_number() OVER (PARTITION BY batch_id, tkey ORDER BY seq, transaction_id NULLS FIRST,
+             member_id NULLS FIRST, transaction_date NULLS FIRST, transaction_amount NULLS FIRST) END AS rn
   FROM checked)"""
 
 # Outcomes over all batches in arrival order against the ledger.
@@ -349,7 +350,20 @@ SELECT batch_id, count(*) AS received,
        count(*) FILTER (WHERE outcome = 'INSERTED') AS inserted
 FROM all_rows GROUP BY batch_id"""
 
+INTER_BATCH_DUPLICATES_SQL = f"""WITH {CHECKED_CTE},
+ledger_first AS (
+  SELECT {sql_key('transaction_id')} AS tkey,
+         first(transaction_id ORDER BY inserted_at, batch_id NULLS FIRST, transaction_id) AS stored_transaction_id
+  FROM ledger GROUP BY 1)
+SELECT r.batch_id, r.seq, {sql_trim('r.transaction_id')} AS transaction_id, l.stored_transaction_id
+FROM ranked r JOIN ledger_first l ON r.tkey = l.tkey
+WHERE r.rule IS NULL AND r.rn = 1"""
+
+BATCH_SUMMARY_SQL = INGEST_BATCHES_SQL
+
 ORACLE_SQL: dict[str, str] = {
+    "inter_batch_duplicates": INTER_BATCH_DUPLICATES_SQL,
+    "batch_summary": BATCH_SUMMARY_SQL,
     "validate_records": VALIDATE_RECORDS_SQL,
     "dedupe_first_wins": DEDUPE_FIRST_WINS_SQL,
     "classify_records": CLASSIFY_RECORDS_SQL,

@@ -27,8 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import round_amount, round_seconds, staged_key, transaction_key, trim_ws
-from ledgerline.operators.classify import checked_records, first_wins, flag_first
+from ledgerline.functions import staged_key, transaction_key
+from ledgerline.operators.classify import checked_records, first_wins, flag_first, normalize
 from ledgerline.operators.staged import _keep_one, coerce_staged_rows
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
@@ -109,15 +109,7 @@ def classify_channels(
         outcome=F.lit(DUPLICATE_INTRA),
         detail=F.lit(DETAIL_DUPLICATE_INTRA),
     )
-    winners = winners.withColumns(
-        {
-            "stored_transaction_id": trim_ws("transaction_id"),
-            "stored_member_id": trim_ws("member_id"),
-            "stored_date": round_seconds("transaction_date"),
-            "stored_amount": round_amount(F.coalesce(F.col("transaction_amount"), F.lit(0))),
-            "o": order,
-        }
-    )
+    winners = normalize(winners).withColumn("o", order)
     typed_cand = winners.where(F.col("stored_amount").isNotNull())
 
     # Staged side: fitting, one kept row per staged key.

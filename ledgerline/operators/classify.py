@@ -126,11 +126,17 @@ def checked_records(
     return checked
 
 
+# Order among records of a batch: position, then the values, so that two different
+# records delivered at the same position still have exactly one first.
+FIRST_ORDER = ["seq", "transaction_id", "member_id", "transaction_date", "transaction_amount"]
+
+
 def flag_first(checked: DataFrame) -> DataFrame:
-    """Every checked record with ``first_seq``: the smallest position among the valid
-    records of its batch with the same key (an invalid record is its own group).
+    """Every checked record with ``is_first``: whether it comes first, by position, among
+    the valid records of its batch with the same key (identical copies of the first
+    record are all flagged; an invalid record is its own group).
 
-    The first positions come from an aggregate combined map-side, joined back on the
+    The first records come from an aggregate combined map-side, joined back on the
     key, so a key repeated very often is reduced before it is shuffled and a skewed
     join partition can be split by adaptive execution. The result is written once as
     a Parquet table under the shared checkpoint folder: the outcome plan reads it in
@@ -141,8 +147,17 @@ def flag_first(checked: DataFrame) -> DataFrame:
         F.col("rule").isNull(), F.concat(F.lit("k"), F.col("transaction_key"))
     ).otherwise(F.concat(F.lit("s"), F.col("seq").cast("string")))
     keyed = checked.withColumn("first_group", group)
-    firsts = keyed.groupBy("batch_id", "first_group").agg(F.min("seq").alias("first_seq"))
-    flagged = keyed.join(firsts, ["batch_id", "first_group"]).drop("first_group")
+    firsts = (
+        keyed.groupBy("batch_id", "first_group")
+        .agg(F.min(F.struct(*FIRST_ORDER)).alias("first"))
+        .withColumnsRenamed({"batch_id": "f_batch_id", "first_group": "f_group"})
+    )
+    # Null-safe on the batch so records without a batch are kept, not dropped.
+    on = keyed["batch_id"].eqNullSafe(firsts["f_batch_id"]) & (keyed["first_group"] == firsts["f_group"])
+    flagged = keyed.join(firsts, on).select(
+        *[keyed[c] for c in keyed.columns if c != "first_group"],
+        F.struct(*FIRST_ORDER).eqNullSafe(F.col("first")).alias("is_first"),
+    )
     return cut_lineage(flagged, "flagged")
 
 
@@ -155,15 +170,29 @@ def first_wins(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``copies``, the number of identical deliveries of that first record.
     """
     valid = flagged.where(F.col("rule").isNull())
-    repeats = valid.where(F.col("seq") != F.col("first_seq")).drop("first_seq")
+    repeats = valid.where(~F.col("is_first")).drop("is_first")
     winners = (
-        valid.where(F.col("seq") == F.col("first_seq"))
+        valid.where(F.col("is_first"))
         .groupBy(*RECORD_COLUMNS, "received_at", "transaction_key")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return repeats, winners
 
 
+def normalize(df: DataFrame) -> DataFrame:
+    """Add the stored form of records: IDs trimmed (case kept), the date rounded to the
+    nearest second, and the amount (0 when missing) rounded to cents, null when it does
+    not fit the stored type."""
+    return df.withColumns(
+        {
+            "stored_transaction_id": trim_ws("transaction_id"),
+            "stored_member_id": trim_ws("member_id"),
+            "stored_date": round_seconds("transaction_date"),
+            "stored_amount": round_amount(F.coalesce(F.col("transaction_amount"), F.lit(0))),
+        }
+    )
+
+
 def stored_owners(stored: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per stored transaction key, the row stored first: ``ledger_owner`` is a struct of
     ``(inserted_at, batch_id, transaction_id)``.
@@ -215,14 +244,7 @@ def classify(
         detail=F.lit(DETAIL_DUPLICATE_INTRA),
     )
 
-    winners = winners.withColumns(
-        {
-            "stored_transaction_id": trim_ws("transaction_id"),
-            "stored_member_id": trim_ws("member_id"),
-            "stored_date": round_seconds("transaction_date"),
-            "stored_amount": round_amount(F.coalesce(F.col("transaction_amount"), F.lit(0))),
-        }
-    )
+    winners = normalize(winners)
     fits = F.col("stored_amount").isNotNull()
     live_owner = (
         winners.where(fits)
@@ -318,6 +340,24 @@ def new_rows(
     )
 
 
+def stored_duplicates(
+    records: DataFrame,
+    clocks: DataFrame,
+    stored: DataFrame,
+    rules: Sequence[Rule] | None = None,
+) -> DataFrame:
+    """Per batch on its own: first occurrences whose key is already stored, with the
+    trimmed ID as sent and the ID as stored."""
+    _, winners = first_wins(flag_first(checked_records(records, clocks, rules)))
+    owners = stored_owners(stored, winners.select("transaction_key"))
+    return winners.join(owners, "transaction_key").select(
+        "batch_id",
+        "seq",
+        trim_ws("transaction_id").alias("transaction_id"),
+        F.col("ledger_owner.transaction_id").alias("stored_transaction_id"),
+    )
+
+
 def summarize(outcomes: DataFrame) -> DataFrame:
     """One summary row per batch: counts per outcome and the summary message."""
     from ledgerline.functions import summary_message

@@ -63,11 +63,18 @@ def _keep_one(fitting: DataFrame) -> DataFrame:
     distinct_rows = fitting.groupBy("batch_id", "transaction_key", *FITTED).agg(
         F.count(F.lit(1)).alias("copies")
     )
-    keep = distinct_rows.groupBy("batch_id", "transaction_key").agg(
-        F.min(F.struct(*FITTED)).alias("keep")
+    keep = (
+        distinct_rows.groupBy("batch_id", "transaction_key")
+        .agg(F.min(F.struct(*FITTED)).alias("keep"))
+        .withColumnsRenamed({"batch_id": "k_batch_id", "transaction_key": "k_key"})
+    )
+    # Null-safe on the batch so rows without a batch are kept, not dropped.
+    on = distinct_rows["batch_id"].eqNullSafe(keep["k_batch_id"]) & (distinct_rows["transaction_key"] == keep["k_key"])
+    joined = distinct_rows.join(keep, on)
+    return joined.select(
+        *[distinct_rows[c] for c in distinct_rows.columns],
+        F.struct(*FITTED).eqNullSafe(F.col("keep")).alias("is_kept"),
     )
-    joined = distinct_rows.join(keep, ["batch_id", "transaction_key"])
-    return joined.withColumn("is_kept", F.struct(*FITTED) == F.col("keep")).drop("keep")
 
 
 def staged_duplicates(staged: DataFrame) -> DataFrame:

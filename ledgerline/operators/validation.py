@@ -92,3 +92,8 @@ def validate_records(records: DataFrame, batches: DataFrame, rules: Sequence[Rul
     clocks = batches.select("batch_id", "received_at")
     checked = validate(records.join(clocks, "batch_id", "left"), rules)
     return checked.select("batch_id", "seq", "transaction_id", "rule", "error")
+
+
+def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Partial success: ``(valid, invalid)`` rows of a validated DataFrame."""
+    return checked.where(F.col("rule").isNull()), checked.where(F.col("rule").isNotNull())
