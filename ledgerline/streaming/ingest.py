@@ -56,6 +56,7 @@ def _receive(store: Store, df: DataFrame, epoch_id: int) -> DataFrame:
     (
         df.select(*RECORD_SCHEMA.fieldNames())
         .withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .repartitionByRange("batch_id", "seq")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", "epoch")
