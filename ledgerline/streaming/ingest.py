@@ -28,15 +28,25 @@ from ledgerline.plans.store import Store
 from ledgerline.schemas import MEMBER_DELTA_SCHEMA, RECORD_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 
-def _write_by_batch(df: DataFrame, path: str) -> None:
+def _write_by_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    """Write one micro-batch's rows into its own partition; a replayed micro-batch
+    rewrites the same partition, so nothing is counted twice."""
     (
-        df.write.mode("overwrite")
+        df.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("epoch")
         .parquet(path)
     )
 
 
+def _latest_per_batch(df: DataFrame) -> DataFrame:
+    """Keep each batch's rows from the last micro-batch that ingested it."""
+    last = df.groupBy(F.col("batch_id").alias("b")).agg(F.max("epoch").alias("e"))
+    on = df["batch_id"].eqNullSafe(last["b"]) & (df["epoch"] == last["e"])
+    return df.join(last, on).drop("b", "e", "epoch")
+
+
 def summaries_path(store: Store) -> str:
     return f"{store.root}/summaries"
 
@@ -69,13 +79,15 @@ def _receive(store: Store, df: DataFrame, epoch_id: int) -> DataFrame:
 
 
 def read_summaries(store: Store) -> DataFrame:
-    """The per-batch summaries a stream has written so far."""
-    return store.read_or_empty(summaries_path(store), SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+    """The per-batch summaries a stream has written so far (the latest for a batch
+    ingested again when more of its records arrived)."""
+    schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    return _latest_per_batch(store.read_or_empty(summaries_path(store), schema)).select(*SUMMARY_COLUMNS)
 
 
-def _record_member_deltas(store: Store, staged_summary_batches: DataFrame) -> None:
-    """Per (batch, member key): rows and amount newly stored by those batches, kept in
-    a table partitioned by batch so a replayed batch replaces its own entries."""
+def _record_member_deltas(store: Store, staged_summary_batches: DataFrame, epoch_id: int) -> None:
+    """Per (batch, member key): rows and amount newly stored by those batches, kept per
+    micro-batch; a batch ingested again later supersedes its earlier entries."""
     ids = staged_summary_batches.select("batch_id").distinct()
     new = store.transactions().join(ids, "batch_id", "left_semi")
     deltas = new.groupBy("batch_id", member_key("member_id").alias("member_key")).agg(
@@ -83,7 +95,7 @@ def _record_member_deltas(store: Store, staged_summary_batches: DataFrame) -> No
         F.count(F.lit(1)).alias("new_count"),
         F.sum("transaction_amount").alias("new_amount"),
     )
-    _write_by_batch(deltas, member_deltas_path(store))
+    _write_by_epoch(deltas, member_deltas_path(store), epoch_id)
 
 
 def ingest_stream(
@@ -99,9 +111,9 @@ def ingest_stream(
 
     def per_micro_batch(df: DataFrame, epoch_id: int) -> None:
         summary = ingest_batches(store, _receive(store, df, epoch_id), batches)
-        _write_by_batch(summary, summaries_path(store))
+        _write_by_epoch(summary, summaries_path(store), epoch_id)
         if track_members:
-            _record_member_deltas(store, summary)
+            _record_member_deltas(store, summary, epoch_id)
 
     writer = source.writeStream.foreachBatch(per_micro_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -120,7 +132,7 @@ def ingest_payload_stream(
 
     def per_micro_batch(df: DataFrame, epoch_id: int) -> None:
         summary = ingest_json_payloads(store, df, batches)
-        _write_by_batch(summary, summaries_path(store))
+        _write_by_epoch(summary, summaries_path(store), epoch_id)
 
     writer = source.writeStream.foreachBatch(per_micro_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -129,7 +141,8 @@ def ingest_payload_stream(
 
 def member_running_totals(store: Store) -> DataFrame:
     """Running per-member counts and amounts of rows stored by the stream so far."""
-    deltas = store.read_or_empty(member_deltas_path(store), MEMBER_DELTA_SCHEMA)
+    schema = T.StructType(MEMBER_DELTA_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    deltas = _latest_per_batch(store.read_or_empty(member_deltas_path(store), schema))
     return deltas.groupBy("member_key").agg(
         F.min("member_id").alias("member_id"),
         F.sum("new_count").cast("long").alias("new_count"),
