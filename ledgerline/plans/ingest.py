@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,25 @@ class EmptyBatchError(ValueError):
     """A batch with no records is refused."""
 
 
+def is_transient(error: BaseException) -> bool:
+    """Failures worth retrying: I/O, connection and time-outs, or a Spark job that
+    failed on them. Analysis errors and bad arguments fail the same way every time."""
+    if isinstance(error, (AnalysisException, ValueError, TypeError, KeyError)):
+        return False
+    if isinstance(error, (OSError, ConnectionError, TimeoutError)):
+        return True
+    text = str(error)
+    return any(
+        marker in text
+        for marker in ("IOException", "FetchFailed", "Connection reset", "TimeoutException", "SparkException")
+    )
+
+
 def with_retries(
     action: Callable[[], R],
     attempts: int = 3,
     delays: Sequence[float] = (2.0, 4.0, 8.0),
-    transient: Callable[[BaseException], bool] = lambda e: True,
+    transient: Callable[[BaseException], bool] = is_transient,
     sleep: Callable[[float], None] = time.sleep,
 ) -> R:
     """Run ``action``; on a transient failure wait and run it again, up to ``attempts``

@@ -259,3 +259,28 @@ def test_unique_batch_ids_do_not_collide(spark):
     ).collect()
     got = {r.batch_id: (r.inserted, r.skipped) for r in s}
     assert got == {a: (1, 0), b: (0, 1)}
+
+
+def test_deterministic_errors_are_not_retried(spark):
+    waits = []
+
+    def wrong():
+        raise ValueError("no such column")
+
+    with pytest.raises(ValueError):
+        ingest.with_retries(wrong, sleep=waits.append)
+    assert waits == []
+
+
+def test_staged_source_casts_and_keeps_unfit_values_null(spark):
+    from ledgerline.sources.staged import staged_source
+
+    # Made-up loosely typed rows: one castable, one with a date and amount that do not cast.
+    raw = spark.createDataFrame(
+        [("T1", "M1", "2026-01-02 03:04:05.5", "12.345"), ("T2", "M2", "not a date", "ten")],
+        "transaction_id string, member_id string, transaction_date string, transaction_amount string",
+    )
+    got = staged_source(raw, batch_id="s9").orderBy("transaction_id").collect()
+    assert got[0].batch_id == "s9" and got[0].transaction_amount == Decimal("12.345")
+    assert got[0].transaction_date == datetime(2026, 1, 2, 3, 4, 5, 500000)
+    assert got[1].transaction_date is None and got[1].transaction_amount is None

@@ -4,7 +4,6 @@ filters and column pruning reaching the scans."""
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 import model
 from ledgerline.operators.classify import classify, summarize
