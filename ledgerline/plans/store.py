@@ -74,15 +74,23 @@ class Store:
         return self.history.select(*STORED_COLUMNS).unionByName(own)
 
     def stored(self, exclude_batches: DataFrame | None = None) -> DataFrame:
-        """Stored rows that count as taken keys: history, plus this store's rows except
-        those of the batches being (re)ingested, so a replay is checked against
-        everything but its own earlier attempt."""
-        own = self.transactions().select("transaction_id", "inserted_at", "batch_id")
+        """Stored rows that count as taken keys, with their ``transaction_key``:
+        history, plus this store's rows except those of the batches being (re)ingested,
+        so a replay is checked against everything but its own earlier attempt.
+
+        The store's own rows carry the key they were written with; history rows use
+        theirs when present (a table laid out by key), else it is computed.
+        """
+        cols = ["transaction_key", "transaction_id", "inserted_at", "batch_id"]
+        own = self.read_or_empty(self.transactions_path, STORE_SCHEMA).select(*cols)
         if exclude_batches is not None:
             own = own.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
         if self.history is None:
-            return own
-        return self.history.select("transaction_id", "inserted_at", "batch_id").unionByName(own)
+            return own.select(*cols)
+        history = self.history
+        if "transaction_key" not in history.columns:
+            history = history.withColumn("transaction_key", transaction_key("transaction_id"))
+        return history.select(*cols).unionByName(own.select(*cols))
 
     # -- writing -------------------------------------------------------------------
 

@@ -284,3 +284,18 @@ def test_staged_source_casts_and_keeps_unfit_values_null(spark):
     assert got[0].batch_id == "s9" and got[0].transaction_amount == Decimal("12.345")
     assert got[0].transaction_date == datetime(2026, 1, 2, 3, 4, 5, 500000)
     assert got[1].transaction_date is None and got[1].transaction_amount is None
+
+
+def test_history_laid_out_by_key_gives_the_same_outcomes(spark, sf001):
+    from ledgerline import jobs
+    from ledgerline.plans import maintenance
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plain = Store(spark, run_folder(spark, "plain"), history=t.ledger)
+    folder = run_folder(spark, "by-key")
+    table = maintenance.cluster_by_key(spark, t.ledger, folder, "history_" + folder.rsplit("-", 1)[-1])
+    keyed = Store(spark, run_folder(spark, "keyed"), history=table)
+    a = sorted(tuple(r) for r in ingest.ingest_batches(plain, t.batch_records, t.batches).collect())
+    b = sorted(tuple(r) for r in ingest.ingest_batches(keyed, t.batch_records, t.batches).collect())
+    assert a == b and jobs.largest_batch(t.batch_records)
