@@ -14,10 +14,12 @@ from ledgerline.functions.text import (
     utf16_length,
 )
 from ledgerline.functions.values import (
+    new_batch_id,
     round_amount,
     round_seconds,
     stamp,
     summary_message,
+    tag_batch,
 )
 
 __all__ = [
@@ -30,8 +32,10 @@ __all__ = [
     "transaction_key",
     "trim_ws",
     "utf16_length",
+    "new_batch_id",
     "round_amount",
     "round_seconds",
     "stamp",
     "summary_message",
+    "tag_batch",
 ]

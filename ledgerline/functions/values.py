@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,24 @@ def utc_now() -> str:
     return datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+def new_batch_id() -> str:
+    """A new batch ID (a random UUID), made once on the driver for a whole batch; a
+    per-row ``uuid()`` expression would give every record its own."""
+    import uuid
+
+    return str(uuid.uuid4())
+
+
+def tag_batch(records: DataFrame, batch_id: str | None = None, seq: str | None = None) -> tuple[DataFrame, str]:
+    """Give records that arrived without one a single batch ID, and (from the column
+    ``seq`` names, if given) their positions. Returns the tagged records and the ID."""
+    bid = batch_id or new_batch_id()
+    tagged = records.withColumn("batch_id", F.lit(bid))
+    if seq is not None and seq != "seq":
+        tagged = tagged.withColumn("seq", F.col(seq).cast("long"))
+    return tagged, bid
+
+
 def summary_message(
     batch_id: Column | str,
     inserted: Column | str,

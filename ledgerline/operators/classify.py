@@ -14,11 +14,11 @@ aggregate: it is inserted unless the key is already stored, and every later stor
 record with that key is an inter-batch duplicate. That is exactly what ingesting the
 batches one by one would give, but it is one set-based plan.
 
-Skew: first-wins is an aggregate (``min(seq)`` per batch and key, combined map-side)
-joined back to the records, not a window, so a hot key or a record delivered thousands
-of times never has to sit in one task; adaptive execution can split a skewed join
-partition. Copies of one record (same batch and position) are collapsed by a map-side
-combined count and expanded again at the end.
+Skew: first-wins is an aggregate (the smallest position per batch and key, ties broken
+by value, combined map-side) joined back to the records, not a window, so a hot key or a
+record delivered thousands of times never has to sit in one task; adaptive execution
+can split a skewed join partition. Copies of one record (same batch and position) are
+collapsed by a map-side combined count and expanded again at the end.
 """
 
 from __future__ import annotations

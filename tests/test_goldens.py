@@ -299,3 +299,16 @@ def test_history_laid_out_by_key_gives_the_same_outcomes(spark, sf001):
     a = sorted(tuple(r) for r in ingest.ingest_batches(plain, t.batch_records, t.batches).collect())
     b = sorted(tuple(r) for r in ingest.ingest_batches(keyed, t.batch_records, t.batches).collect())
     assert a == b and jobs.largest_batch(t.batch_records)
+
+
+def test_untagged_records_get_one_batch_id(spark):
+    from ledgerline.functions import tag_batch
+
+    raw = spark.createDataFrame(
+        [(i, f"T{i}", "M1", VALID_DATE, Decimal(1)) for i in range(5)],
+        "pos int, transaction_id string, member_id string, transaction_date timestamp_ntz, transaction_amount decimal(38,18)",
+    )
+    tagged, bid = tag_batch(raw, seq="pos")
+    assert {r.batch_id for r in tagged.collect()} == {bid}
+    s = ingest.ingest_batch(new_store(spark), tagged, clocks(spark, bid), bid).collect()[0]
+    assert counts(s) == (5, 5, 0, 0, 0)
