@@ -263,62 +263,76 @@ def scan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored transactions, most recently inserted first."""
     return reports.list_transactions(Tables(spark, tables_dir).ledger)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most recently inserted transactions."""
     return reports.recent_transactions(Tables(spark, tables_dir).ledger)
 
 
 def recent_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 newest audit log entries across all batches."""
     return reports.recent_log(Tables(spark, tables_dir).audit_log)
 
 
 def batch_log(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
+    """One batch's audit log, oldest entry first (default: the batch with the most entries)."""
     log = Tables(spark, tables_dir).audit_log
     return reports.batch_log(log, batch_id if batch_id is not None else busiest_logged_batch(log))
 
 
 def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit log entries per batch and log type with their first time, newest first."""
     return reports.log_summary(Tables(spark, tables_dir).audit_log)
 
 
 def member_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and exact sum of stored transactions per member, busiest first."""
     return reports.member_totals(Tables(spark, tables_dir).ledger)
 
 
 def top_members_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 members with the largest stored totals, ranked."""
     return reports.top_members_by_amount(Tables(spark, tables_dir).ledger)
 
 
 def member_lookup(spark: SparkSession, tables_dir: str, member_id: str | None = None) -> DataFrame:
+    """One member's stored transactions (default: the busiest member)."""
     ledger = Tables(spark, tables_dir).ledger
     return reports.member_lookup(ledger, member_id if member_id is not None else busiest_member(ledger))
 
 
 def member_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members stored under several spellings differing only in case or padding."""
     return reports.member_spelling_variants(Tables(spark, tables_dir).ledger)
 
 
 def daily_ingest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct transactions and members, and amount per day of insertion."""
     return reports.daily_ingest_totals(Tables(spark, tables_dir).ledger)
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct members and amount per calendar month of the transaction date."""
     return reports.monthly_totals(Tables(spark, tables_dir).ledger)
 
 
 def member_recent_activity(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-01-01 00:00:00", days: int = 30
 ) -> DataFrame:
+    """Per member, activity in a trailing window of ``days`` before ``cutoff``."""
     return reports.member_recent_activity(Tables(spark, tables_dir).ledger, cutoff, days)
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys held more than once and required columns holding nulls."""
     return reports.check_constraints(Tables(spark, tables_dir).ledger)
 
 
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per historic batch, rows stored beside failures logged by type."""
     t = Tables(spark, tables_dir)
     return reports.batch_reconciliation(t.ledger, t.audit_log, t.batches)
 
@@ -340,10 +354,12 @@ def read_json_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field names as senders spell them in accepted request bodies."""
     return json_batches.payload_field_census(Tables(spark, tables_dir).payloads)
 
 
 def payload_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused request bodies per submitting client and reason."""
     t = Tables(spark, tables_dir)
     return json_batches.payload_rejection_summary(t.payloads, t.batches)
 
@@ -379,15 +395,18 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct members sending valid records, per month of arrival."""
     t = Tables(spark, tables_dir)
     return approx.approx_distinct_members(t.batch_records, t.batches)
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored amounts per month."""
     return approx.approx_amount_quantiles(Tables(spark, tables_dir).ledger)
 
 
 def approx_heavy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members sending at least 1% of all inbound records, with their share."""
     return approx.approx_heavy_members(Tables(spark, tables_dir).batch_records)
 
 
