@@ -361,7 +361,7 @@ WHERE r.rule IS NULL AND r.rn = 1"""
 
 BATCH_SUMMARY_SQL = INGEST_BATCHES_SQL
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "inter_batch_duplicates": INTER_BATCH_DUPLICATES_SQL,
     "batch_summary": BATCH_SUMMARY_SQL,
     "validate_records": VALIDATE_RECORDS_SQL,

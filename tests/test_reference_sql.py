@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ledgerline import jobs
-from ledgerline.jobs_sql import ORACLE_SQL
+from ledgerline.jobs_sql import REFERENCE_SQL
 
 TABLES = ["batches", "batch_records", "staged_rows", "payloads", "ledger", "audit_log"]
 
@@ -39,12 +39,12 @@ def duck_rows(folder, sql):
     return cols, cur.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, folder)
-    cols, want = duck_rows(folder, ORACLE_SQL[name])
+    cols, want = duck_rows(folder, REFERENCE_SQL[name])
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     assert Counter(tuple(norm(v) for v in r) for r in got) == Counter(tuple(norm(v) for v in r) for r in want)
