@@ -51,19 +51,23 @@ def amount(v):
     return d if abs(d) < MAX_DEC else None
 
 
+class Obj(list):
+    """A JSON object kept as its (name, value) pairs, so repeated names stay visible."""
+
+
 def model(body):
     """(reason, records) for one body, by the documented rules."""
     if body is None or body.strip() == "":
         return "not_json", []
     try:
-        v = json.loads(body, parse_float=Decimal, object_pairs_hook=lambda p: p)
+        v = json.loads(body, parse_float=Decimal, object_pairs_hook=Obj)
     except ValueError:
         return "not_json", []
-    if not isinstance(v, list):
+    if not isinstance(v, list) or isinstance(v, Obj):
         return "not_array", []
     if not v:
         return "empty", []
-    if any(not isinstance(e, list) for e in v):
+    if any(not isinstance(e, Obj) for e in v):
         return "bad_element", []
     recs = []
     for e in v:
