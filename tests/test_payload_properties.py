@@ -10,6 +10,7 @@ from test_payloads import model
 from ledgerline.schemas import PAYLOAD_SCHEMA
 from ledgerline.sources.json_batches import decode_payloads, read_json_batches
 
+
 def _json_default(v):
     return float(v) if isinstance(v, Decimal) else str(v)
 
