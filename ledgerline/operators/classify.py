@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_key, round_amount, round_seconds, transaction_key, trim_ws
 from ledgerline.operators.validation import TRIMMED, Rule, default_rules, validate
-from ledgerline.session import cut_lineage, ensure_checkpoint_dir
+from ledgerline.session import cut_lineage
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
     DETAIL_DUPLICATE_INTRA,
@@ -101,17 +101,9 @@ def checked_records(
     records: DataFrame,
     clocks: DataFrame,
     rules: Sequence[Rule] | None = None,
-    cut: bool = False,
 ) -> DataFrame:
     """Records with their batch clock, first failing rule, and (for valid ones) key.
-
-    With ``cut``, the checked records are checkpointed to the session's shared
-    checkpoint folder. The outcome plan uses them in several branches (invalid rows,
-    first occurrences, repeats), and without the cut the optimizer copies the rule
-    expressions into every branch and filter, so each record would be validated and
-    folded several times; the checkpoint also keeps a lost executor from forcing the
-    validation to run again.
-    """
+    Each ID is trimmed once per row and shared by the rules and the key."""
     base = records.select(*RECORD_COLUMNS).join(
         clocks.select("batch_id", "received_at"), "batch_id", "left"
     )
@@ -120,9 +112,6 @@ def checked_records(
         "transaction_key",
         F.when(F.col("rule").isNull(), fold_key(TRIMMED["transaction_id"])),
     ).drop(*TRIMMED.values())
-    if cut:
-        ensure_checkpoint_dir(checked.sparkSession)
-        checked = checked.checkpoint(eager=True)
     return checked
 
 
@@ -145,7 +134,7 @@ def flag_first(checked: DataFrame) -> DataFrame:
     """
     group = F.when(
         F.col("rule").isNull(), F.concat(F.lit("k"), F.col("transaction_key"))
-    ).otherwise(F.concat(F.lit("s"), F.col("seq").cast("string")))
+    ).otherwise(F.concat(F.lit("s"), F.coalesce(F.col("seq").cast("string"), F.lit(""))))
     keyed = checked.withColumn("first_group", group)
     firsts = (
         keyed.groupBy("batch_id", "first_group")
