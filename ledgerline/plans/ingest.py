@@ -1,9 +1,12 @@
-"""Ingestion entries for typed record batches.
+"""Ingestion entries.
 
-``ingest_batches`` is the whole flow for any number of batches: classify every record,
-materialize the outcomes once, write the audit log, then the transactions, and return
-one summary per batch. ``ingest_batch`` is one API call (one batch), and
+``ingest_batches`` is the whole flow for any number of typed batches: classify every
+record, materialize the outcomes once, write the audit log, then the transactions, and
+return one summary per batch. ``ingest_batch`` is one API call (one batch), and
 ``replay_batch`` runs a batch again after a failure without double inserts.
+``ingest_json_payloads`` does the same for raw request bodies (refused bodies go to the
+quarantine), ``insert_if_absent`` is the entry for staged rows, and
+``ingest_all_channels`` takes all three kinds of batch in one arrival order.
 """
 
 from __future__ import annotations
