@@ -361,9 +361,28 @@ WHERE r.rule IS NULL AND r.rn = 1"""
 
 BATCH_SUMMARY_SQL = INGEST_BATCHES_SQL
 
+TRACE_TRANSACTION_SQL = f"""WITH {OUTCOMES_CTE},
+all_keys AS (
+  SELECT {sql_key('transaction_id')} AS k FROM ledger
+  UNION ALL SELECT {sql_key('transaction_id')} FROM audit_log
+  UNION ALL SELECT {sql_key('transaction_id')} FROM batch_records),
+traced AS (
+  SELECT k FROM all_keys WHERE k IS NOT NULL AND k <> '' GROUP BY k ORDER BY count(*) DESC, k LIMIT 1),
+story AS (
+  SELECT 'ledger' AS source, batch_id, transaction_id, 'STORED' AS event, inserted_at AS "at"
+  FROM ledger WHERE {sql_key('transaction_id')} = (SELECT k FROM traced)
+  UNION ALL
+  SELECT 'audit_log', batch_id, transaction_id, log_type, logged_at
+  FROM audit_log WHERE {sql_key('transaction_id')} = (SELECT k FROM traced)
+  UNION ALL
+  SELECT 'batch_records', batch_id, transaction_id, outcome, received_at
+  FROM outcomes WHERE {sql_key('transaction_id')} = (SELECT k FROM traced))
+SELECT source, batch_id, transaction_id, event, "at" FROM story ORDER BY "at", source, batch_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "inter_batch_duplicates": INTER_BATCH_DUPLICATES_SQL,
     "batch_summary": BATCH_SUMMARY_SQL,
+    "trace_transaction": TRACE_TRANSACTION_SQL,
     "validate_records": VALIDATE_RECORDS_SQL,
     "dedupe_first_wins": DEDUPE_FIRST_WINS_SQL,
     "classify_records": CLASSIFY_RECORDS_SQL,
