@@ -99,9 +99,14 @@ def top_members_by_amount(txns: DataFrame, n: int = 100) -> DataFrame:
 
 
 def member_lookup(txns: DataFrame, member: str) -> DataFrame:
-    """One member's stored transactions; case and outer white space do not matter."""
+    """One member's stored transactions; case and outer white space do not matter.
+
+    A table that stores ``member_key`` (the store's own, or one laid out by key) is
+    filtered on that column, so the filter reaches the Parquet scan and its statistics;
+    otherwise the key is computed per row."""
     wanted = member_key(F.lit(member))
-    return txns.where(member_key("member_id") == wanted).select(
+    key = F.col("member_key") if "member_key" in txns.columns else member_key("member_id")
+    return txns.where(key == wanted).select(
         "transaction_id", "member_id", "transaction_date", "transaction_amount"
     )
 

@@ -63,3 +63,11 @@ def test_hot_key_and_hot_copies_give_exact_results(spark):
     )
     assert {b: {k: got[b][k] for k in c} for b, c in want.items()} == want
     assert got["h1"]["inserted"] == 182 and got["h2"]["skipped"] == 2
+
+
+def test_member_lookup_on_a_keyed_table_filters_at_the_scan(spark, sf001):
+    from ledgerline import jobs
+
+    table = jobs.cluster_transactions_by_key(spark, sf001)
+    text = plan(reports.member_lookup(table, " m20000001 "))
+    assert "EqualTo(member_key,M20000001)" in text
