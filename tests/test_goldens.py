@@ -17,7 +17,7 @@ from ledgerline.session import run_folder
 AS_OF = datetime(2026, 7, 1)
 VALID_DATE = AS_OF - timedelta(minutes=5)
 
-# The sample batch: five valid records (one repeated) and one with a negative amount.
+# A made-up sample batch: five valid records (one repeated) and one with a negative amount.
 SAMPLE = [
     ("TXN-001", "MBR-100", datetime(2026, 1, 15, 10, 0), Decimal("149.99")),
     ("TXN-002", "MBR-101", datetime(2026, 1, 15, 10, 5), Decimal("75.00")),
