@@ -91,3 +91,25 @@ def test_counts_add_up_and_keys_stay_unique(spark, rows):
         )
     )
     assert {r.batch_id: {k: r[k] for k in want[r.batch_id]} for r in summary} == want
+
+
+def test_results_do_not_depend_on_session_settings(spark, odd):
+    from ledgerline import jobs
+
+    names = ["classify_records", "read_json_batches", "insert_if_absent", "daily_ingest_totals", "coerce_staged_rows"]
+
+    def run():
+        return {n: sorted(map(repr, getattr(jobs, n)(spark, odd).collect())) for n in names}
+
+    want = run()
+    keys = ["spark.sql.ansi.enabled", "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"]
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        got = run()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == want
