@@ -164,3 +164,11 @@ def test_member_lookup_ignores_case_and_padding(spark, sf001, member):
     got = jobs.member_lookup(spark, sf001, member_id=member).count()
     want = sum(1 for r in rows(sf001, "ledger") if model.key(r["member_id"]) == "M20000001")
     assert got == want
+
+
+def test_trace_ignores_case_and_padding_of_the_id(spark, sf001):
+    t = Tables(spark, sf001)
+    k = jobs.most_traced_key(t.ledger, t.audit_log, t.batch_records)
+    default = [tuple(r) for r in jobs.trace_transaction(spark, sf001).collect()]
+    padded = [tuple(r) for r in jobs.trace_transaction(spark, sf001, transaction_id="\t" + k.lower() + " ").collect()]
+    assert padded == default and default
