@@ -160,7 +160,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("before"))
     here = (ranked.length == plan.at) & (ranked["rank"] >= plan.from_rank) & (ranked["rank"] < plan.to_rank)
     placed = ranked.join(F.broadcast(plan), here)
-    return placed.select(*(ranked[c] for c in pieces.columns), (ranked["rank"] + plan.shift).alias("sequence_id"), plan.offset)
+    return placed.select(*(ranked[c] for c in pieces.columns), (ranked["rank"] + plan["shift"]).alias("sequence_id"), plan["offset"])
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
