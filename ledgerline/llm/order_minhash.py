@@ -31,14 +31,14 @@ def following(docs: DataFrame) -> DataFrame:
     found = held.agg(F.min("key").alias("least"), F.percentile_approx("key", [i / n for i in range(n)], 100 * n).alias("borders")).first()
     borders = sorted({found.least, *(found.borders or [])} - {None}) or [0]
     # Binary search for the last border that is not above the key.
-    table = F.array(*map(F.lit, borders)) if len(borders) < 50 else F.expr(f"transform(split('{','.join(map(str, borders))}', ','), x -> cast(x as bigint))")
+    table = F.lit(borders)
     steps = F.array(*(F.lit(2**i) for i in reversed(range(len(borders).bit_length()))))
     last = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.coalesce(F.get(table, at + step), F.lit(2**63 - 1)) <= F.col("key"), at + step).otherwise(at))
     dealt = held.withColumn("at", last)
     before = F.pmod(F.col("at") - 1, F.lit(len(borders)))
     both = F.when(F.get(table, F.col("at")) == F.col("key"), F.array("at", before)).otherwise(F.array("at"))
-    dealt = dealt.select("key", "doc_id", "text", F.posexplode(both).alias("guest", "range")).repartition(len(borders) // 8 + 1, "range")
-    order = Window.partitionBy("range").orderBy("guest", "key", "text")
+    dealt = dealt.select("doc_id", "text", F.posexplode(both).alias("guest", "range")).repartition(len(borders) // 8 + 1, "range")
+    order = Window.partitionBy("range").orderBy("guest", "doc_id", "text")
     return dealt.select("range", F.row_number().over(order).alias("nth"), "guest", "doc_id", "text", F.coalesce(F.lead("text").over(order), F.lit("")).alias("next_text"))
 
 
