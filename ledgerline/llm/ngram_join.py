@@ -68,21 +68,26 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros(_COUNTERS // _CHUNKS, np.int64)) for i in range(_CHUNKS)])
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, turns: int = 1_000) -> DataFrame:
     """For each node of ``links`` (a, b) that isn't the smallest of its component: node and
-    component, the smallest. Edges are redirected to smaller nodes in turns, until they stay."""
-    edges, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
-    while True:
+    component, the smallest. Edges are redirected to smaller nodes in turns, until they stay.
+    After fewer ``turns``, nodes with one component are connected, but not all that are
+    connected have one."""
+    edges, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+    for turn in range(turns):
         around = edges.union(edges.select("b", "a"))
         least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         edges = around.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         down = edges.join(least, "a")
         edges = down.select("a", F.col("least").alias("b")).union(down.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct().checkpoint()
+        if turn == turns - 1:
+            break
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            break
         before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -182,14 +187,14 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     hubs = postings.groupBy("gram").agg(F.min(F.struct("n", "set", "place")).alias("hub")).select("gram", "hub.*")
     star = possible(postings.alias("x").join(hubs.alias("y"), "gram").where("x.set != y.set"))
-    first = links(star).checkpoint()
-    found = components(first)
-    group = sets.join(found, sets["doc"] == found["node"], "left").select("set", F.coalesce("component", "doc").alias("component"))
+    first = components(links(star), turns=2)
+    nearest = first.groupBy("node").agg(F.min("component").alias("component"))
+    group = sets.join(nearest, sets["doc"] == nearest["node"], "left").select("set", F.coalesce("component", "doc").alias("component"))
     placed = postings.join(group, "set")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     placed = placed.join(mixed, "gram", "left_semi")
     rest = possible(placed.alias("x").join(placed.alias("y"), "gram").where("x.component < y.component")).join(star.select("a", "b"), ["a", "b"], "left_anti")
-    found = components(first.union(links(rest)))
+    found = components(first.toDF("a", "b").union(links(rest)))
     same = described.join(sets.select("set", "doc"), "set", "left").join(found, F.col("doc") == found["node"], "left")
     return same.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id"))
 
