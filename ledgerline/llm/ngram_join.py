@@ -73,11 +73,11 @@ def components(links: DataFrame, turns: int = 1_000) -> DataFrame:
     component, the smallest. Edges are redirected to smaller nodes in turns, until they stay.
     After fewer ``turns``, nodes with one component are connected, but not all that are
     connected have one."""
-    edges, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+    edges, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint(), None
     for turn in range(turns):
         around = edges.union(edges.select("b", "a"))
         least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        edges = around.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        edges = around.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         down = edges.join(least, "a")
         edges = down.select("a", F.col("least").alias("b")).union(down.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct().checkpoint()
