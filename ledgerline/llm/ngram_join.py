@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.repeats import free_name, pack, pack_sorted, unpack, unpack_sorted
-from ledgerline.llm.words import Words, mix, runs_of, words
+from ledgerline.llm.words import Words, in_parts, mix, runs_of, words
 from ledgerline.session import ensure_checkpoint_dir
 
 _COUNTERS = 1 << 20
@@ -54,7 +55,7 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             for grams in ngram_sets(words(batch["text"], lower=True), size):
                 np.add.at(total, (grams >> np.uint64(44)).astype(np.int64), 1)
         yield _columns(kind, [(i, pack(x)) for i, x in enumerate(np.split(total, _CHUNKS))])
@@ -108,7 +109,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     buckets = docs.count() // 1000 + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, grams in zip(batch["doc_id"].to_pylist(), ngram_sets(words(batch["text"], lower=True), size)):
                 odd = np.packbits((np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(bool)).view(np.int64)
@@ -116,7 +117,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield _columns(about, rows)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found, seen = [], set()
             for grams in ngram_sets(words(batch["text"], lower=True), size):
                 n, name = len(grams), _identity(grams)
@@ -147,7 +148,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table([x[many] for x in (gram, name, n, place)], schema=posting)
 
     def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = {_identity(x): x for x in ngram_sets(words(batch["text"], lower=True), size) if len(x)}
             yield _columns(packed, [(k, pack_sorted(x >> _SHORT_HASH)) for k, x in found.items()])
 
@@ -164,9 +165,9 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     kinds = lambda schema: ", ".join(f"`{f.name}` {({pa.int64(): 'long'}).get(f.type, 'binary')}" for f in schema)
     described = docs.mapInArrow(describe, kinds(about)).checkpoint()
     sets = described.where("set is not null and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("doc"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(4)))
-    postings = docs.mapInArrow(prefixes, kinds(entry)).groupBy("bucket").applyInArrow(shared, kinds(posting)).checkpoint()
+    postings = docs.mapInArrow(prefixes, kinds(entry)).groupBy("bucket").applyInArrow(shared, kinds(posting)).persist(StorageLevel.DISK_ONLY)
     used = postings.select("set").distinct()
-    content = docs.select("text").mapInArrow(pack_sets, kinds(packed)).join(used, "set", "left_semi").dropDuplicates(["set"]).checkpoint()
+    content = docs.select("text").mapInArrow(pack_sets, kinds(packed)).join(used, "set", "left_semi").dropDuplicates(["set"]).persist(StorageLevel.DISK_ONLY)
 
     def links(pairs: DataFrame) -> DataFrame:
         """Verify distinct pairs of sets (a, b) and return their documents."""
@@ -195,6 +196,8 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     placed = placed.join(mixed, "gram", "left_semi")
     rest = possible(placed.alias("x").join(placed.alias("y"), "gram").where("x.component < y.component")).join(star.select("a", "b"), ["a", "b"], "left_anti")
     found = components(first.toDF("a", "b").union(links(rest)))
+    postings.unpersist()
+    content.unpersist()
     same = described.join(sets.select("set", "doc"), "set", "left").join(found, F.col("doc") == found["node"], "left")
     return same.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id"))
 

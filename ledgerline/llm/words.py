@@ -7,6 +7,7 @@ in slices, so one very long text needs no more memory than its hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return table
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of some rows, as the arrays over all words of a slice take
+    many times the room of its text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the n + 1 offsets of its texts; a null is empty."""
     if isinstance(column, pa.ChunkedArray):
