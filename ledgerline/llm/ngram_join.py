@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.repeats import free_name, pack, pack_sorted, unpack, unpack_sorted
@@ -169,6 +169,9 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     used = postings.select("set").distinct()
     content = docs.select("text").mapInArrow(pack_sets, kinds(packed)).join(used, "set", "left_semi").dropDuplicates(["set"]).persist(StorageLevel.DISK_ONLY)
 
+    for table in (postings, content):
+        table.count()  # fills it once, before several branches of a plan want it at a time
+
     def links(pairs: DataFrame) -> DataFrame:
         """Verify distinct pairs of sets (a, b) and return their documents."""
         side = lambda x: sets.select(F.col("set").alias(x), *(F.col(f"s{i}").alias(f"{x}{i}") for i in range(4)))
@@ -179,15 +182,19 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         doc = lambda x: sets.select(F.col("set").alias(x), F.col("doc").alias(f"{x}_doc"))
         return right.join(doc("a"), "a").join(doc("b"), "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
 
-    def possible(joined: DataFrame) -> DataFrame:
-        """Of pairs x, y of postings of one n-gram: those that lengths and places allow."""
+    def possible(joined: DataFrame, once_for: Column | None = None) -> DataFrame:
+        """Of pairs x, y of postings of one n-gram: those that lengths and places allow, or
+        for each value of ``once_for`` only the one with most n-grams in common."""
         n, m, p, q = (F.col(x) for x in ("x.n", "y.n", "x.place", "y.place"))
         need = F.ceil(percent * (n + m) / (100 + percent))
         fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(p, q) + F.least(n - p, m - q) >= need)
-        return joined.where(fits).select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"), (n + m - 2 * need).alias("most")).distinct()
+        pairs = joined.where(fits).select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"), (n + m - 2 * need).alias("most"), (F.lit(0) if once_for is None else once_for).alias("once"))
+        if once_for is not None:
+            pairs = pairs.groupBy("once", "a", "b", "most").count().groupBy("once").agg(F.max_by(F.struct("a", "b", "most"), F.struct("count", "a", "b")).alias("pair")).select("pair.*")
+        return pairs.select("a", "b", "most").distinct()
 
     hubs = postings.groupBy("gram").agg(F.min(F.struct("n", "set", "place")).alias("hub")).select("gram", "hub.*")
-    star = possible(postings.alias("x").join(hubs.alias("y"), "gram").where("x.set != y.set"))
+    star = possible(postings.alias("x").join(hubs.alias("y"), "gram").where("x.set != y.set"), F.col("x.set"))
     first = components(links(star), turns=2)
     nearest = first.groupBy("node").agg(F.min("component").alias("component"))
     group = sets.join(nearest, sets["doc"] == nearest["node"], "left").select("set", F.coalesce("component", "doc").alias("component"))
