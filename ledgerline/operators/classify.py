@@ -123,7 +123,8 @@ FIRST_ORDER = ["seq", "transaction_id", "member_id", "transaction_date", "transa
 def flag_first(checked: DataFrame) -> DataFrame:
     """Every checked record with ``is_first``: whether it comes first, by position, among
     the valid records of its batch with the same key (identical copies of the first
-    record are all flagged; an invalid record is its own group).
+    record are all flagged; an invalid record, or one without a key that custom rules
+    let through, is its own group).
 
     The first records come from an aggregate combined map-side, joined back on the
     key, so a key repeated very often is reduced before it is shuffled and a skewed
@@ -133,7 +134,7 @@ def flag_first(checked: DataFrame) -> DataFrame:
     records again.
     """
     group = F.when(
-        F.col("rule").isNull(), F.concat(F.lit("k"), F.col("transaction_key"))
+        F.col("rule").isNull() & F.col("transaction_key").isNotNull(), F.concat(F.lit("k"), F.col("transaction_key"))
     ).otherwise(F.concat(F.lit("s"), F.coalesce(F.col("seq").cast("string"), F.lit(""))))
     keyed = checked.withColumn("first_group", group)
     firsts = (
@@ -242,7 +243,7 @@ def classify(
     )
     decided = winners.join(live_owner, "transaction_key", "left")
     if stored is not None:
-        candidates = valid.select("transaction_key")
+        candidates = valid.select("transaction_key").distinct()
         decided = decided.join(stored_owners(stored, candidates), "transaction_key", "left")
     else:
         decided = decided.withColumn(

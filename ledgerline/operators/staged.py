@@ -121,7 +121,8 @@ def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | N
     owner = kept.groupBy("transaction_key").agg(F.min(F.struct("received_at", "batch_id")).alias("owner"))
     decided = kept.join(owner, "transaction_key", "left")
     if stored is not None:
-        stored_keys = stored.select(transaction_key("transaction_id").alias("transaction_key")).distinct()
+        stored_keys = stored.select(transaction_key("transaction_id").alias("transaction_key"))
+        stored_keys = stored_keys.join(owner.select("transaction_key"), "transaction_key", "left_semi").distinct()
         decided = decided.join(stored_keys.withColumn("in_store", F.lit(True)), "transaction_key", "left")
     else:
         decided = decided.withColumn("in_store", F.lit(None).cast("boolean"))

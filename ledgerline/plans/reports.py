@@ -182,6 +182,7 @@ def check_constraints(txns: DataFrame) -> DataFrame:
     holding nulls. A clean table gives no rows."""
     dupes = (
         txns.select(transaction_key("transaction_id").alias("transaction_key"))
+        .where(F.col("transaction_key").isNotNull())
         .groupBy("transaction_key")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)

@@ -69,3 +69,16 @@ def test_new_rows_complement_is_in_ledger(spark, sf001):
         .collect()
     )
     assert kept - len(got) == sum(1 for r in in_ledger if r.transaction_key in ledger_keys)
+
+
+def test_rules_that_allow_a_null_id_lose_no_record(spark):
+    from datetime import datetime
+
+    at = datetime(2026, 1, 2)
+    records = spark.createDataFrame(
+        [("b", 0, None, "M1", at, 1), ("b", 1, None, "M2", at, 2), ("b", 2, "A", "M1", at, 3)],
+        "batch_id string, seq long, transaction_id string, member_id string, transaction_date timestamp_ntz, transaction_amount int",
+    ).selectExpr("* except (transaction_amount)", "cast(transaction_amount as decimal(38,18)) as transaction_amount")
+    clocks = spark.createDataFrame([("b", at)], "batch_id string, received_at timestamp_ntz")
+    got = classify(records, clocks, None, rules=[]).select("seq", "outcome").collect()
+    assert sorted(r.seq for r in got) == [0, 1, 2] and all(r.outcome for r in got)
