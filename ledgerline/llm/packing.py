@@ -58,8 +58,9 @@ class Encoder:
         parts = _SPLIT.findall(text)
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        for part in set(parts).difference(self.known):
-            self.known[part] = self._encode(part)
+        if new := list(set(parts).difference(self.known)):
+            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, parts))
 
 
