@@ -8,6 +8,9 @@ Equal sets count as one. Sets that share a prefix n-gram are first compared with
 each, which joins large groups of near copies without forming all their pairs. Then all
 pairs that still lie in different components are compared, so no link is lost.
 
+Whole sets are sent only for documents in pairs that get this far. A bitmap of fixed size,
+over hashes of their ids, picks these out of the table; chance hits cost time only.
+
 How rare an n-gram is comes from a table of ``_COUNTERS`` counts of hashed n-grams over all
 documents. Its size is fixed; a coarse count costs time, never a link.
 """
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.repeats import free_name, pack, pack_sorted, unpack, unpack_sorted
@@ -28,6 +31,7 @@ from ledgerline.session import ensure_checkpoint_dir
 
 _COUNTERS = 1 << 20
 _CHUNKS = 64
+_SPOT_BITS = 26
 _SHORT_HASH = np.uint64(24)
 
 
@@ -69,6 +73,22 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros(_COUNTERS // _CHUNKS, np.int64)) for i in range(_CHUNKS)])
 
 
+def _spot(doc_id: str) -> Column:
+    """The place of a document in the bitmap."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _SPOT_BITS)
+
+
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """A bit for each place, set where one of the ids (doc) has it."""
+    at = _spot("doc") + 1  # Spark numbers the bits of its bitmaps from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    out = np.zeros((1 << _SPOT_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        bits = np.frombuffer(bytes(row.bits), np.uint8)
+        out[(row.part - 1) * len(bits) : row.part * len(bits)] = bits
+    return out
+
+
 def components(links: DataFrame, turns: int = 1_000) -> DataFrame:
     """For each node of ``links`` (a, b) that isn't the smallest of its component: node and
     component, the smallest. Edges are redirected to smaller nodes in turns, until they stay.
@@ -147,15 +167,23 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         many = np.append(same, False) | np.append(False, same)
         return pa.table([x[many] for x in (gram, name, n, place)], schema=posting)
 
-    def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            found = {_identity(x): x for x in ngram_sets(words(batch["text"], lower=True), size) if len(x)}
-            yield _columns(packed, [(k, pack_sorted(x >> _SHORT_HASH)) for k, x in found.items()])
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The whole sets of these documents (doc), and of a few others."""
+        wanted = spark.sparkContext.broadcast(_bitmap(ids))
+
+        def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_parts(batches):
+                spot = batch["spot"].to_numpy()
+                text = batch["text"].filter(pa.array((wanted.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)))
+                found = {_identity(x): x for x in ngram_sets(words(text, lower=True), size) if len(x)}
+                yield _columns(packed, [(k, pack_sorted(x >> _SHORT_HASH)) for k, x in found.items()])
+
+        return docs.where("doc_id is not null").select(_spot("doc_id").alias("spot"), "text").mapInArrow(pack_sets, kinds(packed)).dropDuplicates(["set"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for a, b, one, other in zip(*(batch[c].to_pylist() for c in ("a", "b", "one", "other"))):
+            for a, b, one, other in zip(*(batch[c].to_pylist() for c in ("a_doc", "b_doc", "one", "other"))):
                 x, y = unpack_sorted(one), unpack_sorted(other)
                 both = len(x) + len(y) - len(np.unique(np.concatenate((x, y))))
                 if 100 * both >= percent * (len(x) + len(y) - both):
@@ -166,21 +194,16 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     described = docs.mapInArrow(describe, kinds(about)).checkpoint()
     sets = described.where("set is not null and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("doc"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(4)))
     postings = docs.mapInArrow(prefixes, kinds(entry)).groupBy("bucket").applyInArrow(shared, kinds(posting)).persist(StorageLevel.DISK_ONLY)
-    used = postings.select("set").distinct()
-    content = docs.select("text").mapInArrow(pack_sets, kinds(packed)).join(used, "set", "left_semi").dropDuplicates(["set"]).persist(StorageLevel.DISK_ONLY)
-
-    for table in (postings, content):
-        table.count()  # fills it once, before several branches of a plan want it at a time
+    postings.count()  # fills it once, before several branches of a plan want it at a time
 
     def links(pairs: DataFrame) -> DataFrame:
         """Verify distinct pairs of sets (a, b) and return their documents."""
-        side = lambda x: sets.select(F.col("set").alias(x), *(F.col(f"s{i}").alias(f"{x}{i}") for i in range(4)))
+        side = lambda x: sets.select(F.col("set").alias(x), F.col("doc").alias(f"{x}_doc"), *(F.col(f"s{i}").alias(f"{x}{i}") for i in range(4)))
         apart = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(4)), F.lit(0))
-        near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= F.col("most")).select("a", "b")
+        near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= F.col("most")).select("a", "b", "a_doc", "b_doc").checkpoint()
+        content = sets_of(near.select(F.explode(F.array("a_doc", "b_doc")).alias("doc"))).checkpoint()
         full = near.join(content.select(F.col("set").alias("a"), F.col("grams").alias("one")), "a").join(content.select(F.col("set").alias("b"), F.col("grams").alias("other")), "b")
-        right = full.mapInArrow(verify, "a long, b long")
-        doc = lambda x: sets.select(F.col("set").alias(x), F.col("doc").alias(f"{x}_doc"))
-        return right.join(doc("a"), "a").join(doc("b"), "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
+        return full.select("a_doc", "b_doc", "one", "other").mapInArrow(verify, "a long, b long")
 
     def possible(joined: DataFrame) -> DataFrame:
         """Of pairs x, y of postings of one n-gram: those that lengths and places allow."""
@@ -200,7 +223,6 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rest = possible(placed.alias("x").join(placed.alias("y"), "gram").where("x.component < y.component")).join(star.select("a", "b"), ["a", "b"], "left_anti")
     found = components(first.toDF("a", "b").union(links(rest)))
     postings.unpersist()
-    content.unpersist()
     same = described.join(sets.select("set", "doc"), "set", "left").join(found, F.col("doc") == found["node"], "left")
     return same.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id"))
 
