@@ -100,7 +100,9 @@ def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | N
     """One row per staged row with its outcome, detail and fitted values.
 
     ``stored`` holds rows already stored (``transaction_id``); a stored ID matches when
-    it equals the staged key once trimmed and case-folded. Batches are taken in order
+    it equals the staged key once trimmed and case-folded. Where ``own`` is set, the row
+    was stored by this store and its leading spaces count, as they do between batches of
+    one call. Batches are taken in order
     of ``received_at`` then ``batch_id``.
     """
     clocks = batches.select("batch_id", "received_at")
@@ -121,7 +123,10 @@ def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | N
     owner = kept.groupBy("transaction_key").agg(F.min(F.struct("received_at", "batch_id")).alias("owner"))
     decided = kept.join(owner, "transaction_key", "left")
     if stored is not None:
-        stored_keys = stored.select(transaction_key("transaction_id").alias("transaction_key"))
+        stored_key = transaction_key("transaction_id")
+        if "own" in stored.columns:
+            stored_key = F.when(F.col("own"), staged_key("transaction_id")).otherwise(stored_key)
+        stored_keys = stored.select(stored_key.alias("transaction_key"))
         stored_keys = stored_keys.join(owner.select("transaction_key"), "transaction_key", "left_semi").distinct()
         decided = decided.join(stored_keys.withColumn("in_store", F.lit(True)), "transaction_key", "left")
     else:

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import member_key, transaction_key
@@ -79,15 +80,16 @@ class Store:
         so a replay is checked against everything but its own earlier attempt.
 
         The store's own rows carry the key they were written with; history rows use
-        theirs when present (a table laid out by key), else it is computed.
+        theirs when present (a table laid out by key), else it is computed. ``own`` tells
+        the store's rows from those of the history.
         """
-        cols = ["transaction_key", "transaction_id", "inserted_at", "batch_id"]
-        own = self.read_or_empty(self.transactions_path, STORE_SCHEMA).select(*cols)
+        cols = ["transaction_key", "transaction_id", "inserted_at", "batch_id", "own"]
+        own = self.read_or_empty(self.transactions_path, STORE_SCHEMA).withColumn("own", F.lit(True)).select(*cols)
         if exclude_batches is not None:
             own = own.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
         if self.history is None:
             return own.select(*cols)
-        history = self.history
+        history = self.history.withColumn("own", F.lit(False))
         if "transaction_key" not in history.columns:
             history = history.withColumn("transaction_key", transaction_key("transaction_id"))
         return history.select(*cols).unionByName(own.select(*cols))

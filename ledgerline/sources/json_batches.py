@@ -7,12 +7,18 @@ ignored. Missing fields take defaults: empty IDs (which then fail validation), t
 decimals, never through binary floating point, and may also come as quoted numbers.
 Dates are ISO date-time texts; one with an offset is converted to UTC wall time.
 
-Everything runs as built-in expressions over the variant type, one body per row, so
-bodies are decoded in parallel across tasks (one body is never split).
+Bodies are read element by element with Python's ``json``, one body per row, in parallel
+across tasks (one body is never split). Spark's own JSON functions don't fit here: they
+refuse large bodies and repeated unknown names, and accept text after the array.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +42,105 @@ ISO_DATE_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]+)?"
     r"(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+
+# What is read from a body: of each element its distinct field names and the texts of its
+# known fields (null where missing).
+_DECODED = pa.schema(
+    [
+        ("batch_id", pa.string()),
+        ("body", pa.string()),
+        ("elements", pa.list_(pa.struct([("names", pa.list_(pa.string())), *((c, pa.string()) for c in FIELDS.values())]))),
+        ("reason", pa.string()),
+    ]
+)
+_DECODED_DDL = (
+    "batch_id string, body string, elements array<struct<names: array<string>, "
+    + ", ".join(f"{c}: string" for c in FIELDS.values())
+    + ">>, reason string"
+)
 
 
-def _field(m: Column, name: str) -> Column:
-    """The entries of element ``m`` whose name equals ``name`` ignoring case."""
-    return F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == F.lit(name))
+class _Number(str):
+    """A JSON number as written, so that no digit is lost."""
+
+
+class _Object(list):
+    """A JSON object as its (name, value) pairs, so that repeated names stay visible."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_JSON = json.JSONDecoder(object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number, parse_constant=_no_constant)
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _plain(text: str) -> str:
+    """``text`` with ``?`` for halves of surrogate pairs, which UTF-8 cannot hold."""
+    return text.encode("utf-8", "replace").decode()
+
+
+def _known_fields(element: _Object) -> dict | None:
+    """The element's names and known fields as text; null if one is repeated or of a wrong type."""
+    out: dict = {"names": list(dict.fromkeys(_plain(name) for name, _ in element))}
+    for name, value in element:
+        column = FIELDS.get(name.lower())
+        if column is None:
+            continue
+        number = isinstance(value, _Number)
+        if column in out or not isinstance(value, str) or number and column != "transaction_amount":
+            return None
+        if column == "transaction_amount" and not number and not DECIMAL_TEXT.fullmatch(value):
+            return None
+        out[column] = _plain(value)
+    return out
+
+
+def read_body(body: str | None) -> tuple[list[dict] | None, str | None]:
+    """The elements of a request body, or the first reason that applies to refuse it. Dates
+    and the size of amounts are left to check. Values nested too deeply for the decoder
+    count as not JSON."""
+    body = body or ""
+    at = _SPACE.match(body).end()
+    elements, worst = [], None
+    try:
+        if body[at : at + 1] != "[":
+            _, at = _JSON.raw_decode(body, at)
+            return None, NOT_ARRAY if _SPACE.match(body, at).end() == len(body) else NOT_JSON
+        at = _SPACE.match(body, at + 1).end()
+        if body[at : at + 1] == "]":
+            worst = EMPTY
+        else:
+            while True:
+                element, at = _JSON.raw_decode(body, at)
+                if not isinstance(element, _Object):
+                    worst = BAD_ELEMENT
+                elif worst is None:
+                    fields = _known_fields(element)
+                    if fields is None:
+                        worst = BAD_FIELD
+                    else:
+                        elements.append(fields)
+                at = _SPACE.match(body, at).end()
+                if body[at : at + 1] != ",":
+                    break
+                at = _SPACE.match(body, at + 1).end()
+        if body[at : at + 1] != "]" or _SPACE.match(body, at + 1).end() != len(body):
+            return None, NOT_JSON
+    except (ValueError, RecursionError):
+        return None, NOT_JSON
+    return (None, worst) if worst else (elements, None)
+
+
+def _read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for batch_id, body in zip(batch["batch_id"], batch["body"]):
+            text = body.as_py()
+            elements, reason = read_body(text)
+            row = {"batch_id": batch_id.as_py(), "body": text, "elements": elements, "reason": reason}
+            yield pa.RecordBatch.from_pylist([row], schema=_DECODED)
 
 
 def _iso_to_utc(text: Column) -> Column:
@@ -67,59 +166,21 @@ def _iso_to_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), parsed)
 
 
-def _amount(v: Column) -> Column:
-    """A JSON number, or a decimal number inside a JSON string, as decimal(38,18)."""
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return F.when(kind == "STRING", from_text).when(is_number, F.try_variant_get(v, "$", "decimal(38,18)"))
-
-
-def _bad_value(lname: str, v: Column) -> Column:
-    """True when a present field's value is unusable."""
-    if lname in ("transactionid", "memberid"):
-        return F.is_variant_null(v) | (F.schema_of_variant(v) != "STRING")
-    if lname == "transactiondate":
-        text = F.try_variant_get(v, "$", "string")
-        return (
-            F.is_variant_null(v)
-            | (F.schema_of_variant(v) != "STRING")
-            | _iso_to_utc(text).isNull()
-        )
-    return F.is_variant_null(v) | _amount(v).isNull()
-
-
-def _element_is_bad(m: Column) -> Column:
-    bad = F.lit(False)
-    for lname in FIELDS:
-        entries = _field(m, lname)
-        bad = bad | (F.size(entries) > 1) | (
-            (F.size(entries) == 1) & _bad_value(lname, F.try_element_at(entries, F.lit(1))["value"])
-        )
-    return bad
+def _amount(text: Column) -> Column:
+    """A decimal number's text, with or without an exponent, as decimal(38,18)."""
+    return text.try_cast("decimal(38,18)")
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload with ``elements`` (its objects, in order) and ``reason``: null when
-    the body is accepted, else the first refusal reason that applies."""
-    body = F.col("body")
-    v = F.try_parse_json(body)
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    objs = F.transform(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
-    starts_array = F.ltrim(body).startswith("[")
-    # A body that is valid JSON but repeats a key exactly does not parse as a variant.
-    repeated_key = v.isNull() & F.get_json_object(body, "$").isNotNull()
-    reason = (
-        F.when(body.isNull() | (F.trim(body) == "") | (v.isNull() & ~repeated_key), F.lit(NOT_JSON))
-        .when(repeated_key & ~starts_array, F.lit(NOT_ARRAY))
-        .when(repeated_key, F.lit(BAD_FIELD))
-        .when(F.is_variant_null(v) | arr.isNull(), F.lit(NOT_ARRAY))
-        .when(F.size(arr) == 0, F.lit(EMPTY))
-        .when(F.exists(objs, lambda m: m.isNull()), F.lit(BAD_ELEMENT))
-        .when(F.exists(objs, _element_is_bad), F.lit(BAD_FIELD))
+    """Each payload with ``elements`` (the fields of its objects, in order) and ``reason``:
+    null when the body is accepted, else the first refusal reason that applies."""
+    read = payloads.select("batch_id", "body").mapInArrow(_read_bodies, _DECODED_DDL)
+    unfit = F.exists(
+        "elements",
+        lambda e: (e["transaction_date"].isNotNull() & _iso_to_utc(e["transaction_date"]).isNull())
+        | (e["transaction_amount"].isNotNull() & _amount(e["transaction_amount"]).isNull()),
     )
-    return payloads.select("batch_id", "body", objs.alias("elements"), reason.alias("reason"))
+    return read.withColumn("reason", F.coalesce("reason", F.when(unfit, F.lit(BAD_FIELD))))
 
 
 def reject_bad_payloads(payloads: DataFrame) -> DataFrame:
@@ -135,19 +196,15 @@ def read_json_batches(payloads: DataFrame, decoded: DataFrame | None = None) ->
         "batch_id", F.posexplode("elements").alias("seq", "m")
     )
 
-    def value(lname: str) -> Column:
-        return F.try_element_at(_field(F.col("m"), lname), F.lit(1))["value"]
-
-    date_text = F.try_variant_get(value("transactiondate"), "$", "string")
     return elems.select(
         "batch_id",
         F.col("seq").cast("long").alias("seq"),
-        F.coalesce(F.try_variant_get(value("transactionid"), "$", "string"), F.lit("")).alias("transaction_id"),
-        F.coalesce(F.try_variant_get(value("memberid"), "$", "string"), F.lit("")).alias("member_id"),
-        F.coalesce(_iso_to_utc(date_text), F.lit(DEFAULT_DATE).cast("timestamp_ntz")).alias("transaction_date"),
-        F.coalesce(_amount(value("transactionamount")), F.lit(0).cast("decimal(38,18)")).alias(
-            "transaction_amount"
+        F.coalesce("m.transaction_id", F.lit("")).alias("transaction_id"),
+        F.coalesce("m.member_id", F.lit("")).alias("member_id"),
+        F.coalesce(_iso_to_utc(F.col("m.transaction_date")), F.lit(DEFAULT_DATE).cast("timestamp_ntz")).alias(
+            "transaction_date"
         ),
+        F.coalesce(_amount(F.col("m.transaction_amount")), F.lit(0).cast("decimal(38,18)")).alias("transaction_amount"),
     )
 
 
@@ -157,7 +214,7 @@ def payload_field_census(payloads: DataFrame) -> DataFrame:
     exactly as documented."""
     decoded = decode_payloads(payloads).where(F.col("reason").isNull())
     names = decoded.select("batch_id", F.explode("elements").alias("m")).select(
-        "batch_id", F.explode(F.map_keys("m")).alias("field_name")
+        "batch_id", F.explode("m.names").alias("field_name")
     )
     return (
         names.groupBy("field_name")

@@ -1,7 +1,11 @@
 """Staged entry and all channels together, against the row-by-row model."""
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import pytest
 from local_tables import rows
+from pyspark.sql import functions as F
 from test_payloads import model as payload_model
 
 import model
@@ -63,3 +67,19 @@ def test_all_channels_match_model(spark, request, which):
     assert store.transactions().count() == sum(c["inserted"] for c in want.values())
     logged = sum(c["total_received"] - c["inserted"] for c in want.values())
     assert store.log().count() == logged
+
+
+def test_staged_ids_with_leading_spaces_across_calls(spark, tmp_path):
+    # Made-up staged rows: the same ID with a leading space in two batches, then without it.
+    clock = datetime(2026, 1, 15)
+    batches = spark.createDataFrame([(b, clock + timedelta(hours=i)) for i, b in enumerate("abc")], "batch_id string, received_at timestamp_ntz")
+    rows = [(b, i, "M", clock, Decimal(1)) for b, i in (("a", " ABC"), ("b", " ABC"), ("c", "ABC"))]
+    staged = spark.createDataFrame(
+        rows,
+        "batch_id string, transaction_id string, member_id string, transaction_date timestamp_ntz, transaction_amount decimal(38,18)",
+    )
+    whole = {r.batch_id: r.inserted for r in ingest.insert_if_absent(Store(spark, f"{tmp_path}/one"), staged, batches).collect()}
+    store, apart = Store(spark, f"{tmp_path}/many"), {}
+    for b in "abc":
+        apart |= {r.batch_id: r.inserted for r in ingest.insert_if_absent(store, staged.where(F.col("batch_id") == b), batches).collect()}
+    assert apart == whole == {"a": 1, "b": 0, "c": 1}

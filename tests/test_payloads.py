@@ -12,6 +12,7 @@ from ledgerline.schemas import PAYLOAD_SCHEMA
 from ledgerline.sources.json_batches import (
     decode_payloads,
     payload_field_census,
+    read_body,
     read_json_batches,
     reject_bad_payloads,
 )
@@ -71,8 +72,6 @@ def model(body):
         return "bad_element", []
     recs = []
     for e in v:
-        if len({k for k, _ in e}) != len(e):
-            return "bad_field", []
         fields = {}
         for k, x in e:
             lk = k.lower()
@@ -140,6 +139,14 @@ BODIES = {
         '"transactionamount": "1.5", "note": {"x": [1, 2]}}]',
         None,
     ),
+    "unknown-field-twice": ('[{"note": 1, "note": 2, "more": {"x": 1, "x": 2}}]', None),
+    "exponents": ('[{"transactionAmount": 1.5e3}, {"transactionAmount": 1E2}]', None),
+    "text-after": ('[{"transactionID": "A"}] xyz', "not_json"),
+    "two-arrays": ('[{"transactionID": "A"}][]', "not_json"),
+    "comma-at-end": ('[{"transactionID": "A"},]', "not_json"),
+    "null-after-bad-field": ('[{"transactionID": "A", "transactionID": "B"}, null]', "bad_element"),
+    "half-a-pair": ('[{"transactionID": "\\ud800"}]', None),
+    "too-large-amount": ('[{"transactionAmount": 1e30}]', "bad_field"),
     "exact-amount": ('[{"transactionID": "A", "transactionAmount": 1234567890123456.78}]', None),
     "offset": ('[{"transactionID": "A", "transactionDate": "2026-01-15T10:00:00.1234567+02:00"}]', None),
 }
@@ -150,7 +157,9 @@ def test_hand_made_bodies(spark):
     reasons = {r.batch_id: r.reason for r in decode_payloads(df).collect()}
     assert reasons == {k: v[1] for k, v in BODIES.items()}
     recs = {r.batch_id: r for r in read_json_batches(df).collect()}
-    assert set(recs) == {"empty-object", "odd-names", "exact-amount", "offset"}
+    assert set(recs) == {k for k, v in BODIES.items() if v[1] is None}
+    amounts = read_json_batches(df.where("batch_id = 'exponents'")).orderBy("seq").collect()
+    assert [r.transaction_amount for r in amounts] == [1500, 100]
     e = recs["empty-object"]
     assert (e.transaction_id, e.member_id, e.transaction_date, e.transaction_amount) == (
         "",
@@ -169,6 +178,12 @@ def test_hand_made_bodies(spark):
     assert recs["offset"].transaction_date == datetime(2026, 1, 15, 8, 0, 0, 123456)
 
 
+def test_very_large_body_is_read():
+    # A made-up body of 200 MB: one record with a long unknown field.
+    elements, reason = read_body('[{"transactionID": "A", "note": "' + "x" * 200_000_000 + '"}]')
+    assert reason is None and elements == [{"names": ["transactionID", "note"], "transaction_id": "A"}]
+
+
 def test_field_census_counts_spellings(spark):
     df = spark.createDataFrame(
         [("p1", '[{"transactionID": "A", "Note": 1}, {"TRANSACTIONID": "B"}]'), ("p2", '[{"transactionID": "C"}]')],
