@@ -201,7 +201,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         side = lambda x: sets.select(F.col("set").alias(x), F.col("doc").alias(f"{x}_doc"), *(F.col(f"s{i}").alias(f"{x}{i}") for i in range(4)))
         apart = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(4)), F.lit(0))
         near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= F.col("most")).select("a", "b", "a_doc", "b_doc").checkpoint()
-        content = sets_of(near.select(F.explode(F.array("a_doc", "b_doc")).alias("doc"))).checkpoint()
+        content = sets_of(near.select(F.explode(F.array("a_doc", "b_doc")).alias("doc")))
         full = near.join(content.select(F.col("set").alias("a"), F.col("grams").alias("one")), "a").join(content.select(F.col("set").alias("b"), F.col("grams").alias("other")), "b")
         return full.select("a_doc", "b_doc", "one", "other").mapInArrow(verify, "a long, b long")
 
