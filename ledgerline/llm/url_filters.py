@@ -9,9 +9,11 @@ bad. Everything is aggregated before it is shuffled, so a host may have any shar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut_lineage, ensure_checkpoint_dir
+
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
@@ -33,23 +35,40 @@ def match_rules(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return urls.withColumns({"rule": rule, "verdict": verdict})
 
 
-def path_templates(urls: DataFrame, depth: int = 4, differs: float = 3.0, least: int = 20) -> DataFrame:
+def _segment(level: int) -> Column:
+    return F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+
+
+def _grow(pages: DataFrame, named: DataFrame | None, level: int) -> DataFrame:
+    """Add a segment to ``template``: its name if ``named`` has it, or else a wildcard."""
+    shared = F.when(_segment(level) == "", "").otherwise("*")
+    if named is None:
+        return pages.withColumn("template", F.concat("template", F.lit("/"), shared))
+    grown = pages.withColumn("segment", _segment(level)).join(named, ["host", "template", "segment"], "left")
+    return grown.withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise(shared))).drop("segment", "named")
+
+
+def path_templates(urls: DataFrame, differs: float = 3.0, least: int = 20) -> DataFrame:
     """Add ``template`` to ``urls`` (host, path, bad 0, 1 or null). A segment keeps its name
     only with ``least`` labelled pages, and if its share of bad ones is more than ``differs``
-    standard errors from that of all its siblings. What lies below ``depth`` segments
-    shares its branch."""
-    grown = urls.withColumns({"template": F.lit(""), "segments": F.split(F.regexp_replace("path", "^/", ""), "/")})
-    for level in range(depth):
-        grown = grown.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
-        each = grown.groupBy("host", "template", "segment").agg(F.count("bad").alias("n"), F.sum("bad").alias("b"))
-        each = each.where(F.col("n") >= least)
-        whole = each.groupBy("host", "template").agg((F.sum("b") / F.sum("n")).alias("share"))
+    standard errors from that of all its siblings, however few pages each of those has. The
+    tree ends where no branch has ``least`` labelled pages further down."""
+    ensure_checkpoint_dir(urls.sparkSession)
+    start = {"template": F.lit(""), "segments": F.split(F.regexp_replace("path", "^/", ""), "/")}
+    known = urls.where("bad is not null").groupBy("host", "path").agg(F.count("bad").alias("n"), F.sum("bad").alias("b"))
+    known = cut_lineage(known.withColumns(start).drop("path"), "labelled")
+    grown, level = urls.withColumns(start), 0
+    while not known.where(F.size("segments") > level).groupBy("host", "template").agg(F.sum("n").alias("n")).where(F.col("n") >= least).isEmpty():
+        each = known.groupBy("host", "template", _segment(level).alias("segment")).agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+        whole = known.groupBy("host", "template").agg((F.sum("b") / F.sum("n")).alias("share"))
         error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01)) / F.col("n"))
-        named = each.join(whole, ["host", "template"]).where(F.abs(F.col("b") / F.col("n") - F.col("share")) > differs * error)
-        named = named.select("host", "template", "segment", F.lit(True).alias("named"))
-        here = F.when(F.col("named"), F.col("segment")).when(F.col("segment") == "", "").otherwise("*")
-        grown = grown.join(named, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", F.lit("/"), here)).drop("named")
-    return grown.drop("segment", "segments")
+        named = each.where(F.col("n") >= least).join(whole, ["host", "template"]).where(F.abs(F.col("b") / F.col("n") - F.col("share")) > differs * error)
+        named = cut_lineage(named.select("host", "template", "segment", F.lit(True).alias("named")), "named")
+        named = None if named.isEmpty() else named
+        known, grown = _grow(known, named, level), _grow(grown, named, level)
+        known = known if named is None else cut_lineage(known, "labelled")
+        level += 1
+    return grown.drop("segments")
 
 
 def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], reject_from: float = 0.5, weight: float = 20.0) -> DataFrame:

@@ -34,5 +34,19 @@ def test_bad_branch_is_rejected(spark):
     assert {(r.kind, r.verdict) for r in got} == {("promo", "block"), ("", "allow")}
 
 
+def test_branch_among_small_ones(spark):
+    # Made up: one section differs from many others that have a few pages each.
+    rows = [(f"http://{host}.example/{'promo' if i < 500 else f'user{i // 5}'}/{i}", int((i < 500) == (host == "a")), host) for host in "ab" for i in range(2000)]
+    got = judge_urls(spark.createDataFrame(rows, "url string, bad int, name string"), []).collect()
+    assert {(r.bad, r.verdict) for r in got} == {(1, "block"), (0, "allow")}
+
+
+def test_branch_far_down(spark):
+    # Made up: pages differ in the seventh segment only.
+    rows = [(f"http://a.example/1/2/3/4/5/6/{'promo' if i % 4 == 0 else 'news'}/{i}", int(i % 4 == 0)) for i in range(800)]
+    got = judge_urls(spark.createDataFrame(rows, "url string, bad int"), []).collect()
+    assert {(r.bad, r.verdict) for r in got} == {(1, "block"), (0, "allow")}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "url string, bad int"), RULES).count() == 0
