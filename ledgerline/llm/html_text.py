@@ -8,7 +8,8 @@ set apart by an empty one, list items get their bullet or number, and table cell
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ IMPLIED_END = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
     "tbody": ({"tr", "td", "th", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "td", "th", "thead", "tbody"}, {"table"}), "body": ({"head"}, set()),
 }
+# What may stand in a head; anything else closes it, as authors may leave out </head> and <body>.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _SCOPE = frozenset({"table", "td", "th", "button", "object"})
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
@@ -38,6 +41,7 @@ class _Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # name, and whether it hides its content
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each name
         self.hidden = 0
         self.outputs: list[list[str]] = [[]]
         self.tables: list[list[list[str]]] = []
@@ -48,14 +52,19 @@ class _Renderer(HTMLParser):
         if not self.hidden:
             self.outputs[-1].append("\x1e" if apart else "\n")
 
+    def innermost(self, names: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the names, or -1."""
+        return max([self.places[x][-1] for x in names if self.places.get(x)], default=-1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "head" and self.open and self.open[-1][0] != "html":
+            return
+        if tag not in IN_HEAD:
+            self.leave_head()
         close, within = IMPLIED_END.get(tag, (set(), set()))
         if tag in BLOCK or tag in APART:
             close, within = close | {"p"}, within | _SCOPE if tag not in IMPLIED_END else within
-        while close:
-            at = next((i for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1) if self.open[i][0] in close or self.open[i][0] in within), -1)
-            if at < 0 or self.open[at][0] in within:
-                break
+        while close and (at := self.innermost(close)) >= 0 and at > self.innermost(within):
             self.leave(at)
         if tag in VOID:
             if tag == "br" and not self.hidden:
@@ -65,6 +74,7 @@ class _Renderer(HTMLParser):
             return
         about = dict(attrs) if attrs else {}
         unseen = tag in HIDDEN or "hidden" in about or bool(_UNSEEN.search(about.get("style") or ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, unseen))
         self.hidden += unseen
         if self.hidden:
@@ -92,6 +102,7 @@ class _Renderer(HTMLParser):
         """Close the open element at this depth and all inside it."""
         while len(self.open) > at:
             tag, unseen = self.open.pop()
+            self.places[tag].pop()
             if self.hidden:
                 self.hidden -= unseen
                 continue
@@ -108,15 +119,18 @@ class _Renderer(HTMLParser):
             if tag in BLOCK or tag in APART:
                 self.line(tag in APART and not (tag in ("ul", "ol") and self.lists))
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[at][0] == tag:
-                return self.leave(at)
-            if self.open[at][0] in _SCOPE and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return None
-        return None
+        at = self.innermost((tag,))
+        if at >= 0 and (at == len(self.open) - 1 or tag in ("table", "tr", "tbody", "thead", "tfoot") or self.innermost(_SCOPE) <= at):
+            self.leave(at)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip(" \t\n\f\r"):
+            self.leave_head()
         if not self.hidden:
             self.outputs[-1].append(data.replace("\n", "\r").replace(" ", "\v") if self.pre else _SPACE.sub(" ", data))
 

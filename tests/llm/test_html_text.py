@@ -16,6 +16,17 @@ def test_broken_markup():
     assert render("<div>" * 50_000 + "deep").endswith("deep")
 
 
+def test_head_without_end_tag():
+    assert render("<head><title>T</title><h1>Head</h1>text") == "Head\n\ntext"
+    assert render("<html><head><meta charset=utf-8>\n<style>p{}</style>\ntext <b>bold") == "text bold"
+    assert render("<head><title>T</title><noscript><p>no</noscript><link rel=x></head><p>a<head><p>b") == "a\n\nb"
+
+
+def test_end_tag_far_from_its_start():
+    assert render("<div hidden>" + "<font>" * 1000 + "no</div>seen") == "seen"
+    assert render("<ul><li>a" + "<b>" * 1000 + "<li>b</ul>") == "- a\n- b"
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "a"), (2, "")]
