@@ -40,8 +40,9 @@ def recompress(found: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarr
         after, before = np.append(np.arange(1, len(name)), len(name) - 1), np.append(0, np.arange(len(name) - 1))
         fresh = left & ~left[after] & next_same
         # A single left letter depends on what follows, a right one on what precedes.
-        new_low = np.where(fresh, np.minimum(low, low[after]), np.where(left, low, np.where(last_same, np.minimum(low, low[before]), -_FAR)))
-        new_high = np.where(fresh, np.maximum(high, high[after]), np.where(~left, high, np.where(next_same, np.maximum(high, high[after]), _FAR)))
+        other, alone = np.where(left, after, before), ~np.where(left, next_same, last_same) & ~fresh
+        new_low = np.where(alone, np.where(left, low, -_FAR), np.minimum(low, low[other]))
+        new_high = np.where(alone, np.where(left, _FAR, high), np.maximum(high, high[other]))
         name = np.where(fresh, mix(name * np.uint64(3) + mix(name[after], turn), turn + 64), name)
         keep = np.append(True, ~fresh[:-1])
         name, text, low, high, fresh = name[keep], text[keep], new_low[keep], new_high[keep], fresh[keep]
@@ -50,7 +51,7 @@ def recompress(found: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarr
 
 def _runs(name: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray, turn: int) -> tuple[np.ndarray, ...]:
     """Replace each run of two or more equal letters by one symbol, named by letter and
-    length. The letters around a run decide where it ends."""
+    length. The letters around a run decide where it ends, and whether a letter is single."""
     begins = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))
     at = np.flatnonzero(begins)
     size = np.diff(np.append(at, len(name)))
@@ -59,8 +60,8 @@ def _runs(name: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray,
     before, after = np.maximum(at - 1, 0), np.minimum(last + 1, len(name) - 1)
     edge_before = (at == 0) | (text[before] != text[at])
     edge_after = (last == len(name) - 1) | (text[after] != text[at])
-    new_low = np.where(many, np.where(edge_before, -_FAR, np.minimum(low[at], low[before])), low[at])
-    new_high = np.where(many, np.where(edge_after, _FAR, np.maximum(high[last], high[after])), high[last])
+    new_low = np.where(edge_before, -_FAR, np.minimum(np.minimum(low[at], low[last]), np.minimum(low[before], low[after])))
+    new_high = np.where(edge_after, _FAR, np.maximum(np.maximum(high[at], high[last]), np.maximum(high[before], high[after])))
     return np.where(many, mix(name[at] + size.astype(np.uint64), turn + 32), name[at]), text[at], new_low, new_high
 
 
@@ -73,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         name, low, high = recompress(found)
         inside = (low >= 0) & (high < _FAR) & (high - low < size)
         name, low, high = name[inside], low[inside], high[inside]
-        return name, np.maximum(high - size + 1, 0), low + 1
+        return name, np.maximum(high - size + 1, found.first[found.text_of[low]]), low + 1
 
     return without_earlier_passages(docs, size, marks, single_spaces=True)
 

@@ -79,3 +79,19 @@ def test_digest_of_the_rest(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = sorted(tuple(r) for r in repeated_passages(spark, str(tmp_path)).collect())
     assert got == sorted((i, n, gone, hashlib.sha256(t.encode()).hexdigest()) for i, n, gone, t in expected(rows, 13))
+
+
+def test_two_copies_behind_doubled_words(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 100)
+    rng = random.Random(6)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    rows = []
+    for i in range(600):  # made-up texts; two share a passage, whose first or last word one of them doubles
+        passage = [word() for _ in range(rng.choice([13, 13, 14, 20]))]
+        if i % 5 == 0:
+            passage[1:3] = passage[:1] * 2
+        around = [[word() for _ in range(rng.randint(0, 4))] for _ in range(4)]
+        rows.append((2 * i, " ".join(around[0] + passage + around[1])))
+        rows.append((2 * i + 1, " ".join(around[2] + passage[:1] * rng.randint(0, 2) + passage + passage[-1:] * rng.randint(0, 2) + around[3])))
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 13).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in got) == expected(rows, 13)
