@@ -1,10 +1,9 @@
-"""Remove long repeated passages with a sparse suffix array.
+"""Remove long repeated passages, found by the minimisers that they share.
 
-Of all suffixes of the documents only those are kept that start at a minimiser: a
-position whose next words have the smallest hash of all starts around it. Equal passages
-have their minimisers at equal places. Suffixes are sorted by the hash of their first
-words and neighbours are compared; a suffix that another document shares is extended to
-the left and right as far as passages of the asked length agree (see ``repeats``).
+A minimiser is a position whose next words have the smallest hash of all starts around it.
+Equal passages have their minimisers at equal places, so only passages all of whose
+minimisers occur in other documents too can be repeated. Those are compared by a hash of all
+their words, at every start, which finds repeats of any greater length (see ``repeats``).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from ledgerline.llm.words import Words, runs_of, whole
 
 
 def minimisers(found: Words, size: int, head: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The suffixes kept, as the hash of their first ``head`` words, and for each the
+    """The minimisers, as the hash of their first ``head`` words, and for each the
     range of passage starts for which it is the smallest inside the passage."""
     least, width, window = runs_of(found.hashes, head), 1, size - head + 1
     n = len(found.hashes) - size + 1
