@@ -2,8 +2,8 @@
 
 Mail and forum replies repeat earlier messages behind ``>`` marks, one for each level. Every
 quoted line is normalised and hashed and finds the latest earlier message of its conversation
-that has this line as its own. A message replies to the one that most of its outermost quoted
-lines come from.
+that has this line as its own. A message replies to the one that most of its quoted lines come
+from, at the outermost level where any is found.
 """
 
 from __future__ import annotations
@@ -31,13 +31,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["whole"]), "\n")
     lines = lines.select("conv_id", "turn", "role", F.regexp_replace(own, r"^\s+|\s+$", "").alias("text"), "lines", F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0)).alias("quote_depth"))
 
-    each = lines.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("lines").alias("x")).where("x.level < 2")
-    each = each.select("conv_id", "turn", (F.col("x.level") == 1).alias("quoted"), _normal(F.col("x.line")).alias("line")).where("line != ''")
-    each = each.groupBy("conv_id", "turn", "quoted", F.xxhash64("line").alias("hash")).count()
+    each = lines.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("lines").alias("x"))
+    each = each.select("conv_id", "turn", F.col("x.level").alias("level"), _normal(F.col("x.line")).alias("line")).where("line != ''")
+    each = each.groupBy("conv_id", "turn", "level", F.xxhash64("line").alias("hash")).count()
     # Walking through the uses of a line by turn finds its latest owner without pairing them.
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    found = each.withColumn("source", F.max(F.when(~F.col("quoted"), F.col("turn"))).over(earlier)).where("quoted and source is not null")
-    found = found.groupBy("conv_id", "turn", "source").agg(F.sum("count").alias("n")).groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("n", "source")).alias("reply_to"))
+    found = each.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)).where("level > 0 and source is not null")
+    found = found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("count").alias("n")).groupBy("conv_id", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("reply_to"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     linked = lines.drop("lines").join(found, ["conv_id", "turn"], "left")
     return linked.select("conv_id", F.row_number().over(order).alias("position"), "turn", "role", "text", "reply_to", "quote_depth")
