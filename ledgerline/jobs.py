@@ -21,7 +21,7 @@ from ledgerline.functions import member_key, transaction_key
 from ledgerline.operators import classify as cls
 from ledgerline.operators import staged
 from ledgerline.operators.validation import validate_records as _validate_records
-from ledgerline.plans import approx, ingest, maintenance, reports
+from ledgerline.plans import approx, claims, ingest, maintenance, reports
 from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER, SUMMARY_COLUMNS
 from ledgerline.session import run_folder
@@ -30,6 +30,9 @@ from ledgerline.sources.tables import Tables, stream_table
 from ledgerline.streaming import ingest as streaming
 
 
+STORED_VALUES = ["batch_id", "transaction_id", "member_id", "transaction_date", "transaction_amount"]
+
+
 def _store(spark: SparkSession, name: str, history: DataFrame | None) -> Store:
     return Store(spark, run_folder(spark, name), history=history)
 
@@ -442,6 +445,44 @@ def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.transactions()
 
 
+def withdraw_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Ingest every typed batch, then take one back out (default: the largest); the rows
+    that the other batches have stored afterwards."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "withdraw_batch", t.ledger)
+    ingest.ingest_batches(store, t.batch_records, t.batches)
+    claims.withdraw_batch(store, batch_id if batch_id is not None else largest_batch(t.batch_records))
+    return store.transactions().select(*STORED_VALUES)
+
+
+def stored_layout_lookup(
+    spark: SparkSession,
+    tables_dir: str,
+    transaction_id: str | None = None,
+    member_id: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Load the ledger and all typed batches into one store, and look up a transaction, a
+    member and a batch there (default: those with the most rows) by its layout."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "stored_layout_lookup", None)
+    store.write_transactions(t.ledger)
+    ingest.ingest_batches(store, t.batch_records, t.batches)
+
+    def busiest(column: str) -> str:
+        counts = store.keyed_transactions().where(F.col(column).isNotNull()).groupBy(column).count()
+        row = counts.orderBy(F.desc("count"), column).first()
+        return row[column] if row else ""
+
+    found = [
+        ("transaction", store.find_transaction(transaction_id if transaction_id is not None else busiest("transaction_key"))),
+        ("member", store.find_member(member_id if member_id is not None else busiest("member_key"))),
+        ("batch", store.find_batch(batch_id if batch_id is not None else busiest("batch_id"))),
+    ]
+    parts = [rows.select(F.lit(name).alias("lookup"), *STORED_VALUES[1:], "batch_id") for name, rows in found]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 # -- streaming -------------------------------------------------------------------------
 
 
@@ -462,9 +503,7 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, name: str, track_member
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the typed records into a store; the stored rows at the end."""
     store = _stream_ingest(spark, tables_dir, "ingest_stream")
-    return store.transactions().select(
-        "batch_id", "transaction_id", "member_id", "transaction_date", "transaction_amount"
-    )
+    return store.transactions().select(*STORED_VALUES)
 
 
 def stream_member_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -396,3 +396,18 @@ def stored_rows(outcomes: DataFrame, inserted_at: Column | None = None) -> DataF
         (inserted_at if inserted_at is not None else F.col("received_at")).alias("inserted_at"),
         "batch_id",
     )
+
+
+def claim_rows(outcomes: DataFrame, outcome: str, inserted_at: Column | None = None) -> DataFrame:
+    """The records with ``outcome`` (inserted, or skipped as already stored) in stored form,
+    with their place in arrival order: the batch's clock and the position in the batch."""
+    return outcomes.where(F.col("outcome") == outcome).select(
+        F.col("stored_transaction_id").alias("transaction_id"),
+        F.col("stored_member_id").alias("member_id"),
+        F.col("stored_date").alias("transaction_date"),
+        F.col("stored_amount").alias("transaction_amount"),
+        (inserted_at if inserted_at is not None else F.col("received_at")).alias("inserted_at"),
+        "batch_id",
+        "received_at",
+        "seq",
+    )

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.channels import channel_summary, classify_channels
-from ledgerline.operators.classify import RECORD_COLUMNS, classify, log_rows, stored_rows, summarize
+from ledgerline.operators.classify import RECORD_COLUMNS, claim_rows, classify, log_rows, summarize
 from ledgerline.operators.staged import staged_outcomes, staged_summary
 from ledgerline.operators.validation import Rule
 from ledgerline.plans.store import Store
-from ledgerline.schemas import INSERTED, SUMMARY_COLUMNS
+from ledgerline.schemas import DUPLICATE_INTER, INSERTED, SUMMARY_COLUMNS
 from ledgerline.sources.json_batches import decode_payloads, read_json_batches
 
 R = TypeVar("R")
@@ -69,17 +69,14 @@ def with_retries(
 
 
 def write_outcomes(store: Store, outcomes: DataFrame, stamp: Column | None = None) -> DataFrame:
-    """Materialize outcomes, write the log first and then the transactions (skipping a
-    side with no rows), and return the materialized outcomes."""
+    """Materialize outcomes, write the log first, then the transactions and the records that
+    wait for a key, each in place of what these batches had stored before, and return the
+    materialized outcomes."""
     staged = store.materialize(outcomes, "outcomes")
-    counts = staged.agg(
-        F.count_if(F.col("outcome") == INSERTED).alias("inserted"),
-        F.count_if(F.col("outcome") != INSERTED).alias("logged"),
-    ).first()
-    if counts["logged"]:
-        store.write_log(log_rows(staged, stamp))
-    if counts["inserted"]:
-        store.write_transactions(stored_rows(staged, stamp))
+    batch_ids = staged.select("batch_id")
+    store.write_log(log_rows(staged, stamp), batch_ids)
+    store.write_transactions(claim_rows(staged, INSERTED, stamp), batch_ids)
+    store.write_waiting(claim_rows(staged, DUPLICATE_INTER, stamp), batch_ids)
     return staged
 
 
@@ -175,29 +172,30 @@ def insert_if_absent(
     done = store.materialize(outcomes.withColumn("log_id", F.monotonically_increasing_id()), "staged")
     clock = stamp if stamp is not None else F.col("received_at")
     logged = done.where(F.col("outcome") != INSERTED)
-    if logged.limit(1).count():
-        store.write_log(
-            logged.select(
-                "log_id",
-                "batch_id",
-                "transaction_id",
-                F.col("outcome").alias("log_type"),
-                "detail",
-                clock.alias("logged_at"),
-            )
-        )
-    inserted = done.where(F.col("outcome") == INSERTED)
-    if inserted.limit(1).count():
-        store.write_transactions(
-            inserted.select(
-                "transaction_id",
-                "member_id",
-                "transaction_date",
-                "transaction_amount",
-                clock.alias("inserted_at"),
-                "batch_id",
-            )
-        )
+    store.write_log(
+        logged.select(
+            "log_id",
+            "batch_id",
+            "transaction_id",
+            F.col("outcome").alias("log_type"),
+            "detail",
+            clock.alias("logged_at"),
+        ),
+        batch_ids,
+    )
+    claims = done.select(
+        "outcome",
+        "transaction_id",
+        "member_id",
+        "transaction_date",
+        "transaction_amount",
+        clock.alias("inserted_at"),
+        "batch_id",
+        "received_at",
+        F.col("log_id").alias("seq"),
+    )
+    store.write_transactions(claims.where(F.col("outcome") == INSERTED), batch_ids)
+    store.write_waiting(claims.where(F.col("outcome") == DUPLICATE_INTER), batch_ids)
     return staged_summary(done)
 
 
@@ -218,28 +216,18 @@ def ingest_all_channels(
     history = store.stored(exclude_batches=ids).select("transaction_id")
     outcomes = classify_channels(typed, staged, batches, history)
     done = store.materialize(outcomes.withColumn("row_id", F.monotonically_increasing_id()), "channels")
-    logged = done.where(F.col("outcome") != INSERTED)
-    if logged.limit(1).count():
-        store.write_log(
-            logged.select(
-                F.coalesce(F.col("seq"), F.col("row_id")).alias("log_id"),
-                "batch_id",
-                F.col("log_transaction_id").alias("transaction_id"),
-                F.col("outcome").alias("log_type"),
-                "detail",
-                F.col("received_at").alias("logged_at"),
-            )
-        )
-    inserted = done.where(F.col("outcome") == INSERTED)
-    if inserted.limit(1).count():
-        store.write_transactions(
-            inserted.select(
-                F.col("stored_transaction_id").alias("transaction_id"),
-                F.col("stored_member_id").alias("member_id"),
-                F.col("stored_date").alias("transaction_date"),
-                F.col("stored_amount").alias("transaction_amount"),
-                F.col("received_at").alias("inserted_at"),
-                "batch_id",
-            )
-        )
+    done = done.withColumn("seq", F.coalesce(F.col("seq"), F.col("row_id")))
+    store.write_log(
+        done.where(F.col("outcome") != INSERTED).select(
+            F.col("seq").alias("log_id"),
+            "batch_id",
+            F.col("log_transaction_id").alias("transaction_id"),
+            F.col("outcome").alias("log_type"),
+            "detail",
+            F.col("received_at").alias("logged_at"),
+        ),
+        ids,
+    )
+    store.write_transactions(claim_rows(done, INSERTED), ids)
+    store.write_waiting(claim_rows(done, DUPLICATE_INTER), ids)
     return channel_summary(done, batches)

@@ -1,15 +1,21 @@
-"""The stored tables: transactions, audit log and payload quarantine.
+"""The stored tables: transactions, audit log, waiting claims and payload quarantine.
 
-Plain Parquet enforces no key, so the store relies on three habits instead:
+Plain Parquet enforces no key, so the store relies on these habits instead:
 
-* One writer per store. Rows are written per batch into ``batch_id`` partitions with
-  dynamic partition overwrite, so writing a batch again (a replay after a failure)
-  replaces exactly that batch's rows and never duplicates them.
+* One writer per store. A table is a set of *file groups*, each a partition folder with one
+  file. A write deals its rows to new groups by size, so 100,000 small batches fill few files.
+  Writing a batch again (a replay after a failure) finds the groups that hold its old rows and
+  rewrites them without these, in the same write that adds the new ones.
 * Outcomes are materialized under the store's staging folder before anything is
   written, because a plan that reads the stored keys would otherwise see its own
   inserts when it is re-evaluated. The staged copy also survives executor loss.
 * Rows already stored before the store was created (an exported ledger) are passed in
   as ``history`` and count as stored for every key check.
+* Records skipped because another batch holds their key wait with their values. They are
+  the next claimants of the key, should that batch leave (see ``ledgerline.plans.claims``).
+
+Lookups read little of a table: groups follow each other by batch, rows in a group are sorted
+by member, and Bloom filters tell which groups hold a transaction, a member or a batch.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +32,37 @@ from ledgerline.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA, TRANSACTION_SCHEMA
 
 STORED_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
 
-# The stored form adds the fold keys so lookups by key can use Parquet statistics.
+# The stored form adds the fold keys for lookups, and the record's place in arrival order.
 STORE_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
-    + [T.StructField("transaction_key", T.StringType()), T.StructField("member_key", T.StringType())]
+    + [
+        T.StructField("transaction_key", T.StringType()),
+        T.StructField("member_key", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("seq", T.LongType()),
+    ]
 )
 
+GROUP = "file_group"
+# A group without rows keeps one filler, as writing no row would leave its old file in place.
+FILLER = "filler"
+
+LOOKUP_COLUMNS = ["transaction_key", "member_key", "batch_id"]
+# Up to so many batches are looked up by their IDs, which the file statistics can answer.
+FEW_BATCHES = 10
+
+
+def grouped(schema: T.StructType) -> T.StructType:
+    """A table's columns as they are written."""
+    return T.StructType(schema.fields + [T.StructField(FILLER, T.BooleanType()), T.StructField(GROUP, T.StringType())])
+
+
+def _matched(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` with those whose columns equal all columns of a row of ``some``, nulls too."""
+    some = some.distinct().select(*[F.col(c).alias(f"_{c}") for c in some.columns])
+    same = [rows[c[1:]].eqNullSafe(some[c]) for c in some.columns]
+    return rows.join(some, same, how)
+
 
 class Store:
     """A transactions table, an audit log and a quarantine under one root folder."""
@@ -42,30 +73,64 @@ class Store:
         self.history = history
         self.transactions_path = f"{self.root}/transactions"
         self.log_path = f"{self.root}/audit_log"
+        self.waiting_path = f"{self.root}/waiting"
         self.quarantine_path = f"{self.root}/quarantine"
         self.staging_path = f"{self.root}/_staging"
 
     # -- reading -------------------------------------------------------------------
 
-    def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
-        """Read a table of this store, or an empty one with ``schema`` if not written yet."""
+    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             # Partition columns come back last; restore the declared column order.
             return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
+                return None
             raise
 
+    def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
+        """Read a table of this store, or an empty one with ``schema`` if not written yet."""
+        found = self._read(path, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+    def _table(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.read_or_empty(path, grouped(schema)).where(F.col(FILLER).isNull()).select(*schema.fieldNames())
+
     def transactions(self) -> DataFrame:
         """Rows this store has written, with their stored columns."""
-        return self.read_or_empty(self.transactions_path, TRANSACTION_SCHEMA)
+        return self.keyed_transactions().select(*STORED_COLUMNS)
+
+    def keyed_transactions(self) -> DataFrame:
+        """Rows this store has written, with their keys and place in arrival order."""
+        return self._table(self.transactions_path, STORE_SCHEMA)
 
     def log(self) -> DataFrame:
-        return self.read_or_empty(self.log_path, LOG_SCHEMA)
+        return self._table(self.log_path, LOG_SCHEMA)
+
+    def waiting(self) -> DataFrame:
+        """Records skipped because another batch, or the history, holds their key: at most one
+        for each key and batch, in the form in which they would be stored."""
+        return self._table(self.waiting_path, STORE_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self.read_or_empty(self.quarantine_path, QUARANTINE_SCHEMA)
+        return self._table(self.quarantine_path, QUARANTINE_SCHEMA)
+
+    def _found(self, column: str, value: Column) -> DataFrame:
+        # Only a plain value reaches the file statistics and Bloom filters.
+        value = self.spark.range(1).select(value.alias("v")).first()["v"]
+        return self.keyed_transactions().where(F.col(column) == F.lit(value)).select(*STORED_COLUMNS)
+
+    def find_transaction(self, transaction_id: str) -> DataFrame:
+        """The stored rows of one transaction ID, in any case and padding."""
+        return self._found("transaction_key", transaction_key(F.lit(transaction_id)))
+
+    def find_member(self, member_id: str) -> DataFrame:
+        """The stored rows of one member, in any case and padding."""
+        return self._found("member_key", member_key(F.lit(member_id)))
+
+    def find_batch(self, batch_id: str) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._found("batch_id", F.lit(batch_id))
 
     def all_transactions(self) -> DataFrame:
         """History plus the rows this store has written."""
@@ -84,7 +149,7 @@ class Store:
         the store's rows from those of the history.
         """
         cols = ["transaction_key", "transaction_id", "inserted_at", "batch_id", "own"]
-        own = self.read_or_empty(self.transactions_path, STORE_SCHEMA).withColumn("own", F.lit(True)).select(*cols)
+        own = self.keyed_transactions().withColumn("own", F.lit(True)).select(*cols)
         if exclude_batches is not None:
             own = own.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
         if self.history is None:
@@ -102,38 +167,65 @@ class Store:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _write_batches(self, df: DataFrame, path: str, order: list[str]) -> None:
-        # Range partitioning on (batch_id, ...) keeps each task to a few batch folders
-        # (few files) while still splitting one very large batch over several tasks.
-        (
-            df.repartitionByRange("batch_id", *order)
-            .sortWithinPartitions("batch_id", *order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    def write_transactions(self, rows: DataFrame) -> None:
-        """Write stored rows; each batch present replaces that batch's earlier rows."""
-        out = rows.select(*STORED_COLUMNS).withColumns(
-            {
-                "transaction_key": transaction_key("transaction_id"),
-                "member_key": member_key("member_id"),
-            }
-        )
-        self._write_batches(out, self.transactions_path, ["transaction_key"])
-
-    def write_log(self, rows: DataFrame) -> None:
-        """Write audit log rows; each batch present replaces that batch's earlier rows."""
-        self._write_batches(rows.select(*[f.name for f in LOG_SCHEMA.fields]), self.log_path, ["log_id"])
-
-    def write_quarantine(self, rows: DataFrame) -> None:
-        self._write_batches(rows.select("batch_id", "reason", "body"), self.quarantine_path, [])
+    def _groups_with(self, old: DataFrame, gone: DataFrame) -> list[str]:
+        """The file groups that hold rows like those of ``gone``. Their names come to the
+        driver, as the names of files do."""
+        old = old.where(F.col(FILLER).isNull())
+        few = [r["batch_id"] for r in gone.select("batch_id").distinct().limit(FEW_BATCHES + 1).collect()]
+        if len(few) <= FEW_BATCHES and None not in few:
+            old = old.where(F.col("batch_id").isin(few))
+        return [r[GROUP] for r in _matched(old, gone, "left_semi").select(GROUP).distinct().collect()]
+
+    def _replace(self, path: str, schema: T.StructType, rows: DataFrame, gone: DataFrame, order: list[str]) -> None:
+        """Add ``rows`` to a table and take out those whose columns equal a row of ``gone``, in
+        one write that leaves either the old state or the new one of each file group."""
+        names = schema.fieldNames()
+        load = uuid.uuid4().hex[:12]
+        new = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).repartitionByRange("batch_id", *order)
+        new = new.select(*names, F.lit(None).cast("boolean").alias(FILLER), F.concat(F.lit(f"{load}-"), F.spark_partition_id()).alias(GROUP))
+
+        old = self._read(path, grouped(schema))
+        groups = [] if old is None else self._groups_with(old, gone)
+        if groups:
+            rest = _matched(old.where(F.col(GROUP).isin(groups) & F.col(FILLER).isNull()), gone, "left_anti")
+            # Read before it is overwritten; one task a group keeps it in one file.
+            rest = self.materialize(rest, "rest")
+            fillers = self.spark.createDataFrame([(g,) for g in groups], f"{GROUP} string").select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(FILLER), GROUP
+            )
+            new = new.unionByName(rest.unionByName(fillers).repartition(GROUP))
+        writer = new.sortWithinPartitions(GROUP, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        for column in set(LOOKUP_COLUMNS) & set(names):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer.option("parquet.bloom.filter.adaptive.enabled", "true").partitionBy(GROUP).parquet(path)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        known = [c for c in ("received_at", "seq") if c in rows.columns]
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in STORE_SCHEMA.fields[-2:] if f.name not in known}
+        keys = {"transaction_key": transaction_key("transaction_id"), "member_key": member_key("member_id")}
+        return rows.select(*STORED_COLUMNS, *known).withColumns({**keys, **missing})
+
+    def write_transactions(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
+        """Write stored rows in place of all earlier rows of the batches in ``gone`` (by
+        default, of the batches that ``rows`` has)."""
+        gone = rows.select("batch_id") if gone is None else gone
+        self._replace(self.transactions_path, STORE_SCHEMA, self._keyed(rows), gone, ["member_key", "transaction_key"])
+
+    def write_waiting(self, rows: DataFrame, gone: DataFrame) -> None:
+        """Write waiting records in place of those that match ``gone``."""
+        self._replace(self.waiting_path, STORE_SCHEMA, self._keyed(rows), gone, ["transaction_key"])
+
+    def write_log(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
+        """Write audit log rows in place of those that match ``gone`` (by default, of all
+        earlier rows of the batches that ``rows`` has)."""
+        self._replace(self.log_path, LOG_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, ["log_id"])
+
+    def write_quarantine(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
+        self._replace(self.quarantine_path, QUARANTINE_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, [])
 
     def reset(self) -> None:
-        """Empty the transactions table and the audit log, keeping their schemas: both
-        are overwritten with no rows, so readers get an empty table, not an error."""
-        for path, schema in ((self.transactions_path, STORE_SCHEMA), (self.log_path, LOG_SCHEMA)):
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        """Empty the transactions table, the waiting claims and the audit log; readers get
+        empty tables with their columns, not an error."""
+        for path, schema in ((self.transactions_path, STORE_SCHEMA), (self.waiting_path, STORE_SCHEMA), (self.log_path, LOG_SCHEMA)):
+            empty = self.spark.createDataFrame([], grouped(schema))
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(GROUP).parquet(path)
