@@ -34,18 +34,16 @@ class EmptyBatchError(ValueError):
     """A batch with no records is refused."""
 
 
+# Found in the message of a failed Spark job, which names the error that made its task fail.
+TRANSIENT_CAUSES = ("IOException", "FetchFailed", "Connection reset", "TimeoutException", "SQLTransient", "deadlock")
+
+
 def is_transient(error: BaseException) -> bool:
-    """Failures worth retrying: I/O, connection and time-outs, or a Spark job that
-    failed on them. Analysis errors and bad arguments fail the same way every time."""
+    """Failures worth retrying: I/O, connections, time-outs and deadlocks, also where they made
+    a Spark job fail. Any other error, such as bad data in a task, fails the same way again."""
     if isinstance(error, (AnalysisException, ValueError, TypeError, KeyError)):
         return False
-    if isinstance(error, (OSError, ConnectionError, TimeoutError)):
-        return True
-    text = str(error)
-    return any(
-        marker in text
-        for marker in ("IOException", "FetchFailed", "Connection reset", "TimeoutException", "SparkException")
-    )
+    return isinstance(error, OSError) or any(cause in str(error) for cause in TRANSIENT_CAUSES)
 
 
 def with_retries(

@@ -7,8 +7,9 @@ after a failure carries the same batch IDs, and dynamic partition overwrite repl
 exactly those batches' rows, so nothing is stored or logged twice. Progress is kept in
 the checkpoint folder, so a stopped query resumes where it left off.
 
-Within a micro-batch, batches are ordered by ``received_at`` then ``batch_id``; across
-micro-batches, files are taken in arrival order. A batch whose records arrive over
+Batches are ordered by ``received_at`` then ``batch_id``, in whatever order their files come:
+a batch that comes late takes back the keys that later ones took meanwhile, so the store ends
+as one run over all batches would leave it. A batch whose records arrive over
 several micro-batches is kept whole: received records are kept in an inbound table
 (partitioned by batch and micro-batch, so a replayed micro-batch rewrites only its own
 rows), and every batch touched by a micro-batch is ingested again from all of its
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions import member_key
+from ledgerline.functions import member_key, summary_message
+from ledgerline.plans.claims import passed_over, restore_order
 from ledgerline.plans.ingest import ingest_batches, ingest_json_payloads
 from ledgerline.plans.store import Store
 from ledgerline.schemas import MEMBER_DELTA_SCHEMA, RECORD_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
@@ -80,22 +82,31 @@ def _receive(store: Store, df: DataFrame, epoch_id: int) -> DataFrame:
 
 def read_summaries(store: Store) -> DataFrame:
     """The per-batch summaries a stream has written so far (the latest for a batch
-    ingested again when more of its records arrived)."""
+    ingested again when more of its records arrived). Keys can pass to a batch that came
+    late, so the inserted and skipped records are those that the store has now."""
     schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    return _latest_per_batch(store.read_or_empty(summaries_path(store), schema)).select(*SUMMARY_COLUMNS)
+    found = _latest_per_batch(store.read_or_empty(summaries_path(store), schema)).drop("inserted", "skipped", "message")
+    for name, rows in (("inserted", store.transactions()), ("skipped", store.waiting())):
+        counts = rows.groupBy(F.col("batch_id").alias("b")).agg(F.count(F.lit(1)).alias(name))
+        found = found.join(counts, found["batch_id"].eqNullSafe(counts["b"]), "left").drop("b").na.fill(0, [name])
+    message = summary_message("batch_id", "inserted", "skipped", "intra_batch_duplicates", "validation_failures")
+    return found.withColumn("message", message).select(*SUMMARY_COLUMNS)
 
 
 def _record_member_deltas(store: Store, staged_summary_batches: DataFrame, epoch_id: int) -> None:
     """Per (batch, member key): rows and amount newly stored by those batches, kept per
     micro-batch; a batch ingested again later supersedes its earlier entries."""
     ids = staged_summary_batches.select("batch_id").distinct()
+    ids = store.materialize(ids.union(passed_over(store, ids)), "batches")
     new = store.transactions().join(ids, "batch_id", "left_semi")
     deltas = new.groupBy("batch_id", member_key("member_id").alias("member_key")).agg(
         F.min("member_id").alias("member_id"),
         F.count(F.lit(1)).alias("new_count"),
         F.sum("transaction_amount").alias("new_amount"),
     )
-    _write_by_epoch(deltas, member_deltas_path(store), epoch_id)
+    # A batch that has no rows left still supersedes its earlier entries.
+    none = ids.select("batch_id", F.lit(0).cast("long").alias("new_count"))
+    _write_by_epoch(deltas.unionByName(none, allowMissingColumns=True), member_deltas_path(store), epoch_id)
 
 
 def ingest_stream(
@@ -111,6 +122,7 @@ def ingest_stream(
 
     def per_micro_batch(df: DataFrame, epoch_id: int) -> None:
         summary = ingest_batches(store, _receive(store, df, epoch_id), batches)
+        restore_order(store, summary)
         _write_by_epoch(summary, summaries_path(store), epoch_id)
         if track_members:
             _record_member_deltas(store, summary, epoch_id)
@@ -132,6 +144,7 @@ def ingest_payload_stream(
 
     def per_micro_batch(df: DataFrame, epoch_id: int) -> None:
         summary = ingest_json_payloads(store, df, batches)
+        restore_order(store, summary)
         _write_by_epoch(summary, summaries_path(store), epoch_id)
 
     writer = source.writeStream.foreachBatch(per_micro_batch).option("checkpointLocation", checkpoint)
@@ -142,7 +155,7 @@ def ingest_payload_stream(
 def member_running_totals(store: Store) -> DataFrame:
     """Running per-member counts and amounts of rows stored by the stream so far."""
     schema = T.StructType(MEMBER_DELTA_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    deltas = _latest_per_batch(store.read_or_empty(member_deltas_path(store), schema))
+    deltas = _latest_per_batch(store.read_or_empty(member_deltas_path(store), schema)).where("new_count > 0")
     return deltas.groupBy("member_key").agg(
         F.min("member_id").alias("member_id"),
         F.sum("new_count").cast("long").alias("new_count"),

@@ -1,17 +1,18 @@
 """Streams stopped and restarted end with the same tables as one batch run."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.classify import classify, stored_rows, summarize
+from ledgerline.operators.classify import classify, log_rows, stored_rows, summarize
 from ledgerline.plans.store import Store
-from ledgerline.schemas import SUMMARY_COLUMNS
+from ledgerline.schemas import LOG_SCHEMA, SUMMARY_COLUMNS
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables, stream_table
 from ledgerline.streaming import ingest as streaming
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def _split_by_arrival(spark, t, target, parts):
@@ -24,11 +25,12 @@ def _split_by_arrival(spark, t, target, parts):
     return [t.batch_records.where(F.col("batch_id").isin(c)) for c in chunks]
 
 
-def test_record_stream_restart_equals_batch_run(spark, sf001):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_record_stream_restart_equals_batch_run(spark, sf001, latest_first):
     t = Tables(spark, sf001)
     root = run_folder(spark, "stream-test")
     src = f"{root}/tables"
-    chunks = _split_by_arrival(spark, t, src, 3)
+    chunks = _split_by_arrival(spark, t, src, 3)[:: -1 if latest_first else 1]
     store = Store(spark, f"{root}/store", history=t.ledger)
     checkpoint = f"{root}/checkpoint"
 
@@ -52,6 +54,7 @@ def test_record_stream_restart_equals_batch_run(spark, sf001):
     assert _rows(streaming.read_summaries(store), SUMMARY_COLUMNS) == _rows(summarize(outcomes), SUMMARY_COLUMNS)
     totals = {r.member_key: (r.new_count, r.new_amount) for r in streaming.member_running_totals(store).collect()}
     assert sum(n for n, _ in totals.values()) == want.count()
+    assert _rows(store.log(), LOG_SCHEMA.fieldNames()) == _rows(log_rows(outcomes), LOG_SCHEMA.fieldNames())
 
 
 def test_hourly_failure_stream_counts_each_entry_once(spark, sf001):
