@@ -24,7 +24,7 @@ from ledgerline.operators.validation import validate_records as _validate_record
 from ledgerline.plans import approx, claims, ingest, maintenance, reports
 from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER, SUMMARY_COLUMNS
-from ledgerline.session import run_folder
+from ledgerline.session import cut_lineage, run_folder
 from ledgerline.sources import json_batches
 from ledgerline.sources.tables import Tables, stream_table
 from ledgerline.streaming import ingest as streaming
@@ -257,6 +257,13 @@ def trace_transaction(spark: SparkSession, tables_dir: str, transaction_id: str
     return stored.unionByName(logged).unionByName(inbound).orderBy("at", "source", "batch_id")
 
 
+def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records skipped as duplicates although they differ from the stored transaction."""
+    t = Tables(spark, tables_dir)
+    outcomes = cut_lineage(cls.classify(t.batch_records, t.batches, t.ledger), "outcomes")
+    return reports.ignored_corrections(outcomes, t.ledger)
+
+
 # -- stored-table reports ------------------------------------------------------------
 
 
@@ -323,9 +330,10 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_recent_activity(
-    spark: SparkSession, tables_dir: str, cutoff: str = "2026-01-01 00:00:00", days: int = 30
+    spark: SparkSession, tables_dir: str, cutoff: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Per member, activity in a trailing window of ``days`` before ``cutoff``."""
+    """Per member, activity in a trailing window of ``days`` before ``cutoff`` (default: the
+    latest transaction date)."""
     return reports.member_recent_activity(Tables(spark, tables_dir).ledger, cutoff, days)
 
 

@@ -258,10 +258,26 @@ MEMBER_RECENT_ACTIVITY_SQL = f"""SELECT {sql_key('member_id')} AS member_key, mi
        count(*) AS recent_count, CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS recent_amount,
        max(transaction_date) AS last_transaction
 FROM ledger
-WHERE transaction_date > TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 30 DAY
-  AND transaction_date <= TIMESTAMP '2026-01-01 00:00:00'
+WHERE transaction_date > (SELECT max(transaction_date) FROM ledger) - INTERVAL 30 DAY
 GROUP BY 1"""
 
+IGNORED_CORRECTIONS_SQL = f"""WITH {OUTCOMES_CTE},
+stored AS (
+  SELECT {sql_key('transaction_id')} AS tkey,
+         first(member_id ORDER BY inserted_at, transaction_amount, transaction_date, member_id) AS stored_member_id,
+         first(transaction_date ORDER BY inserted_at, transaction_amount, transaction_date, member_id) AS stored_date,
+         first(transaction_amount ORDER BY inserted_at, transaction_amount, transaction_date, member_id) AS stored_amount
+  FROM ledger GROUP BY 1
+  UNION ALL
+  SELECT {sql_key('transaction_id')}, member_id, transaction_date, transaction_amount FROM inserted)
+SELECT o.batch_id, o.seq, o.transaction_id, o.outcome, o.member_id AS sent_member_id, s.stored_member_id,
+       o.transaction_date AS sent_date, s.stored_date, o.transaction_amount AS sent_amount, s.stored_amount
+FROM outcomes o JOIN stored s ON o.tkey = s.tkey
+WHERE o.outcome IN ('DUPLICATE_INTRA', 'DUPLICATE_INTER')
+  AND ({sql_key('o.member_id')} IS DISTINCT FROM {sql_key('s.stored_member_id')}
+       OR date_trunc('second', o.transaction_date + INTERVAL 500 MILLISECOND) IS DISTINCT FROM s.stored_date
+       OR o.ramt IS DISTINCT FROM s.stored_amount)"""
+
 CHECK_CONSTRAINTS_SQL = f"""SELECT 'duplicate_key' AS problem, {sql_key('transaction_id')} AS transaction_key,
        CAST(NULL AS VARCHAR) AS column_name, count(*) AS rows
 FROM ledger GROUP BY 2 HAVING count(*) > 1
@@ -408,6 +424,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_ingest_totals": DAILY_INGEST_TOTALS_SQL,
     "monthly_totals": MONTHLY_TOTALS_SQL,
     "member_recent_activity": MEMBER_RECENT_ACTIVITY_SQL,
+    "ignored_corrections": IGNORED_CORRECTIONS_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "batch_reconciliation": BATCH_RECONCILIATION_SQL,
     "coerce_staged_rows": COERCE_STAGED_ROWS_SQL,

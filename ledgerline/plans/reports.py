@@ -12,11 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import member_key, stamp, transaction_key
+from ledgerline.functions import member_key, round_amount, round_seconds, stamp, transaction_key
 from ledgerline.schemas import (
     DUPLICATE_INTER,
     DUPLICATE_INTRA,
     INSERT_FAIL,
+    INSERTED,
     LOG_SCHEMA,
     TRANSACTION_SCHEMA,
     VALIDATION_FAIL,
@@ -159,10 +160,12 @@ def monthly_totals(txns: DataFrame) -> DataFrame:
 
 
 def member_recent_activity(
-    txns: DataFrame, cutoff: str | datetime = "2026-01-01 00:00:00", days: int = 30
+    txns: DataFrame, cutoff: str | datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Per member, the rows dated in ``(cutoff - days, cutoff]``: count, exact sum,
-    latest date and smallest spelling."""
+    latest date and smallest spelling. The default cutoff is the latest date of all rows."""
+    if cutoff is None:
+        cutoff = txns.agg(F.max("transaction_date")).first()[0] or "0001-01-01 00:00:00"
     c = stamp(cutoff)
     window = (F.col("transaction_date") > c - F.make_dt_interval(F.lit(days))) & (F.col("transaction_date") <= c)
     return (
@@ -234,3 +237,40 @@ def batch_reconciliation(txns: DataFrame, log: DataFrame, batches: DataFrame) ->
         *[F.col(c).cast("long").alias(c) for c in counts],
         sum((F.col(c) for c in counts), F.lit(0)).cast("long").alias("accounted"),
     )
+
+
+def ignored_corrections(outcomes: DataFrame, txns: DataFrame) -> DataFrame:
+    """Skipped repeats that say something else than the stored transaction: another member, date
+    or amount, as they would be stored. ``outcomes`` are those of ``classify`` against ``txns``,
+    read three times. What is stored of a key is its first row in ``txns``, or else the record
+    that was inserted."""
+    sent = outcomes.where(F.col("outcome").isin(DUPLICATE_INTRA, DUPLICATE_INTER))
+    order = ["inserted_at", "transaction_amount", "transaction_date", "member_id"]
+    keyed = txns.withColumn("transaction_key", transaction_key("transaction_id"))
+    keyed = keyed.join(sent.select("transaction_key"), "transaction_key", "left_semi")
+    first = keyed.groupBy("transaction_key").agg(F.min(F.struct(*order)).alias("first")).select(
+        "transaction_key",
+        F.col("first.member_id").alias("stored_member_id"),
+        F.col("first.transaction_date").alias("stored_date"),
+        F.col("first.transaction_amount").alias("stored_amount"),
+    )
+    inserted = outcomes.where(F.col("outcome") == INSERTED).select(*first.columns)
+    both = sent.drop(*first.columns[1:]).join(first.unionByName(inserted), "transaction_key")
+    amount = round_amount(F.coalesce(F.col("transaction_amount"), F.lit(0)))
+    same = (
+        member_key("member_id").eqNullSafe(member_key("stored_member_id"))
+        & round_seconds("transaction_date").eqNullSafe(F.col("stored_date"))
+        & amount.eqNullSafe(F.col("stored_amount"))
+    )
+    return both.where(~same).select(
+        "batch_id",
+        "seq",
+        "transaction_id",
+        "outcome",
+        F.col("member_id").alias("sent_member_id"),
+        "stored_member_id",
+        F.col("transaction_date").alias("sent_date"),
+        "stored_date",
+        F.col("transaction_amount").alias("sent_amount"),
+        "stored_amount",
+    )
