@@ -42,7 +42,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
         for (lang, source), found in counts.items():
             terms = [*found]
             size = len(terms) + 1
-            numbers = [found[t] for t in terms] + [0], [holders[lang, source][t] for t in terms] + [0]
+            numbers = [*found.values(), 0], [*map(holders[lang, source].__getitem__, terms), 0]
             names = pa.array([*terms, None], pa.binary()).cast(pa.string())
             yield pa.record_batch([[lang] * size, [source] * size, names, *numbers], schema=schema)
 
@@ -61,40 +61,47 @@ def count_terms(docs: DataFrame) -> DataFrame:
         yield from rows(counts, holders)
 
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    parts = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    # Tasks have added up their terms already, so the rows are dealt out before they are added.
+    parts = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long").repartition("lang", "source", "term")
     return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
-def share(n: str | Column, total: str, terms: str) -> Column:
+def share(n: str, total: str, terms: str) -> Column:
     """The share of ``n`` among ``total`` occurrences of ``terms`` terms, in exact arithmetic."""
-    n = F.col(n) if isinstance(n, str) else n
-    return F.call_function("div", (n + 1).cast("decimal(19,0)") * F.lit(UNIT), F.col(total) + F.col(terms)) + 1
+    return F.call_function("div", (F.col(n) + 1).cast("decimal(19,0)") * F.lit(UNIT), F.col(total) + F.col(terms)) + 1
+
+
+def _shares(n: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """``share`` for arrays, where ``whole`` is the sum of occurrences and terms. It takes three
+    digits at a time, so that no number gets too large."""
+    out, rest = np.zeros_like(n), n + 1
+    for _ in range(3):
+        out, rest = out * 1000 + rest * 1000 // whole, rest * 1000 % whole
+    return out + 1
 
 
 def gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def skyband(n: np.ndarray, lang_n: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
-    """The places of the terms that fewer than ``k`` others dominate."""
+def skyband(rows: pa.Table, k: int) -> pa.Table:
+    """Of ``rows`` (term, n, lang_n), those that fewer than ``k`` others dominate."""
+    if rows.num_rows <= k:
+        return rows
     # No term is dominated by one that comes later in this order.
-    order = np.lexsort((terms, lang_n, -n))
-    low, names = lang_n[order], np.argsort(np.argsort(terms, kind="stable"), kind="stable")[order]
-    kept, lows, kept_names, size = [], np.empty(len(n), np.int64), np.empty(len(n), np.int64), 0
-    for i in range(len(order)):
+    rows = rows.sort_by([("n", "descending"), ("lang_n", "ascending"), ("term", "ascending")])
+    n, low = rows["n"].to_numpy(), rows["lang_n"].to_numpy()
+    # Of terms with equal counts, each dominates all later ones.
+    new = np.flatnonzero(np.append(True, (n[1:] != n[:-1]) | (low[1:] != low[:-1])))
+    rows = rows.take(np.flatnonzero(np.arange(len(n)) - np.repeat(new, np.diff(np.append(new, len(n)))) < k))
+    low, names = rows["lang_n"].to_numpy(), pc.rank(rows["term"].combine_chunks()).to_numpy()
+    kept, lows, kept_names = [], np.empty(len(low), np.int64), np.empty(len(low), np.int64)
+    for i in range(len(low)):
+        size = len(kept)
         if size < k or np.count_nonzero((lows[:size] <= low[i]) & (kept_names[:size] <= names[i])) < k:
             lows[size], kept_names[size] = low[i], names[i]
-            size += 1
-            kept.append(order[i])
-    return np.array(kept, np.int64)
-
-
-def _reduced(rows: pa.Table, k: int) -> pa.Table:
-    """The skyband of the rows of one group."""
-    if rows.num_rows <= k:
-        return rows
-    terms = np.array([t.encode() for t in rows["term"].to_pylist()], object)
-    return rows.take(skyband(rows["n"].to_numpy(), rows["lang_n"].to_numpy(), terms, k))
+            kept.append(i)
+    return rows.take(kept)
 
 
 def leading_terms(shares: DataFrame, k: int) -> DataFrame:
@@ -103,11 +110,11 @@ def leading_terms(shares: DataFrame, k: int) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", pa.int32()), ("term", pa.string()), ("n", pa.int64()), ("lang_n", pa.int64())])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, size = TaskContext.get().partitionId() % _MERGES, defaultdict(list), 0
+        part, held, size = TaskContext.get().partitionId() // _MERGES, defaultdict(list), 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             for tables in held.values():
-                yield from _reduced(pa.concat_tables(tables), k).to_batches()
+                yield from skyband(pa.concat_tables(tables), k).to_batches()
             held.clear()
 
         for batch in batches:
@@ -123,18 +130,18 @@ def leading_terms(shares: DataFrame, k: int) -> DataFrame:
                 size = 0
         yield from flush()
 
-    merge = lambda rows: _reduced(rows, k)
+    merge = lambda rows: skyband(rows, k)
     band = shares.select("lang", "source", "term", "n", "lang_n").mapInArrow(local, _BAND)
     return band.groupBy("lang", "source", "part").applyInArrow(merge, _BAND).groupBy("lang", "source").applyInArrow(merge, _BAND).drop("part")
 
 
-def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
+def _pair_sums(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """For each two sources of a language, the gaps between them summed over all its terms.
-    ``groups`` has the share ``none`` of a term that the source lacks. It is taken to the driver:
-    the result has a row for each pair of its rows, so it is by far the smaller one."""
+    ``groups`` has the occurrences and terms of each source. It is taken to the driver: the
+    result has a row for each pair of its rows, so it is by far the smaller one."""
     known = defaultdict(list)
-    for row in groups.select("lang", "source", "none").collect():
-        known[row.lang].append((row.source, row.none))
+    for row in groups.select("lang", "source", F.col("total") + F.col("terms")).collect():
+        known[row[0]].append((row[1], row[2]))
     known = groups.sparkSession.sparkContext.broadcast({lang: ([s for s, _ in found], np.array([p for _, p in found], np.int64)) for lang, found in known.items()})
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
@@ -143,16 +150,18 @@ def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch["lang"]
             for lang in pc.unique(langs).to_pylist():
-                names, none = known.value[lang]
+                names, whole = known.value[lang]
+                none = _shares(np.zeros_like(whole), whole)
                 total = sums.setdefault(lang, np.zeros((len(names), len(names)), np.int64))
-                mine = batch.filter(pc.equal(langs, lang))["shares"]
+                mine = batch.filter(pc.equal(langs, lang))["sources"]
                 step = max(1, _HELD // len(names))
                 for at in range(0, len(mine), step):
                     some = mine.slice(at, step)
                     held = some.flatten()
                     table = np.tile(none, (len(some), 1))
                     term = np.repeat(np.arange(len(some)), pc.list_value_length(some).to_numpy())
-                    table[term, pc.index_in(held.field("source"), pa.array(names)).to_numpy()] = held.field("p").to_numpy()
+                    source = pc.index_in(held.field("source"), pa.array(names)).to_numpy()
+                    table[term, source] = _shares(held.field("n").to_numpy(), whole[source])
                     for i in range(len(names)):
                         apart = table[:, i : i + 1] - table
                         total[i] += (apart * apart // table).sum(axis=0)
@@ -161,8 +170,7 @@ def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
             for i, name in enumerate(names):
                 yield pa.record_batch([[lang] * len(names), [name] * len(names), names, total[i]], schema=schema)
 
-    terms = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p")).alias("shares"))
-    sums = terms.select("lang", "shares").mapInArrow(add, "lang string, source string, item string, value long")
+    sums = kept.select("lang", "sources").mapInArrow(add, "lang string, source string, item string, value long")
     return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
@@ -182,24 +190,27 @@ def compare_sources(docs: DataFrame, least_docs: int = 3, top: int = 200) -> Dat
     count each time. A language without kept terms has pairs with value 0. An empty table gives
     no rows. Other columns are not read."""
     counts = cut_lineage(count_terms(docs), "terms")
-    used = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("lang_docs")).where(F.col("lang_docs") >= least_docs)
-    kept = cut_lineage(counts.where("term is not null").join(used, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"), "kept-terms")
-
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    of_lang = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("n")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    groups = counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
-    none = F.when(F.col("terms") > 0, share(F.lit(0), "total", "terms"))
-    groups = cut_lineage(groups.withColumn("none", none), "sources")
+    # A row for each term of a language, with at most one entry for each of its sources.
+    kept = counts.where("term is not null").groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources")
+    )
+    kept = cut_lineage(kept.where(F.col("docs") >= least_docs), "kept-terms")
+    used = kept.select("lang", "term", "lang_n", F.inline("sources"))
+
+    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    of_lang = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    groups = counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(of_lang, "lang", "left")
+    groups = cut_lineage(groups.na.fill(0, ["total", "terms", "lang_total"]), "sources")
 
     p, q = F.col("p"), F.col("q")
-    shares = kept.join(groups.drop("none"), ["lang", "source"]).withColumns({"p": share("n", "total", "terms"), "q": share("lang_n", "lang_total", "terms")})
-    sums = _pair_sums(shares, groups.where("terms > 0"))
+    shares = used.join(groups, ["lang", "source"]).withColumns({"p": share("n", "total", "terms"), "q": share("lang_n", "lang_total", "terms")})
+    sums = _pair_sums(kept, groups.where("terms > 0"))
     other = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.select("lang", "source").join(other, "lang").where("source != item").join(sums, ["lang", "source", "item"], "left").na.fill(0, ["value"])
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
-    first = leading_terms(shares.where(p > q), top).join(groups.drop("none"), ["lang", "source"])
+    first = leading_terms(shares.where(p > q), top).join(groups, ["lang", "source"])
     first = first.withColumns({"p": share("n", "total", "terms"), "q": share("lang_n", "lang_total", "terms")}).withColumn("value", gap(p, q))
     terms = first.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
     return pairs.union(terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm.divergence import compare_sources, skyband
@@ -64,7 +64,7 @@ def test_equals_brute_force(spark, seed, n, least, top):
 @pytest.mark.parametrize("k", [1, 3, 20])
 def test_skyband_keeps_what_fewer_than_k_dominate(k):
     rng = random.Random(k)
-    n, low = (np.array([rng.randrange(12) for _ in range(300)]) for _ in range(2))
-    terms = np.array([b"%d" % x for x in rng.sample(range(1000), 300)], object)
-    beats = lambda a, b: a != b and n[a] >= n[b] and low[a] <= low[b] and terms[a] <= terms[b]
-    assert set(skyband(n, low, terms, k).tolist()) == {b for b in range(300) if sum(beats(a, b) for a in range(300)) < k}
+    rows = [(f"{x}", rng.randrange(1, 12), rng.randrange(12)) for x in rng.sample(range(1000), 300)]
+    beats = lambda a, b: a != b and a[1] >= b[1] and a[2] <= b[2] and a[0] <= b[0]
+    got = skyband(pa.table(dict(zip(("term", "n", "lang_n"), map(list, zip(*rows))))), k).to_pylist()
+    assert {tuple(r.values()) for r in got} == {b for b in rows if sum(beats(a, b) for a in rows) < k}
