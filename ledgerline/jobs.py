@@ -14,6 +14,8 @@ traced transaction key.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from ledgerline.functions import member_key, transaction_key
 from ledgerline.operators import classify as cls
 from ledgerline.operators import staged
 from ledgerline.operators.validation import validate_records as _validate_records
-from ledgerline.plans import approx, claims, ingest, maintenance, reports
+from ledgerline.plans import approx, claims, corrections, ingest, maintenance, reports
 from ledgerline.plans.store import Store
 from ledgerline.schemas import DUPLICATE_INTER, SUMMARY_COLUMNS
 from ledgerline.session import cut_lineage, run_folder
@@ -264,6 +266,34 @@ def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ignored_corrections(outcomes, t.ledger)
 
 
+def suspected_double_payments(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Payments probably stored twice under different IDs: same member, same amount, at most
+    ``hours`` apart, over the ledger and all that ingesting the typed batches adds."""
+    t = Tables(spark, tables_dir)
+    new = cls.stored_rows(cls.classify(t.batch_records, t.batches, t.ledger))
+    return corrections.suspected_double_payments(t.ledger.unionByName(new.select(*t.ledger.columns)), hours)
+
+
+def reprocess_rejected(spark: SparkSession, tables_dir: str, at: datetime | None = None) -> DataFrame:
+    """Ingest every typed batch, then send all refused records again at a later time (default:
+    when the latest batch came in); the new outcome of each."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "reprocess_rejected", t.ledger)
+    outcomes = ingest.write_outcomes(store, cls.classify(t.batch_records, t.batches, store.stored()))
+    at = at or t.batches.agg(F.max("received_at")).first()[0] or datetime(1970, 1, 1)  # without batches, nothing was refused
+    return corrections.reprocess_rejected(store, outcomes, at)
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the ledger and every typed batch into one store, then update it with the changed
+    values that were resent under stored IDs; all versions of all transactions."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "apply_corrections", None)
+    store.write_transactions(t.ledger)
+    ingest.ingest_batches(store, t.batch_records, t.batches)
+    return corrections.apply_corrections(store)
+
+
 # -- stored-table reports ------------------------------------------------------------
 
 

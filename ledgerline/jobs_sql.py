@@ -278,6 +278,57 @@ WHERE o.outcome IN ('DUPLICATE_INTRA', 'DUPLICATE_INTER')
        OR date_trunc('second', o.transaction_date + INTERVAL 500 MILLISECOND) IS DISTINCT FROM s.stored_date
        OR o.ramt IS DISTINCT FROM s.stored_amount)"""
 
+# One row per stored transaction key: the first one in the ledger, or the inserted one.
+FIRST_STORED_CTE = f"""first_stored AS (
+  SELECT {sql_key('transaction_id')} AS transaction_key, unnest(first(
+           {{'member_id': member_id, 'transaction_date': transaction_date, 'transaction_amount': transaction_amount,
+            'batch_id': batch_id, 'valid_from': inserted_at}}
+           ORDER BY inserted_at, transaction_amount, transaction_date, member_id, batch_id NULLS FIRST))
+  FROM (SELECT transaction_id, member_id, transaction_date, transaction_amount, batch_id, inserted_at FROM ledger
+        UNION ALL SELECT transaction_id, member_id, transaction_date, transaction_amount, batch_id, inserted_at FROM inserted)
+  GROUP BY 1)"""
+
+SUSPECTED_DOUBLE_PAYMENTS_SQL = f"""WITH {OUTCOMES_CTE},
+{FIRST_STORED_CTE},
+paid AS (SELECT *, {sql_key('member_id')} AS member_key FROM first_stored WHERE transaction_amount <> 0),
+ordered AS (
+  SELECT transaction_key, member_key, transaction_amount, transaction_date,
+         lag(transaction_key) OVER w AS earlier_transaction_key, lag(transaction_date) OVER w AS earlier_date
+  FROM paid WINDOW w AS (PARTITION BY member_key, transaction_amount ORDER BY transaction_date, transaction_key))
+SELECT * FROM ordered WHERE earlier_date + INTERVAL 24 HOUR >= transaction_date"""
+
+REPROCESS_REJECTED_SQL = f"""WITH {OUTCOMES_CTE},
+refused AS (
+  SELECT batch_id, seq, transaction_id, member_id, transaction_date, transaction_amount, ramt, fits, error AS first_error,
+         received_at AS first_received_at, (SELECT max(received_at) FROM batches) AS received_at
+  FROM outcomes WHERE outcome = 'VALIDATION_FAIL'),
+again AS (SELECT *, {_RULE_CASE} AS rule, {sql_key('transaction_id')} AS again_key FROM refused),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY again_key, rule IS NULL ORDER BY first_received_at, batch_id, seq) AS rn FROM again),
+taken AS (SELECT {sql_key('transaction_id')} AS k FROM ledger UNION SELECT {sql_key('transaction_id')} FROM inserted)
+SELECT batch_id, seq, transaction_id, first_error,
+       CASE WHEN rule IS NOT NULL THEN 'VALIDATION_FAIL' WHEN rn > 1 THEN 'DUPLICATE_INTRA' WHEN NOT fits THEN 'INSERT_FAIL'
+            WHEN again_key IN (SELECT k FROM taken) THEN 'DUPLICATE_INTER' ELSE 'INSERTED' END AS outcome
+FROM placed"""
+
+APPLY_CORRECTIONS_SQL = f"""WITH {OUTCOMES_CTE},
+{FIRST_STORED_CTE},
+sent AS (
+  SELECT *, 0 AS later FROM first_stored
+  UNION ALL
+  SELECT tkey, {sql_trim('member_id')}, date_trunc('second', transaction_date + INTERVAL 500 MILLISECOND),
+         CAST(ramt AS DECIMAL(18,2)), batch_id, received_at, 1
+  FROM outcomes WHERE outcome = 'DUPLICATE_INTER'),
+compared AS (
+  SELECT *, lag({sql_key('member_id')}) OVER w AS m, lag(transaction_date) OVER w AS d, lag(transaction_amount) OVER w AS a
+  FROM sent WINDOW w AS (PARTITION BY transaction_key ORDER BY later, valid_from, batch_id)),
+kept AS (
+  SELECT * FROM compared WHERE later = 0 OR {sql_key('member_id')} IS DISTINCT FROM m
+    OR transaction_date IS DISTINCT FROM d OR transaction_amount IS DISTINCT FROM a)
+SELECT transaction_key, CAST(row_number() OVER w AS INTEGER) AS version, member_id, transaction_date, transaction_amount,
+       batch_id, valid_from, lead(later) OVER w IS NULL AS is_current
+FROM kept WINDOW w AS (PARTITION BY transaction_key ORDER BY later, valid_from, batch_id)"""
+
 CHECK_CONSTRAINTS_SQL = f"""SELECT 'duplicate_key' AS problem, {sql_key('transaction_id')} AS transaction_key,
        CAST(NULL AS VARCHAR) AS column_name, count(*) AS rows
 FROM ledger GROUP BY 2 HAVING count(*) > 1
@@ -396,6 +447,9 @@ story AS (
 SELECT source, batch_id, transaction_id, event, "at" FROM story ORDER BY "at", source, batch_id"""
 
 REFERENCE_SQL: dict[str, str] = {
+    "suspected_double_payments": SUSPECTED_DOUBLE_PAYMENTS_SQL,
+    "reprocess_rejected": REPROCESS_REJECTED_SQL,
+    "apply_corrections": APPLY_CORRECTIONS_SQL,
     "inter_batch_duplicates": INTER_BATCH_DUPLICATES_SQL,
     "batch_summary": BATCH_SUMMARY_SQL,
     "trace_transaction": TRACE_TRANSACTION_SQL,

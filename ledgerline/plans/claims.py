@@ -18,12 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.plans.store import STORE_SCHEMA, Store
+from ledgerline.plans.store import OWN, STORE_SCHEMA, Store
 from ledgerline.schemas import DETAIL_DUPLICATE_INTER, DUPLICATE_INTER, LOG_SCHEMA
 
 # A waiting record's entry in the log; copies of it in its batch have another type.
 LOG_ENTRY = ["batch_id", "log_id", "log_type", "transaction_id"]
-OWN = ["batch_id", "transaction_key"]
 # The columns of a stored record, those that make up its place in arrival order first.
 IN_ORDER = ["received_at", "batch_id", *(c for c in STORE_SCHEMA.fieldNames() if c not in ("received_at", "batch_id"))]
 

@@ -43,10 +43,15 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 
+ERASED_SCHEMA = T.StructType([T.StructField("transaction_key", T.StringType())])
+
 GROUP = "file_group"
 # A group without rows keeps one filler, as writing no row would leave its old file in place.
 FILLER = "filler"
 
+# Names a key's row of one batch.
+OWN = ["batch_id", "transaction_key"]
+
 LOOKUP_COLUMNS = ["transaction_key", "member_key", "batch_id"]
 # Up to so many batches are looked up by their IDs, which the file statistics can answer.
 FEW_BATCHES = 10
@@ -75,6 +80,7 @@ class Store:
         self.log_path = f"{self.root}/audit_log"
         self.waiting_path = f"{self.root}/waiting"
         self.quarantine_path = f"{self.root}/quarantine"
+        self.erased_path = f"{self.root}/erased_keys"
         self.staging_path = f"{self.root}/_staging"
 
     # -- reading -------------------------------------------------------------------
@@ -112,6 +118,10 @@ class Store:
         for each key and batch, in the form in which they would be stored."""
         return self._table(self.waiting_path, STORE_SCHEMA)
 
+    def erased(self) -> DataFrame:
+        """Keys (transaction_key) of erased transactions. They stay taken."""
+        return self.read_or_empty(self.erased_path, ERASED_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         return self._table(self.quarantine_path, QUARANTINE_SCHEMA)
 
@@ -152,6 +162,11 @@ class Store:
         own = self.keyed_transactions().withColumn("own", F.lit(True)).select(*cols)
         if exclude_batches is not None:
             own = own.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
+        erased = self._read(self.erased_path, ERASED_SCHEMA)
+        if erased is not None:
+            nothing = {c: F.lit(None).cast(own.schema[c].dataType) for c in ("inserted_at", "batch_id")}
+            erased = erased.withColumns({"transaction_id": F.col("transaction_key"), "own": F.lit(True), **nothing})
+            own = own.select(*cols).unionByName(erased.select(*cols))
         if self.history is None:
             return own.select(*cols)
         history = self.history.withColumn("own", F.lit(False))
@@ -220,6 +235,21 @@ class Store:
         earlier rows of the batches that ``rows`` has)."""
         self._replace(self.log_path, LOG_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, ["log_id"])
 
+    def erase_member(self, member_id: str) -> None:
+        """Take a member's rows, also those that wait for a key, out of the files for good. Their
+        transaction keys stay taken, so the same records sent again are skipped. A second call
+        changes nothing. Rows of ``history`` are not the store's own and stay.
+
+        Copies under the staging folder are not touched; expire that folder by age."""
+        value = self.spark.range(1).select(member_key(F.lit(member_id)).alias("v")).first()["v"]
+        theirs = F.col("member_key") == F.lit(value)
+        keys = self.keyed_transactions().where(theirs).select("transaction_key").distinct()
+        # The keys come first: if this stops part way, no row is gone whose key is free.
+        self.materialize(keys.join(self.erased(), "transaction_key", "left_anti"), "erased").write.mode("append").parquet(self.erased_path)
+        none = self.spark.createDataFrame([], STORE_SCHEMA)
+        self.write_waiting(none, self.waiting().where(theirs).select("batch_id", "member_key"))
+        self.write_transactions(none, self.keyed_transactions().where(theirs).select("batch_id", "member_key"))
+
     def write_quarantine(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
         self._replace(self.quarantine_path, QUARANTINE_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, [])
 

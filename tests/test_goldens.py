@@ -17,14 +17,16 @@ from ledgerline.session import run_folder
 AS_OF = datetime(2026, 7, 1)
 VALID_DATE = AS_OF - timedelta(minutes=5)
 
-# A made-up sample batch: five valid records (one repeated) and one with a negative amount.
+# Two weeks of a bike rental's bookings, made up for the tests: four that can be stored, one of
+# them sent twice, a refund that is refused and a booking without a member.
 SAMPLE = [
-    ("TXN-001", "MBR-100", datetime(2026, 1, 15, 10, 0), Decimal("149.99")),
-    ("TXN-002", "MBR-101", datetime(2026, 1, 15, 10, 5), Decimal("75.00")),
-    ("TXN-003", "MBR-100", datetime(2026, 1, 15, 10, 10), Decimal("299.00")),
-    ("TXN-001", "MBR-100", datetime(2026, 1, 15, 10, 0), Decimal("149.99")),
-    ("TXN-004", "MBR-102", datetime(2026, 1, 15, 10, 15), Decimal("12.50")),
-    ("TXN-BAD", "MBR-X", datetime(2026, 1, 15, 10, 20), Decimal("-5.00")),
+    ("ride/7731", "rider-sofia", datetime(2026, 3, 2, 7, 41, 12), Decimal("3.20")),
+    ("ride/7732", "rider-sofia", datetime(2026, 3, 2, 18, 5, 50), Decimal("4.05")),
+    ("pass/0090", "rider-emre", datetime(2026, 3, 6, 12, 0, 1), Decimal("61.00")),
+    ("ride/7732", "rider-sofia", datetime(2026, 3, 2, 18, 5, 50), Decimal("4.05")),
+    ("ride/7740", "rider-liu", datetime(2026, 3, 14, 22, 59, 3), Decimal("0.00")),
+    ("refund/12", "rider-emre", datetime(2026, 3, 14, 9, 30), Decimal("-61.00")),
+    ("ride/7741", None, datetime(2026, 3, 15, 8, 8, 8), Decimal("2.75")),
 ]
 
 
@@ -49,49 +51,52 @@ def counts(summary_row):
 
 
 def valid(tid):
-    return (tid, "MBR-001", VALID_DATE, Decimal("100.00"))
+    return (tid, "rider-noor", VALID_DATE, Decimal("1.90"))
 
 
 def test_sample_batch_then_resend(spark):
     store = new_store(spark)
-    first = ingest.ingest_batches(store, records(spark, "b1", SAMPLE), clocks(spark, "b1")).collect()
-    assert counts(first[0]) == (6, 4, 0, 1, 1)
+    first = ingest.ingest_batches(store, records(spark, "march", SAMPLE), clocks(spark, "march")).collect()
+    assert counts(first[0]) == (7, 4, 0, 1, 2)
     assert first[0].message == (
-        "Batch b1: 4 inserted, 0 skipped (inter-batch duplicates), 1 intra-batch duplicates, 1 validation failures."
+        "Batch march: 4 inserted, 0 skipped (inter-batch duplicates), 1 intra-batch duplicates, 2 validation failures."
     )
     totals = {r.member_key: (r.transaction_count, r.total_amount) for r in reports.member_totals(store.transactions()).collect()}
     assert totals == {
-        "MBR-100": (2, Decimal("448.99")),
-        "MBR-101": (1, Decimal("75.00")),
-        "MBR-102": (1, Decimal("12.50")),
+        "RIDER-SOFIA": (2, Decimal("7.25")),
+        "RIDER-EMRE": (1, Decimal("61.00")),
+        "RIDER-LIU": (1, Decimal("0.00")),
     }
-    resent = ingest.ingest_batches(store, records(spark, "b2", SAMPLE), clocks(spark, "b2")).collect()
-    assert counts(resent[0]) == (6, 0, 4, 1, 1)
+    resent = ingest.ingest_batches(store, records(spark, "march-2", SAMPLE), clocks(spark, "march-2")).collect()
+    assert counts(resent[0]) == (7, 0, 4, 1, 2)
     assert store.transactions().count() == 4
 
 
-def test_partial_success_logs_only_the_bad_record(spark):
+def test_only_the_refused_record_of_a_batch_is_logged(spark):
     store = new_store(spark)
-    rows = [valid("TXN-GOOD-1"), ("TXN-BAD", "MBR-001", VALID_DATE, Decimal("-50.00")), valid("TXN-GOOD-2")]
+    rows = [valid("ride/1"), SAMPLE[5], valid("ride/2")]
     s = ingest.ingest_batch(store, records(spark, "g3", rows), clocks(spark, "g3"), "g3").collect()[0]
     assert counts(s) == (3, 2, 0, 0, 1)
     log = store.log().collect()
-    assert [(r.transaction_id, r.log_type, r.detail) for r in log] == [
-        ("TXN-BAD", "VALIDATION_FAIL", "TransactionAmount cannot be negative.")
+    assert [(r.log_id, r.transaction_id, r.log_type, r.detail) for r in log] == [
+        (1, "refund/12", "VALIDATION_FAIL", "TransactionAmount cannot be negative.")
     ]
 
 
 def test_repeat_within_batch_is_logged(spark):
     store = new_store(spark)
-    rows = [valid("TXN-DUP"), valid("TXN-DUP"), valid("TXN-UNIQUE")]
+    rows = [valid("ride/1"), valid("ride/2"), valid("ride/1"), valid("ride/1")]
     s = ingest.ingest_batch(store, records(spark, "g4", rows), clocks(spark, "g4"), "g4").collect()[0]
-    assert counts(s) == (3, 2, 0, 1, 0)
-    assert [(r.log_id, r.transaction_id, r.log_type) for r in store.log().collect()] == [(1, "TXN-DUP", "DUPLICATE_INTRA")]
+    assert counts(s) == (4, 2, 0, 2, 0)
+    assert sorted((r.log_id, r.transaction_id, r.log_type) for r in store.log().collect()) == [
+        (2, "ride/1", "DUPLICATE_INTRA"),
+        (3, "ride/1", "DUPLICATE_INTRA"),
+    ]
 
 
 def test_transient_failure_is_retried_and_replay_is_clean(spark):
     store = new_store(spark)
-    recs = records(spark, "g5", [valid("TXN-A"), valid("TXN-B"), valid("TXN-C")])
+    recs = records(spark, "g5", [valid(f"ride/{i}") for i in range(3)])
     calls, waits = [], []
 
     def flaky():
@@ -105,7 +110,7 @@ def test_transient_failure_is_retried_and_replay_is_clean(spark):
     s = ingest.with_retries(flaky, sleep=waits.append).collect()[0]
     assert len(calls) == 2 and waits == [2.0]
     assert counts(s) == (3, 3, 0, 0, 0)
-    assert sorted(r.transaction_id for r in store.transactions().collect()) == ["TXN-A", "TXN-B", "TXN-C"]
+    assert sorted(r.transaction_id for r in store.transactions().collect()) == ["ride/0", "ride/1", "ride/2"]
     again = ingest.ingest_batch(store, recs, clocks(spark, "g5"), "g5").collect()[0]
     assert counts(again) == (3, 3, 0, 0, 0)
     assert store.transactions().count() == 3 and store.log().count() == 0
@@ -125,9 +130,9 @@ def test_lasting_failure_reaches_the_caller(spark):
 def test_all_invalid_batch_writes_only_the_log(spark):
     store = new_store(spark)
     rows = [
-        ("", "MBR-001", VALID_DATE, Decimal("1")),
-        ("TXN-Y", "", VALID_DATE, Decimal("1")),
-        ("TXN-Z", "MBR-001", datetime(1, 1, 1), Decimal("1")),
+        ("", "rider-noor", VALID_DATE, Decimal("1")),
+        ("ride/5", "", VALID_DATE, Decimal("1")),
+        ("ride/6", "rider-noor", datetime(1, 1, 1), Decimal("1")),
     ]
     s = ingest.ingest_batch(store, records(spark, "g7", rows), clocks(spark, "g7"), "g7").collect()[0]
     assert counts(s) == (3, 0, 0, 0, 3)
@@ -156,10 +161,9 @@ def test_staged_entry_inserts_and_then_skips(spark):
     assert (first.received, first.inserted, first.intra_batch_duplicates, first.skipped) == (5, 4, 1, 0)
     intra = [r for r in store.log().collect() if r.log_type == "DUPLICATE_INTRA"]
     assert [r.detail for r in intra] == ["Duplicate TransactionID within same batch payload; first occurrence kept."]
-    rows = [SAMPLE[0], SAMPLE[1], ("TXN-005", "MBR-103", datetime(2026, 6, 1, 9), Decimal("55.00"))]
-    second = ingest.insert_if_absent(store, staged(spark, "s2", rows), c).collect()[0]
-    assert (second.inserted, second.skipped) == (1, 2)
-    assert store.transactions().count() == 5
+    second = ingest.insert_if_absent(store, staged(spark, "s2", [*SAMPLE[:3], valid("ride/7750"), valid("ride/7751")]), c).collect()[0]
+    assert (second.inserted, second.skipped) == (2, 3)
+    assert store.transactions().count() == 6
 
 
 def _one(spark, rows, stored_ids=(), batch="e"):
@@ -216,10 +220,10 @@ def test_padded_id_is_stored_trimmed_and_logged_raw(spark):
 
 
 def test_stored_id_in_other_case_three_times(spark):
-    rows = [("txn-9", "M1", VALID_DATE, Decimal(5))] * 3
-    out = _one(spark, rows, stored_ids=["TXN-9"])
+    rows = [("ride/é", "M1", VALID_DATE, Decimal(5))] * 3
+    out = _one(spark, rows, stored_ids=["RIDE/É"])
     assert [r.outcome for r in out] == ["DUPLICATE_INTER", "DUPLICATE_INTRA", "DUPLICATE_INTRA"]
-    assert out[0].origin == "ledger" and out[0].origin_transaction_id == "TXN-9"
+    assert out[0].origin == "ledger" and out[0].origin_transaction_id == "RIDE/É"
 
 
 def test_repeat_spans_a_large_batch(spark):
