@@ -4,7 +4,8 @@ Two zstandard dictionaries are built from labelled text: one from wording that t
 documents use in many different places and ordinary ones hardly do, one from ordinary
 wording. Each word of a text, with a space around it, is a window. It is compressed with
 either dictionary, and the two compressed lengths together with its own length say how
-much closer it is to toxic text. How telling each combination of lengths is, and what
+much closer it is to toxic text. Long runs without a space are taken apart where letters of
+another kind or punctuation begin, and what is still long into overlapping windows. How telling each combination of lengths is, and what
 probability a document's most telling window stands for, is calibrated on labelled rows.
 
 Only the fit uses a sample: at most ``rows_per_class`` labelled documents of each class.
@@ -13,6 +14,7 @@ Only the fit uses a sample: at most ``rows_per_class`` labelled documents of eac
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,6 +35,7 @@ _CARRIER = bytes(range(1, 9)) + bytes(range(128, 152))
 _TAIL = bytes(range(192, 200))
 _LONGEST = 60
 _REMEMBERED = 1_000_000
+_KINDS = re.compile(rb"[\x80-\xff]+|[0-9A-Za-z']+")
 
 
 @dataclass
@@ -46,6 +49,16 @@ class ToxicityModel:
     steps: list[tuple[float, float]] = field(default_factory=list)
 
 
+def _windows(text: str | None) -> set[bytes]:
+    """The windows of a text; they cover every letter and digit."""
+    found = set((text or "").encode().split())
+    for run in [w for w in found if len(w) > _LONGEST]:
+        found.remove(run)
+        for part in _KINDS.findall(run):
+            found.update(part[at : at + _LONGEST] for at in range(0, max(1, len(part) - _LONGEST // 2), _LONGEST // 2))
+    return found
+
+
 class _Windows:
     """Compressed lengths of the windows of texts; keeps those of recent words."""
 
@@ -55,11 +68,11 @@ class _Windows:
         self.known: dict[bytes, tuple[int, int, int]] = {}
 
     def lengths(self, text: str | None) -> set[tuple[int, int, int]]:
-        words = set((text or "").encode().split())
+        words = _windows(text)
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         if new := [w for w in words if w not in self.known]:
-            windows = [b"%b %b %b" % (_CARRIER, w[:_LONGEST], _TAIL) for w in new]
+            windows = [b"%b %b %b" % (_CARRIER, w, _TAIL) for w in new]
             sizes = [[len(x) for x in tool.multi_compress_to_buffer(windows)] for tool in self.tools]
             self.known.update(zip(new, zip(map(len, windows), *sizes)))
         return {self.known[w] for w in words}

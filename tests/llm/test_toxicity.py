@@ -38,6 +38,15 @@ def test_odd_rows(spark):
     assert len(scores) == 5 and max(scores) > 0.9 and sorted(scores)[3] < 0.3
 
 
+def test_text_without_spaces_is_read_to_its_end(spark):
+    rows = spark.createDataFrame(made_up_rows(), "doc_id long, text string, toxic int")
+    model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    clean = "\u5929\u6c14\u5f88\u597d" * 20
+    docs = spark.createDataFrame([(1, clean), (2, clean + "zornik" + clean), (3, "so,".join(["rain"] * 40) + ",blafter!")], "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in score_toxicity(docs, model).collect()}
+    assert got[1] < 0.3 < 0.9 < min(got[2], got[3])
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
