@@ -234,7 +234,17 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: of each group of documents linked by sets of 5 words and a similarity
-    of 0.8, the one with the smallest doc_id."""
-    name = free_name(docs, "component_id")
-    groups = link_similar(docs, 5, 80).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(groups, docs["doc_id"].eqNullSafe(groups[name]), "left_semi")
+    of 0.8, the one with the smallest doc_id.
+
+    One row stays of those with one doc_id. Rows without doc_id are told apart by their text
+    and go before all others. Documents without words stay."""
+    name, often = free_name(docs, "component_id"), free_name(docs, "often")
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)  # larger than usual ids
+    known = docs.withColumn(name, F.coalesce(F.col("doc_id").cast("long"), by_text))
+    linked = link_similar(known.select(F.col(name).alias("doc_id"), "text"), 5, 80).where("doc_id = component_id")
+    stay = linked.groupBy(F.col("doc_id").alias(name)).agg((F.count("*") > 1).alias(often)).checkpoint()
+    once = known.join(stay.where(~F.col(often)), name, "left_semi")
+    repeated = stay.where(often)
+    if not repeated.isEmpty():
+        once = once.unionByName(known.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return once.select(docs.columns)

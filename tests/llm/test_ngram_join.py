@@ -62,3 +62,11 @@ def test_keeps_one_of_each_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     assert {r.component_id for r in drop_near_copies(spark, docs, "").collect()} == {"b", "c", "d", "e"}
     assert drop_near_copies(spark, docs.limit(0), "").count() == 0
+
+
+def test_keeps_one_row_of_repeated_and_unnamed_copies(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(4, text), (4, text), (7, text + " more"), (None, text), (None, "alone here"), (None, "alone here"), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(4, text), (None, "alone here"), (8, "")], key=str)
