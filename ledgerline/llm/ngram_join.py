@@ -5,7 +5,8 @@ few, so only these prefixes are joined. Lengths, positions in the prefix and a p
 of the whole set rule out most of the pairs left; the others are verified once, on the sets.
 
 Equal sets count as one. Sets that share a prefix n-gram are first compared with one hub
-each, which joins large groups of near copies without forming all their pairs. Then all
+each, which joins large groups of near copies without forming all their pairs. The hub is the
+set with the fewest rarer n-grams, as that is the least edited copy and links with most others. Then all
 pairs that still lie in different components are compared, so no link is lost.
 
 Whole sets are sent only for documents in pairs that get this far. A bitmap of fixed size,
@@ -212,7 +213,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(p, q) + F.least(n - p, m - q) >= need)
         return joined.where(fits).select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"), (n + m - 2 * need).alias("most")).distinct()
 
-    hubs = postings.groupBy("gram").agg(F.min(F.struct("n", "set", "place")).alias("hub")).select("gram", "hub.*")
+    hubs = postings.groupBy("gram").agg(F.min(F.struct("place", "n", "set")).alias("hub")).select("gram", "hub.*")
     star = possible(postings.alias("x").join(hubs.alias("y"), "gram").where("x.set != y.set"))
     first = components(links(star), turns=5)
     nearest = first.groupBy("node").agg(F.min("component").alias("component"))
