@@ -10,12 +10,13 @@ left is packed by best fit. Pieces then take their places by their rank within a
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +25,10 @@ from ledgerline.session import ensure_checkpoint_dir
 END_ID = 0
 _SLOT_ROWS = 20_000
 _REMEMBERED = 500_000
-# How byte-level BPE splits text before merging.
-_SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Texts with other characters, or with what may be a special token, go to the tokenizer
-# whole, as its classes of letters and white space may differ from those above.
-_UNUSUAL = regex.compile(r"[^\t\n\r -~\xa1-ɏ]|<\|")
+_LONG = 64  # characters; longer words hardly come again
+# The tokenizer never joins a single space or line feed between two visible characters to what
+# stands before it, so texts can be cut there. Longer runs of white space stay whole.
+_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -39,29 +39,31 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
-class Encoder:
-    """Texts to little-endian 32-bit ids; remembers how recent parts of words split."""
+class Encoder(dict):
+    """Texts to little-endian 32-bit ids; remembers the ids of the words it met."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= _LONG:
+            self[word] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
-            return self._encode(text)
-        parts = _SPLIT.findall(text)
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        if new := list(set(parts).difference(self.known)):
-            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+        if len(self) > _REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, _CUT.split(text)))
+
+
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> Encoder:
+    """One encoder a process, so that the tasks of a Python worker share what it learnt."""
+    return Encoder(definition)
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048) -> DataFrame:
@@ -69,7 +71,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048) -> Data
     the first piece of a longer document may be shorter. A null text is empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = encoder_for(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgerline.llm.packing import pack, plan_packing, token_pieces, tokenizer_file
+from ledgerline.llm.packing import Encoder, pack, plan_packing, token_pieces, tokenizer_file
 
 TEXTS = [
     "Hello there,  it's 12 o'clock!\n\n  Done ", None, "", " ", "naïve café – 日本語  x", "<|endoftext|> a", "tab\tand\x1cmore\x85", "word " * 5000, "a" * 9000, "Ünter ǅ ß",
@@ -55,3 +55,13 @@ def test_sequences_have_no_gaps(spark, monkeypatch):
             end += length
         assert end <= 100
     assert pack(token_pieces(docs.limit(0), tokenizer_file())).count() == 0
+
+
+def test_words_encode_as_their_whole_text():
+    # Made-up strings of characters that tokenizers and Python may class differently.
+    letters = [" ", " ", "\n", "a", "b", "'s", "é", "1", "½", "!", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", " ", "　", "​", "᠎", "中", "́", "<|endoftext|>"]
+    rng, encoder = random.Random(5), Encoder(tokenizer_file())
+    for _ in range(20_000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 9)))
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole, repr(text)
