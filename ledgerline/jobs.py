@@ -24,7 +24,7 @@ from ledgerline.operators import classify as cls
 from ledgerline.operators import staged
 from ledgerline.operators.validation import validate_records as _validate_records
 from ledgerline.plans import approx, claims, corrections, ingest, maintenance, reports
-from ledgerline.plans.store import Store
+from ledgerline.plans.store import STORED_COLUMNS, Store
 from ledgerline.schemas import DUPLICATE_INTER, SUMMARY_COLUMNS
 from ledgerline.session import cut_lineage, run_folder
 from ledgerline.sources import json_batches
@@ -455,21 +455,20 @@ def approx_heavy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_ledger_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the ledger into a store table and rewrite it in place with one row per
-    key, the row stored first; dropped rows go to a side table."""
-    t = Tables(spark, tables_dir)
-    root = run_folder(spark, "repair_ledger_keys")
-    path = f"{root}/transactions"
-    t.ledger.write.parquet(path)
-    return maintenance.repair_keys(spark, path, f"{root}/transactions_dropped")
+    """Load the ledger into a store and rewrite it there with one row per key, the row
+    stored first; dropped rows go to a side table."""
+    store = _store(spark, "repair_ledger_keys", None)
+    store.write_transactions(Tables(spark, tables_dir).ledger)
+    maintenance.repair_keys(store)
+    return store.transactions()
 
 
 def cluster_transactions_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger rewritten bucketed and sorted by transaction key, with fold keys."""
-    t = Tables(spark, tables_dir)
-    root = run_folder(spark, "cluster_transactions_by_key")
-    name = "transactions_by_key_" + root.rsplit("-", 1)[-1]
-    return maintenance.cluster_by_key(spark, t.ledger, f"{root}/transactions", name)
+    """The ledger in the store's layout, with fold keys: sorted and filtered by transaction,
+    member and batch, so that a lookup by any of them skips most files."""
+    store = _store(spark, "cluster_transactions_by_key", None)
+    store.write_transactions(Tables(spark, tables_dir).ledger)
+    return store.keyed_transactions().select(*STORED_COLUMNS, "transaction_key", "member_key")
 
 
 def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

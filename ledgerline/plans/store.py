@@ -13,6 +13,8 @@ Plain Parquet enforces no key, so the store relies on these habits instead:
   as ``history`` and count as stored for every key check.
 * Records skipped because another batch holds their key wait with their values. They are
   the next claimants of the key, should that batch leave (see ``ledgerline.plans.claims``).
+* Work on whole tables (packing many loads into few files, repairing keys) writes them into new
+  folders. One small file, written last, makes readers and writers turn to these.
 
 Lookups read little of a table: groups follow each other by batch, rows in a group are sorted
 by member, and Bloom filters tell which groups hold a transaction, a member or a batch.
@@ -43,6 +45,10 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 
+MOVES_SCHEMA = T.StructType(
+    [T.StructField("table", T.StringType()), T.StructField("folder", T.StringType()), T.StructField("version", T.LongType())]
+)
+
 ERASED_SCHEMA = T.StructType([T.StructField("transaction_key", T.StringType())])
 
 GROUP = "file_group"
@@ -53,6 +59,12 @@ FILLER = "filler"
 OWN = ["batch_id", "transaction_key"]
 
 LOOKUP_COLUMNS = ["transaction_key", "member_key", "batch_id"]
+
+# How each table's rows are sorted within a file.
+TRANSACTION_ORDER = ["member_key", "transaction_key"]
+WAITING_ORDER = ["transaction_key"]
+LOG_ORDER = ["log_id"]
+
 # Up to so many batches are looked up by their IDs, which the file statistics can answer.
 FEW_BATCHES = 10
 
@@ -81,6 +93,8 @@ class Store:
         self.waiting_path = f"{self.root}/waiting"
         self.quarantine_path = f"{self.root}/quarantine"
         self.erased_path = f"{self.root}/erased_keys"
+        self.dropped_path = f"{self.root}/dropped"
+        self.moves_path = f"{self.root}/moves"
         self.staging_path = f"{self.root}/_staging"
 
     # -- reading -------------------------------------------------------------------
@@ -99,8 +113,28 @@ class Store:
         found = self._read(path, schema)
         return self.spark.createDataFrame([], schema) if found is None else found
 
+    def _moves(self) -> dict[str, tuple[str, int]]:
+        """The present folder and version of each table that was ever rewritten."""
+        moves = self._read(self.moves_path, MOVES_SCHEMA)
+        if moves is None:
+            return {}
+        last = moves.groupBy("table").agg(F.max(F.struct("version", "folder")).alias("last"))
+        return {r["table"]: (r["last"]["folder"], r["last"]["version"]) for r in last.collect()}
+
+    def current_folder(self, path: str) -> str:
+        """Where the table that was first written to ``path`` lies now."""
+        name = path.rsplit("/", 1)[-1]
+        return f"{self.root}/{self._moves().get(name, (name, 0))[0]}"
+
+    def old_folders(self) -> list[str]:
+        """Folders that held tables before a rewrite. The store reads them no more, so they can
+        be deleted when no reader is left; until then they also keep rows erased since."""
+        moves = self.read_or_empty(self.moves_path, MOVES_SCHEMA).select("table", "folder").collect()
+        current = {folder for folder, _ in self._moves().values()}
+        return sorted(f"{self.root}/{x}" for x in {y for move in moves for y in move} - current)
+
     def _table(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.read_or_empty(path, grouped(schema)).where(F.col(FILLER).isNull()).select(*schema.fieldNames())
+        return self.read_or_empty(self.current_folder(path), grouped(schema)).where(F.col(FILLER).isNull()).select(*schema.fieldNames())
 
     def transactions(self) -> DataFrame:
         """Rows this store has written, with their stored columns."""
@@ -118,6 +152,10 @@ class Store:
         for each key and batch, in the form in which they would be stored."""
         return self._table(self.waiting_path, STORE_SCHEMA)
 
+    def dropped(self) -> DataFrame:
+        """Rows that a repair took out because their key was stored before."""
+        return self._table(self.dropped_path, STORE_SCHEMA)
+
     def erased(self) -> DataFrame:
         """Keys (transaction_key) of erased transactions. They stay taken."""
         return self.read_or_empty(self.erased_path, ERASED_SCHEMA)
@@ -194,6 +232,7 @@ class Store:
     def _replace(self, path: str, schema: T.StructType, rows: DataFrame, gone: DataFrame, order: list[str]) -> None:
         """Add ``rows`` to a table and take out those whose columns equal a row of ``gone``, in
         one write that leaves either the old state or the new one of each file group."""
+        path = self.current_folder(path)
         names = schema.fieldNames()
         load = uuid.uuid4().hex[:12]
         new = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).repartitionByRange("batch_id", *order)
@@ -214,6 +253,31 @@ class Store:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
         writer.option("parquet.bloom.filter.adaptive.enabled", "true").partitionBy(GROUP).parquet(path)
 
+    def rewrite(self, tables: dict[str, tuple[T.StructType, DataFrame, list[str]]]) -> None:
+        """Write whole tables anew: for each path its schema, all its rows and their order.
+
+        They go to new folders, and the last write turns to all of these at once. A run that
+        stops before it leaves the store as it was, and can be repeated. Old folders stay, for
+        readers that still use them (see ``old_folders``)."""
+        load, moves = uuid.uuid4().hex[:12], self._moves()
+        rows_of_moves = []
+        for path, (schema, rows, order) in tables.items():
+            name = path.rsplit("/", 1)[-1]
+            self._replace(f"{self.root}/{name}-{load}", schema, rows, rows.select("batch_id").limit(0), order)
+            rows_of_moves.append((name, f"{name}-{load}", moves.get(name, (name, 0))[1] + 1))
+        self.spark.createDataFrame(rows_of_moves, MOVES_SCHEMA).coalesce(1).write.mode("append").parquet(self.moves_path)
+
+    def pack(self) -> None:
+        """Gather the files of many small loads into as few as the amount of data asks for,
+        without changing a row."""
+        self.rewrite(
+            {
+                self.transactions_path: (STORE_SCHEMA, self.keyed_transactions(), TRANSACTION_ORDER),
+                self.waiting_path: (STORE_SCHEMA, self.waiting(), WAITING_ORDER),
+                self.log_path: (LOG_SCHEMA, self.log(), LOG_ORDER),
+            }
+        )
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
         known = [c for c in ("received_at", "seq") if c in rows.columns]
         missing = {f.name: F.lit(None).cast(f.dataType) for f in STORE_SCHEMA.fields[-2:] if f.name not in known}
@@ -224,23 +288,23 @@ class Store:
         """Write stored rows in place of all earlier rows of the batches in ``gone`` (by
         default, of the batches that ``rows`` has)."""
         gone = rows.select("batch_id") if gone is None else gone
-        self._replace(self.transactions_path, STORE_SCHEMA, self._keyed(rows), gone, ["member_key", "transaction_key"])
+        self._replace(self.transactions_path, STORE_SCHEMA, self._keyed(rows), gone, TRANSACTION_ORDER)
 
     def write_waiting(self, rows: DataFrame, gone: DataFrame) -> None:
         """Write waiting records in place of those that match ``gone``."""
-        self._replace(self.waiting_path, STORE_SCHEMA, self._keyed(rows), gone, ["transaction_key"])
+        self._replace(self.waiting_path, STORE_SCHEMA, self._keyed(rows), gone, WAITING_ORDER)
 
     def write_log(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
         """Write audit log rows in place of those that match ``gone`` (by default, of all
         earlier rows of the batches that ``rows`` has)."""
-        self._replace(self.log_path, LOG_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, ["log_id"])
+        self._replace(self.log_path, LOG_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, LOG_ORDER)
 
     def erase_member(self, member_id: str) -> None:
         """Take a member's rows, also those that wait for a key, out of the files for good. Their
         transaction keys stay taken, so the same records sent again are skipped. A second call
         changes nothing. Rows of ``history`` are not the store's own and stay.
 
-        Copies under the staging folder are not touched; expire that folder by age."""
+        Copies under the staging folder and in ``old_folders`` are not touched; expire these."""
         value = self.spark.range(1).select(member_key(F.lit(member_id)).alias("v")).first()["v"]
         theirs = F.col("member_key") == F.lit(value)
         keys = self.keyed_transactions().where(theirs).select("transaction_key").distinct()
@@ -258,4 +322,4 @@ class Store:
         empty tables with their columns, not an error."""
         for path, schema in ((self.transactions_path, STORE_SCHEMA), (self.waiting_path, STORE_SCHEMA), (self.log_path, LOG_SCHEMA)):
             empty = self.spark.createDataFrame([], grouped(schema))
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(GROUP).parquet(path)
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(GROUP).parquet(self.current_folder(path))

@@ -9,6 +9,7 @@ from local_tables import rows
 import model
 from ledgerline import jobs
 from ledgerline.plans import approx, maintenance
+from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables
 
 
@@ -75,8 +76,6 @@ def test_clustered_layout_answers_lookups_like_a_full_scan(spark, sf001):
 
     t = Tables(spark, sf001)
     table = jobs.cluster_transactions_by_key(spark, sf001)
-    detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table.sparkSession.catalog.currentDatabase()}.{_name(spark)}").collect()}
-    assert detail.get("Num Buckets") and int(detail["Num Buckets"]) > 0
     sample = t.ledger.select("transaction_id", "member_id", "batch_id").where(F.col("batch_id").isNotNull()).first()
     key = model.key(sample.transaction_id)
     member = model.key(sample.member_id)
@@ -91,9 +90,13 @@ def test_clustered_layout_answers_lookups_like_a_full_scan(spark, sf001):
     ).count()
 
 
-def _name(spark):
-    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("transactions_by_key_")]
-    return sorted(names)[-1]
+def test_history_for_joins_is_bucketed_by_key(spark, sf001):
+    folder = run_folder(spark, "bucketed")
+    name = "transactions_by_key_" + folder.rsplit("-", 1)[-1]
+    table = maintenance.cluster_by_key(spark, Tables(spark, sf001).ledger, folder, name)
+    detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    assert detail.get("Num Buckets") and int(detail["Num Buckets"]) > 0
+    assert table.count() == len(rows(sf001, "ledger"))
 
 
 def test_trace_tells_every_source(spark, sf001):
