@@ -6,8 +6,8 @@ words stand in one window in the same order, and enough of those of its last par
 Comparing every window with every item would take too long, so only windows with some of the
 item's rarest words are compared. The rarest words are so many that a leak can't do without
 them: of ``n`` words that must hold ``m`` in common, any ``n - m + k`` have ``k`` in common.
-How often words occur only decides which ones are looked up, so it may come from a sample, and
-an item is found however many documents hold it.
+How often words occur in all documents decides which ones are looked up, and an item is found
+however many documents hold it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, in_parts, words
 
-SAMPLE_ROWS = 5000
 # Items with fewer words must stand in a text word for word: parts of them occur by chance.
 _SHORT = 8
 _ITEMS = 20_000
@@ -36,9 +35,7 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often words with each hashed number occur in about ``SAMPLE_ROWS`` documents."""
-    every = max(1, docs.count() // SAMPLE_ROWS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    """How often words with each hashed number occur in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_TERMS, np.int64)
@@ -48,7 +45,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["term", "n"])
 
     counts = np.zeros(_TERMS, np.int64)
-    for r in sample.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+    for r in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[r.term] = r.n
     return counts
 

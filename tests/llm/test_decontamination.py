@@ -1,6 +1,6 @@
 import random
 
-from ledgerline.llm.decontamination import common_in_order, drop_leaks, find_leaks, without_leaks
+from ledgerline.llm.decontamination import common_in_order, drop_leaks, find_leaks, without_leaks, word_counts
 
 
 def test_common_in_order():
@@ -76,3 +76,9 @@ def test_rows_without_id_are_judged_by_their_own_text(spark):
     docs = spark.createDataFrame([(None, f"so {item} then"), (None, "clean"), (5, item), (5, "clean too"), (6, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert sorted(str(r.text) for r in without_leaks(docs, benchmark).collect()) == ["None", "clean", "clean too"]
+
+
+def test_words_of_all_documents_are_counted(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('same W', id % 7) as text")
+    counts = word_counts(docs)
+    assert counts.sum() == 24_000 and counts.max() >= 12_000
