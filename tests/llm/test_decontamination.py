@@ -1,5 +1,6 @@
 import random
 
+from ledgerline.llm import decontamination
 from ledgerline.llm.decontamination import common_in_order, drop_leaks, find_leaks, without_leaks, word_counts
 
 
@@ -82,3 +83,13 @@ def test_words_of_all_documents_are_counted(spark):
     docs = spark.range(12_000).selectExpr("id as doc_id", "concat('same W', id % 7) as text")
     counts = word_counts(docs)
     assert counts.sum() == 24_000 and counts.max() >= 12_000
+
+
+def test_filtering_looks_up_the_words_that_are_rare_in_all_documents(spark, tmp_path, monkeypatch):
+    seen = []
+    prepare = decontamination._prepare
+    monkeypatch.setattr(decontamination, "_prepare", lambda names, lists, counts, share: seen.append(counts) or prepare(names, lists, counts, share))
+    spark.createDataFrame([(1, "one two three four five")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.range(12_000).selectExpr("id as doc_id", "'made up' as text")
+    assert drop_leaks(spark, docs, str(tmp_path)).count() == 12_000
+    assert seen[0].sum() == 24_000
