@@ -11,8 +11,8 @@ Batches are ordered by ``received_at`` then ``batch_id``, in whatever order thei
 a batch that comes late takes back the keys that later ones took meanwhile, so the store ends
 as one run over all batches would leave it. A batch whose records arrive over
 several micro-batches is kept whole: received records are kept in an inbound table
-(partitioned by batch and micro-batch, so a replayed micro-batch rewrites only its own
-rows), and every batch touched by a micro-batch is ingested again from all of its
+(partitioned by micro-batch, so a replayed one rewrites only its own rows, and sorted by
+batch), and every batch touched by a micro-batch is ingested again from all of its
 records received so far.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import member_key, summary_message
 from ledgerline.plans.claims import passed_over, restore_order
 from ledgerline.plans.ingest import ingest_batches, ingest_json_payloads
-from ledgerline.plans.store import Store
+from ledgerline.plans.store import FEW_BATCHES, Store
 from ledgerline.schemas import MEMBER_DELTA_SCHEMA, RECORD_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 
@@ -65,19 +65,15 @@ def _receive(store: Store, df: DataFrame, epoch_id: int) -> DataFrame:
     """Keep a micro-batch's records and return all records received so far for the
     batches it touches."""
     path = inbound_path(store)
-    (
-        df.select(*RECORD_SCHEMA.fieldNames())
-        .withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .repartitionByRange("batch_id", "seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "epoch")
-        .parquet(path)
-    )
-    touched = df.select("batch_id").distinct()
-    schema = T.StructType(RECORD_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    received = store.spark.read.schema(schema).parquet(path)
-    return received.join(touched, "batch_id", "left_semi").select(*RECORD_SCHEMA.fieldNames())
+    names = RECORD_SCHEMA.fieldNames()
+    _write_by_epoch(df.select(*names).repartitionByRange("batch_id", "seq").sortWithinPartitions("batch_id", "seq"), path, epoch_id)
+    received = store.spark.read.schema(T.StructType(RECORD_SCHEMA.fields + [T.StructField("epoch", T.LongType())])).parquet(path)
+    now, before = received.where(F.col("epoch") == epoch_id), received.where(F.col("epoch") != epoch_id)
+    touched = now.select("batch_id").distinct()
+    few = [r["batch_id"] for r in touched.limit(FEW_BATCHES + 1).collect()]
+    if len(few) <= FEW_BATCHES:  # the file statistics tell where these are
+        before = before.where(F.col("batch_id").isin(few))
+    return now.select(*names).unionByName(before.join(touched, "batch_id", "left_semi").select(*names))
 
 
 def read_summaries(store: Store) -> DataFrame:

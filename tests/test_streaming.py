@@ -55,6 +55,9 @@ def test_record_stream_restart_equals_batch_run(spark, sf001, latest_first):
     totals = {r.member_key: (r.new_count, r.new_amount) for r in streaming.member_running_totals(store).collect()}
     assert sum(n for n, _ in totals.values()) == want.count()
     assert _rows(store.log(), LOG_SCHEMA.fieldNames()) == _rows(log_rows(outcomes), LOG_SCHEMA.fieldNames())
+    # Received records take a folder for each micro-batch, however many batches these have.
+    files = spark.read.parquet(streaming.inbound_path(store)).inputFiles()
+    assert files and all("/inbound/epoch=" in x and "batch_id=" not in x for x in files)
 
 
 def test_hourly_failure_stream_counts_each_entry_once(spark, sf001):
