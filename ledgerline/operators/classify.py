@@ -14,18 +14,20 @@ aggregate: it is inserted unless the key is already stored, and every later stor
 record with that key is an inter-batch duplicate. That is exactly what ingesting the
 batches one by one would give, but it is one set-based plan.
 
-Skew: first-wins is an aggregate (the smallest position per batch and key, ties broken
-by value, combined map-side) joined back to the records, not a window, so a hot key or a
-record delivered thousands of times never has to sit in one task; adaptive execution
-can split a skewed join partition. Copies of one record (same batch and position) are
-collapsed by a map-side combined count and expanded again at the end.
+Records are shuffled once, by key, and decided along each key's arrival order.
+
+Skew: a key with very many records (``BUSY_KEY``) would keep one task busy. For such keys
+first-wins is an aggregate (the smallest position per batch and key, ties broken by value,
+combined map-side) joined back to the records; adaptive execution can split a skewed join
+partition. Copies of one record (same batch and position) are collapsed by a map-side
+combined count and expanded again at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_key, round_amount, round_seconds, transaction_key, trim_ws
@@ -42,6 +44,12 @@ from ledgerline.schemas import (
     VALIDATION_FAIL,
 )
 
+# From so many records on, a key is not decided in one task.
+BUSY_KEY = 1_000_000
+
+# The keys of fewer records are looked up among the stored ones before these are shuffled.
+FEW_RECORDS = 1_000_000
+
 RECORD_COLUMNS = [
     "batch_id",
     "seq",
@@ -68,6 +76,8 @@ OUTCOME_COLUMNS = RECORD_COLUMNS + [
     "origin_transaction_id",
 ]
 
+OWNER_TYPE = "struct<inserted_at:timestamp_ntz,batch_id:string,transaction_id:string>"
+
 _NULLS = {
     "rule": "string",
     "error": "string",
@@ -205,6 +215,7 @@ def classify(
     clocks: DataFrame,
     stored: DataFrame | None = None,
     rules: Sequence[Rule] | None = None,
+    busy_key: int = BUSY_KEY,
 ) -> DataFrame:
     """One row per inbound record with its outcome (see the module docstring).
 
@@ -216,7 +227,82 @@ def classify(
     Besides the outcome the result carries the stored form of first occurrences
     (trimmed IDs, date rounded to the second, amount rounded to cents) and, for
     inter-batch duplicates, where the key was first stored.
+
+    Keys of about ``busy_key`` records or more are spread over many tasks.
     """
+    count, busy = _busy_keys(records, busy_key)
+    if not busy:
+        return _classify_in_order(records, clocks, stored, rules, count <= FEW_RECORDS)
+    is_busy = F.coalesce(transaction_key("transaction_id").isin(busy), F.lit(False))
+    rest = _classify_in_order(records.where(~is_busy), clocks, stored, rules, count <= FEW_RECORDS)
+    return rest.unionByName(_classify_busy(records.where(is_busy), clocks, stored, rules))
+
+
+def _busy_keys(records: DataFrame, least: int) -> tuple[int, list[str]]:
+    """The number of records, and the keys of IDs that about ``least`` records or more have. A
+    sketch of fixed size is enough, as it only chooses how a key is decided."""
+    found = records.agg(F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(transaction_id, 100, 10000)").alias("top")).first()
+    ids = [x["item"] for x in found["top"] or [] if x["item"] is not None and x["count"] >= least]
+    if not ids:
+        return found["n"], []
+    keys = records.sparkSession.createDataFrame([(x,) for x in ids], "id string").select(transaction_key("id").alias("k"))
+    return found["n"], sorted({r["k"] for r in keys.collect()})
+
+
+def _classify_in_order(
+    records: DataFrame, clocks: DataFrame, stored: DataFrame | None, rules: Sequence[Rule] | None, few: bool
+) -> DataFrame:
+    """``classify`` with all records of a key in one task, read in arrival order."""
+    # No key starts with white space, so a record without one is on its own.
+    alone = F.concat(F.lit(" "), F.coalesce(F.col("seq").cast("string"), F.lit("-")), F.coalesce(F.concat(F.lit(" "), "batch_id"), F.lit("")))
+    checked = checked_records(records, clocks, rules).withColumn("place", F.coalesce("transaction_key", alone))
+    in_order = Window.partitionBy("place").orderBy("received_at", "batch_id", *FIRST_ORDER)
+    before = F.lag(F.struct("batch_id")).over(in_order)
+    first = normalize(checked.withColumn("is_first", ~before.eqNullSafe(F.struct("batch_id"))))
+
+    valid, fits = F.col("rule").isNull(), F.col("stored_amount").isNotNull()
+    claim = F.when(valid & F.col("is_first") & fits, F.struct("received_at", "batch_id", "stored_transaction_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    decided = first.withColumn("live_owner", F.first(claim, ignorenulls=True).over(so_far))
+    if stored is not None:
+        keys = records.select(transaction_key("transaction_id").alias("transaction_key")).distinct() if few else None
+        owners = stored_owners(stored, keys).withColumnRenamed("transaction_key", "place")
+        decided = decided.join(owners, "place", "left")
+    else:
+        decided = decided.withColumn("ledger_owner", F.lit(None).cast(OWNER_TYPE))
+
+    in_ledger = F.col("ledger_owner").isNotNull()
+    taken = in_ledger | (F.col("live_owner.batch_id") != F.col("batch_id"))
+    decided = decided.withColumn(
+        "outcome",
+        F.when(~valid, F.lit(VALIDATION_FAIL))
+        .when(~F.col("is_first"), F.lit(DUPLICATE_INTRA))
+        .when(~fits, F.lit(INSERT_FAIL))
+        .when(taken, F.lit(DUPLICATE_INTER))
+        .otherwise(F.lit(INSERTED)),
+    )
+    kept, outcome = valid & F.col("is_first"), F.col("outcome")
+    is_inter = outcome == DUPLICATE_INTER
+
+    def origin(ledger: Column, live: Column) -> Column:
+        return F.when(is_inter, F.when(in_ledger, ledger).otherwise(live))
+
+    return _shape(
+        decided,
+        kept=F.when(valid, F.col("is_first")),
+        detail=F.when(~valid, F.col("error"))
+        .when(outcome == DUPLICATE_INTRA, F.lit(DETAIL_DUPLICATE_INTRA))
+        .when(outcome == INSERT_FAIL, F.lit(DETAIL_INSERT_FAIL))
+        .when(is_inter, F.lit(DETAIL_DUPLICATE_INTER)),
+        **{c: F.when(kept, F.col(c)) for c in ("stored_transaction_id", "stored_member_id", "stored_date", "stored_amount")},
+        origin=origin(F.lit("ledger"), F.lit("live")),
+        origin_batch_id=origin(F.col("ledger_owner.batch_id"), F.col("live_owner.batch_id")),
+        origin_transaction_id=origin(F.col("ledger_owner.transaction_id"), F.col("live_owner.stored_transaction_id")),
+    )
+
+
+def _classify_busy(records: DataFrame, clocks: DataFrame, stored: DataFrame | None, rules: Sequence[Rule] | None) -> DataFrame:
+    """``classify`` for keys with very many records, which no task has to read alone."""
     flagged = flag_first(checked_records(records, clocks, rules))
 
     invalid = _shape(
@@ -248,7 +334,7 @@ def classify(
     else:
         decided = decided.withColumn(
             "ledger_owner",
-            F.lit(None).cast("struct<inserted_at:timestamp_ntz,batch_id:string,transaction_id:string>"),
+            F.lit(None).cast(OWNER_TYPE),
         )
 
     in_ledger = F.col("ledger_owner").isNotNull()

@@ -217,7 +217,7 @@ class Store:
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once under the staging folder and read it back, cutting lineage."""
         path = f"{self.staging_path}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _groups_with(self, old: DataFrame, gone: DataFrame) -> list[str]:

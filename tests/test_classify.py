@@ -29,6 +29,18 @@ def test_outcomes_match_row_by_row_model(spark, which, request):
     assert got == want
 
 
+def test_busy_keys_get_the_same_outcomes(spark, odd):
+    t = Tables(spark, odd)
+    one, many = (classify(t.batch_records, t.batches, t.ledger, busy_key=n).drop("rule", "error") for n in (10**6, 4))
+    assert Counter(one.collect()) == Counter(many.collect())
+
+
+def test_records_are_shuffled_once(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    classify(t.batch_records, t.batches, None).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_summaries_add_up_and_match_model(spark, sf001):
     t = Tables(spark, sf001)
     got = {r.batch_id: r.asDict() for r in summarize(classify(t.batch_records, t.batches, t.ledger)).collect()}
