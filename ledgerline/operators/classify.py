@@ -216,6 +216,8 @@ def classify(
     stored: DataFrame | None = None,
     rules: Sequence[Rule] | None = None,
     busy_key: int = BUSY_KEY,
+    origins: bool = True,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per inbound record with its outcome (see the module docstring).
 
@@ -229,13 +231,38 @@ def classify(
     inter-batch duplicates, where the key was first stored.
 
     Keys of about ``busy_key`` records or more are spread over many tasks.
+
+    Without ``origins`` the columns that tell where a key was first stored are null, and only
+    the keys of ``stored`` are shuffled. ``rivals`` (``transaction_key``, ``received_at``,
+    ``batch_id``) are claims of batches that come in another way: each takes its key from the
+    records of later batches.
     """
     count, busy = _busy_keys(records, busy_key)
+    if stored is not None and not origins:
+        key = F.col("transaction_key") if "transaction_key" in stored.columns else transaction_key("transaction_id")
+        nothing = {"inserted_at": "timestamp_ntz", "batch_id": "string", "transaction_id": "string"}
+        stored = stored.select(key.alias("transaction_key"), *[F.lit(None).cast(kind).alias(c) for c, kind in nothing.items()])
+    if rivals is not None:
+        rivals = rivals.groupBy("transaction_key").agg(F.min(F.struct("received_at", "batch_id")).alias("rival"))
+
     if not busy:
-        return _classify_in_order(records, clocks, stored, rules, count <= FEW_RECORDS)
-    is_busy = F.coalesce(transaction_key("transaction_id").isin(busy), F.lit(False))
-    rest = _classify_in_order(records.where(~is_busy), clocks, stored, rules, count <= FEW_RECORDS)
-    return rest.unionByName(_classify_busy(records.where(is_busy), clocks, stored, rules))
+        found = _classify_in_order(records, clocks, stored, rules, count <= FEW_RECORDS, rivals)
+    else:
+        is_busy = F.coalesce(transaction_key("transaction_id").isin(busy), F.lit(False))
+        rest = _classify_in_order(records.where(~is_busy), clocks, stored, rules, count <= FEW_RECORDS, rivals)
+        found = rest.unionByName(_classify_busy(records.where(is_busy), clocks, stored, rules, rivals))
+    if origins:
+        return found
+    return found.withColumns({c: F.lit(None).cast("string") for c in ("origin", "origin_batch_id", "origin_transaction_id")})
+
+
+def _is_taken(decided: DataFrame, rivals: DataFrame | None, key: str) -> tuple[DataFrame, Column]:
+    """Whether the key of a record belongs to another batch, or was stored before."""
+    taken = F.col("ledger_owner").isNotNull() | (F.col("live_owner.batch_id") != F.col("batch_id"))
+    if rivals is None:
+        return decided, taken
+    decided = decided.join(rivals.withColumnRenamed("transaction_key", key), key, "left")
+    return decided, taken | F.coalesce(F.col("rival") < F.struct("received_at", "batch_id"), F.lit(False))
 
 
 def _busy_keys(records: DataFrame, least: int) -> tuple[int, list[str]]:
@@ -250,7 +277,12 @@ def _busy_keys(records: DataFrame, least: int) -> tuple[int, list[str]]:
 
 
 def _classify_in_order(
-    records: DataFrame, clocks: DataFrame, stored: DataFrame | None, rules: Sequence[Rule] | None, few: bool
+    records: DataFrame,
+    clocks: DataFrame,
+    stored: DataFrame | None,
+    rules: Sequence[Rule] | None,
+    few: bool,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """``classify`` with all records of a key in one task, read in arrival order."""
     # No key starts with white space, so a record without one is on its own.
@@ -272,7 +304,7 @@ def _classify_in_order(
         decided = decided.withColumn("ledger_owner", F.lit(None).cast(OWNER_TYPE))
 
     in_ledger = F.col("ledger_owner").isNotNull()
-    taken = in_ledger | (F.col("live_owner.batch_id") != F.col("batch_id"))
+    decided, taken = _is_taken(decided, rivals, "place")
     decided = decided.withColumn(
         "outcome",
         F.when(~valid, F.lit(VALIDATION_FAIL))
@@ -301,7 +333,9 @@ def _classify_in_order(
     )
 
 
-def _classify_busy(records: DataFrame, clocks: DataFrame, stored: DataFrame | None, rules: Sequence[Rule] | None) -> DataFrame:
+def _classify_busy(
+    records: DataFrame, clocks: DataFrame, stored: DataFrame | None, rules: Sequence[Rule] | None, rivals: DataFrame | None = None
+) -> DataFrame:
     """``classify`` for keys with very many records, which no task has to read alone."""
     flagged = flag_first(checked_records(records, clocks, rules))
 
@@ -338,7 +372,7 @@ def _classify_busy(records: DataFrame, clocks: DataFrame, stored: DataFrame | No
         )
 
     in_ledger = F.col("ledger_owner").isNotNull()
-    taken = in_ledger | (F.col("live_owner.batch_id") != F.col("batch_id"))
+    decided, taken = _is_taken(decided, rivals, "transaction_key")
     outcome = (
         F.when(~fits, F.lit(INSERT_FAIL))
         .when(taken, F.lit(DUPLICATE_INTER))

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import transaction_key, trim_ws
 from ledgerline.operators.channels import channel_summary, classify_channels
 from ledgerline.operators.classify import RECORD_COLUMNS, claim_rows, classify, log_rows, summarize
 from ledgerline.operators.staged import staged_outcomes, staged_summary
@@ -70,7 +71,10 @@ def write_outcomes(store: Store, outcomes: DataFrame, stamp: Column | None = Non
     """Materialize outcomes, write the log first, then the transactions and the records that
     wait for a key, each in place of what these batches had stored before, and return the
     materialized outcomes."""
-    staged = store.materialize(outcomes, "outcomes")
+    # Random IDs hardly compress, so each is written once and its other forms are added again.
+    again = {"stored_transaction_id": F.when(F.col("kept"), trim_ws("transaction_id"))}
+    again["transaction_key"] = F.when(F.col("rule").isNull(), transaction_key("transaction_id"))
+    staged = store.materialize(outcomes.drop(*again), "outcomes").withColumns(again).select(*outcomes.columns)
     batch_ids = staged.select("batch_id")
     store.write_log(log_rows(staged, stamp), batch_ids)
     store.write_transactions(claim_rows(staged, INSERTED, stamp), batch_ids)
@@ -95,7 +99,7 @@ def ingest_batches(
     same batches, so running the same batches again changes nothing.
     """
     batch_ids = records.select("batch_id").distinct()
-    outcomes = classify(records, batches, store.stored(exclude_batches=batch_ids), rules)
+    outcomes = classify(records, batches, store.stored(exclude_batches=batch_ids), rules, origins=False)
     staged = write_outcomes(store, outcomes, stamp)
     return summarize(staged).select(*SUMMARY_COLUMNS)
 

@@ -61,7 +61,7 @@ def ingest_isolated(
 
     insert = insert or plain
     mine = records.select("batch_id").distinct()
-    staged = store.materialize(classify(records, batches, store.stored(exclude_batches=mine), rules), "outcomes")
+    staged = store.materialize(classify(records, batches, store.stored(exclude_batches=mine), rules, origins=False), "outcomes")
     ids = staged.select("batch_id")
     store.write_log(log_rows(staged), ids)
     store.write_waiting(claim_rows(staged, DUPLICATE_INTER), ids)

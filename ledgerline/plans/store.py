@@ -60,6 +60,9 @@ OWN = ["batch_id", "transaction_key"]
 
 LOOKUP_COLUMNS = ["transaction_key", "member_key", "batch_id"]
 
+# Keys follow from the IDs, so they are added after rows were shuffled.
+KEYS = {"transaction_key": ("transaction_id", transaction_key), "member_key": ("member_id", member_key)}
+
 # How each table's rows are sorted within a file.
 TRANSACTION_ORDER = ["member_key", "transaction_key"]
 WAITING_ORDER = ["transaction_key"]
@@ -111,7 +114,12 @@ class Store:
     def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
         """Read a table of this store, or an empty one with ``schema`` if not written yet."""
         found = self._read(path, schema)
-        return self.spark.createDataFrame([], schema) if found is None else found
+        return self._no_rows(schema) if found is None else found
+
+    def _no_rows(self, schema: T.StructType) -> DataFrame:
+        """An empty table that Spark knows to be empty when it plans, so it joins nothing with it."""
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        return self.spark.range(1).where(F.lit(False)).select(*nulls)
 
     def _moves(self) -> dict[str, tuple[str, int]]:
         """The present folder and version of each table that was ever rewritten."""
@@ -199,7 +207,7 @@ class Store:
         cols = ["transaction_key", "transaction_id", "inserted_at", "batch_id", "own"]
         own = self.keyed_transactions().withColumn("own", F.lit(True)).select(*cols)
         if exclude_batches is not None:
-            own = own.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
+            own = self._without_batches(own, exclude_batches.select("batch_id").distinct())
         erased = self._read(self.erased_path, ERASED_SCHEMA)
         if erased is not None:
             nothing = {c: F.lit(None).cast(own.schema[c].dataType) for c in ("inserted_at", "batch_id")}
@@ -212,6 +220,15 @@ class Store:
             history = history.withColumn("transaction_key", transaction_key("transaction_id"))
         return history.select(*cols).unionByName(own.select(*cols))
 
+    def _without_batches(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """Leave out the rows of ``batches``. Mostly the store holds none or few of them, and then
+        its rows need no shuffle for this."""
+        held = rows.select("batch_id").distinct().join(batches, "batch_id", "left_semi")
+        few = [r["batch_id"] for r in held.limit(FEW_BATCHES + 1).collect()]
+        if len(few) > FEW_BATCHES:
+            return rows.join(batches, "batch_id", "left_anti")
+        return rows.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(few)) if few else rows
+
     # -- writing -------------------------------------------------------------------
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
@@ -220,34 +237,49 @@ class Store:
         df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _groups_with(self, old: DataFrame, gone: DataFrame) -> list[str]:
+    def _groups_with(self, old: DataFrame, gone: DataFrame | Column) -> list[str]:
         """The file groups that hold rows like those of ``gone``. Their names come to the
         driver, as the names of files do."""
         old = old.where(F.col(FILLER).isNull())
-        few = [r["batch_id"] for r in gone.select("batch_id").distinct().limit(FEW_BATCHES + 1).collect()]
-        if len(few) <= FEW_BATCHES and None not in few:
-            old = old.where(F.col("batch_id").isin(few))
+        if isinstance(gone, Column):
+            return [r[GROUP] for r in old.where(gone).select(GROUP).distinct().collect()]
+        if "batch_id" in gone.columns:
+            few = [r["batch_id"] for r in gone.select("batch_id").distinct().limit(FEW_BATCHES + 1).collect()]
+            if len(few) <= FEW_BATCHES and None not in few:
+                old = old.where(F.col("batch_id").isin(few))
+        if gone.columns == ["batch_id"]:
+            old = old.select("batch_id", GROUP).distinct()
         return [r[GROUP] for r in _matched(old, gone, "left_semi").select(GROUP).distinct().collect()]
 
-    def _replace(self, path: str, schema: T.StructType, rows: DataFrame, gone: DataFrame, order: list[str]) -> None:
-        """Add ``rows`` to a table and take out those whose columns equal a row of ``gone``, in
-        one write that leaves either the old state or the new one of each file group."""
+    def _replace(self, path: str, schema: T.StructType, rows: DataFrame, gone: DataFrame | Column, order: list[str]) -> None:
+        """Add ``rows`` to a table and take out those whose columns equal a row of ``gone``, or for
+        which the condition ``gone`` holds, in one write that leaves either the old state or the
+        new one of each file group."""
         path = self.current_folder(path)
         names = schema.fieldNames()
         load = uuid.uuid4().hex[:12]
-        new = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).repartitionByRange("batch_id", *order)
+        keys = {name: key(column) for name, (column, key) in KEYS.items() if name in names}
+        new = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys])
+        new = new.repartitionByRange("batch_id", *[keys.get(c, F.col(c)) for c in order]).withColumns(keys)
         new = new.select(*names, F.lit(None).cast("boolean").alias(FILLER), F.concat(F.lit(f"{load}-"), F.spark_partition_id()).alias(GROUP))
 
         old = self._read(path, grouped(schema))
         groups = [] if old is None else self._groups_with(old, gone)
         if groups:
-            rest = _matched(old.where(F.col(GROUP).isin(groups) & F.col(FILLER).isNull()), gone, "left_anti")
-            # Read before it is overwritten; one task a group keeps it in one file.
+            rest = old.where(F.col(GROUP).isin(groups) & F.col(FILLER).isNull())
+            by_row = isinstance(gone, Column)
+            rest = rest.where(~F.coalesce(gone, F.lit(False))) if by_row else _matched(rest, gone, "left_anti")
+            # Read before it is overwritten.
             rest = self.materialize(rest, "rest")
-            fillers = self.spark.createDataFrame([(g,) for g in groups], f"{GROUP} string").select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(FILLER), GROUP
-            )
-            new = new.unionByName(rest.unionByName(fillers).repartition(GROUP))
+            left = {r[GROUP] for r in rest.select(GROUP).distinct().collect()}
+            if not by_row:  # a join scattered the groups; one task a group keeps it in one file
+                rest = rest.repartition(GROUP)
+            new = new.unionByName(rest)
+            if emptied := [(g,) for g in groups if g not in left]:
+                fillers = self.spark.createDataFrame(emptied, f"{GROUP} string").select(
+                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(FILLER), GROUP
+                )
+                new = new.unionByName(fillers)
         writer = new.sortWithinPartitions(GROUP, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         for column in set(LOOKUP_COLUMNS) & set(names):
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
@@ -278,21 +310,20 @@ class Store:
             }
         )
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         known = [c for c in ("received_at", "seq") if c in rows.columns]
         missing = {f.name: F.lit(None).cast(f.dataType) for f in STORE_SCHEMA.fields[-2:] if f.name not in known}
-        keys = {"transaction_key": transaction_key("transaction_id"), "member_key": member_key("member_id")}
-        return rows.select(*STORED_COLUMNS, *known).withColumns({**keys, **missing})
+        return rows.select(*STORED_COLUMNS, *known).withColumns(missing)
 
-    def write_transactions(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
+    def write_transactions(self, rows: DataFrame, gone: DataFrame | Column | None = None) -> None:
         """Write stored rows in place of all earlier rows of the batches in ``gone`` (by
         default, of the batches that ``rows`` has)."""
         gone = rows.select("batch_id") if gone is None else gone
-        self._replace(self.transactions_path, STORE_SCHEMA, self._keyed(rows), gone, TRANSACTION_ORDER)
+        self._replace(self.transactions_path, STORE_SCHEMA, self._placed(rows), gone, TRANSACTION_ORDER)
 
-    def write_waiting(self, rows: DataFrame, gone: DataFrame) -> None:
+    def write_waiting(self, rows: DataFrame, gone: DataFrame | Column) -> None:
         """Write waiting records in place of those that match ``gone``."""
-        self._replace(self.waiting_path, STORE_SCHEMA, self._keyed(rows), gone, WAITING_ORDER)
+        self._replace(self.waiting_path, STORE_SCHEMA, self._placed(rows), gone, WAITING_ORDER)
 
     def write_log(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
         """Write audit log rows in place of those that match ``gone`` (by default, of all
@@ -311,8 +342,8 @@ class Store:
         # The keys come first: if this stops part way, no row is gone whose key is free.
         self.materialize(keys.join(self.erased(), "transaction_key", "left_anti"), "erased").write.mode("append").parquet(self.erased_path)
         none = self.spark.createDataFrame([], STORE_SCHEMA)
-        self.write_waiting(none, self.waiting().where(theirs).select("batch_id", "member_key"))
-        self.write_transactions(none, self.keyed_transactions().where(theirs).select("batch_id", "member_key"))
+        self.write_waiting(none, theirs)
+        self.write_transactions(none, theirs)
 
     def write_quarantine(self, rows: DataFrame, gone: DataFrame | None = None) -> None:
         self._replace(self.quarantine_path, QUARANTINE_SCHEMA, rows, rows.select("batch_id") if gone is None else gone, [])
