@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import member_key, transaction_key
 from ledgerline.operators.classify import RECORD_COLUMNS, classify
 from ledgerline.plans.ingest import write_outcomes
-from ledgerline.plans.store import OWN, STORED_COLUMNS, Store
+from ledgerline.plans.store import STORED_COLUMNS, Store
 from ledgerline.schemas import BATCH_SCHEMA, VALIDATION_FAIL
 
 # Where a key has several stored rows, the first one in this order counts.
@@ -84,7 +84,7 @@ def reprocess_rejected(store: Store, outcomes: DataFrame, at: datetime, batch_id
         "refused",
     )
     clock = store.spark.createDataFrame([(batch_id, None, None, at)], BATCH_SCHEMA)
-    again = classify(sent.withColumn("batch_id", F.lit(batch_id)).select(*RECORD_COLUMNS), clock, store.stored(exclude_batches=clock))
+    again = classify(sent.withColumn("batch_id", F.lit(batch_id)).select(*RECORD_COLUMNS), clock, store.stored(exclude_batches=clock), origins=False)
     new = write_outcomes(store, again).select("seq", "outcome")
     return sent.join(new, "seq").select(
         F.col("first_batch_id").alias("batch_id"), F.col("first_seq").alias("seq"), "transaction_id", "first_error", "outcome"
@@ -106,24 +106,28 @@ def apply_corrections(store: Store) -> DataFrame:
     start from the row stored first, which ``versions`` keeps, so a second run, also after one
     that stopped part way, gives the same. Rows of the store's ``history`` are not its own to
     update: load them into the store first."""
-    stored = store.materialize(store.keyed_transactions(), "stored")
     values = ["transaction_id", "member_id", "transaction_date", "transaction_amount", "batch_id"]
-    known = versions(store).where("version = 1").select("transaction_key", *values, "valid_from")
-    first = first_stored(stored.join(known, "transaction_key", "left_anti")).withColumnRenamed("inserted_at", "valid_from")
-    first = first.select(*known.columns).unionByName(known).withColumn("sent", F.lit(0))
-    later = store.waiting().select("transaction_key", *values, F.col("received_at").alias("valid_from"), F.lit(1).alias("sent"))
-    later = later.join(first.select("transaction_key"), "transaction_key", "left_semi")
-
-    in_order = Window.partitionBy("transaction_key").orderBy("sent", "valid_from", "batch_id")
-    says = F.struct(member_key("member_id").alias("member"), "transaction_date", "transaction_amount")
-    changed = first.unionByName(later).withColumn("says", says).withColumn("before", F.lag("says").over(in_order))
-    changed = changed.where("sent = 0 or not (says <=> before)")
-    numbered = changed.withColumn("version", F.row_number().over(in_order)).withColumn("is_current", F.lead("sent").over(in_order).isNull())
-    every = store.materialize(numbered.select(*VERSION_SCHEMA.fieldNames()), "versions")
-
-    corrected = every.join(every.where("version = 2").select("transaction_key"), "transaction_key", "left_semi")
+    rows = [
+        versions(store).where("version = 1").select("transaction_key", *values, "valid_from"),
+        store.keyed_transactions().select("transaction_key", *values, F.col("inserted_at").alias("valid_from")),
+        store.waiting().where("transaction_key is not null").select("transaction_key", *values, F.col("received_at").alias("valid_from")),
+    ]
+    known, stored, later = (x.withColumn("sent", F.lit(i)) for i, x in enumerate(rows))
+
+    # All steps read the rows of a key in this order, so they are shuffled once.
+    first_stored = F.when(F.col("sent") == 1, F.struct("transaction_amount", "transaction_date", "member_id"))
+    in_order = Window.partitionBy("transaction_key").orderBy("sent", "valid_from", first_stored, "batch_id", "transaction_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = known.unionByName(stored).unionByName(later)
+    every = every.withColumns({"place": F.row_number().over(in_order), "start": F.first("sent").over(so_far)})
+    every = every.where("start < 2 and (place = 1 or sent = 2)")
+    says = F.struct(member_key("member_id"), "transaction_date", "transaction_amount")
+    every = every.withColumn("changed", ~says.eqNullSafe(F.lag(says).over(in_order))).where("place = 1 or changed")
+    every = every.withColumns({"version": F.row_number().over(in_order), "is_current": F.lead("sent").over(in_order).isNull()})
+    every = store.materialize(every.select(*VERSION_SCHEMA.fieldNames()), "versions")
+
+    corrected = every.where("version > 1 or not is_current")
     corrected.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{store.root}/versions")
     current = corrected.where("is_current").withColumnRenamed("valid_from", "inserted_at").withColumn("received_at", F.col("inserted_at"))
-    old = stored.join(current.select("transaction_key"), "transaction_key", "left_semi")
-    store.write_transactions(current.select(*STORED_COLUMNS, "received_at"), old.select(*OWN))
+    store.write_transactions(current.select(*STORED_COLUMNS, "received_at"), current.select("transaction_key"))
     return every.drop("transaction_id")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.store import Store
 from ledgerline.schemas import TRANSACTION_SCHEMA
 from ledgerline.session import run_folder
@@ -29,3 +30,30 @@ def test_new_batches_leave_stored_rows_in_place(spark):
     assert "Exchange" not in plan(store.stored(exclude_batches=new))
     again = spark.createDataFrame([("b1",), ("b3",)], "batch_id string")
     assert [r.transaction_key for r in store.stored(exclude_batches=again).collect()] == ["T3"]
+
+
+def test_erasing_a_member_joins_nothing(spark, monkeypatch):
+    store, written = loaded(spark), {}
+    materialize = Store.materialize
+
+    def noted(self, df, name):
+        written[name] = plan(df)
+        return materialize(self, df, name)
+
+    monkeypatch.setattr(Store, "materialize", noted)
+    store.erase_member("m1")
+    assert "Exchange" not in written["rest"]
+    assert [r.transaction_id for r in store.transactions().collect()] == ["t2"]
+
+
+def test_versions_take_one_shuffle(spark, monkeypatch):
+    store, written = loaded(spark), {}
+    materialize = Store.materialize
+
+    def noted(self, df, name):
+        written[name] = plan(df)
+        return materialize(self, df, name)
+
+    monkeypatch.setattr(Store, "materialize", noted)
+    assert apply_corrections(store).count() == 3
+    assert written["versions"].count("Exchange hashpartitioning") == 1
