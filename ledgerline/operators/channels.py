@@ -18,8 +18,7 @@ passes rather than one:
    staged key comes earlier. A typed row is stored trimmed, so its staged key is its
    trimmed key.
 
-Both passes are aggregates over candidate keys, combined map-side, and joins back on
-the key, so no key or batch has to be gathered in one task.
+The first pass shuffles the typed records once, by key; the second one shuffles only keys.
 """
 
 from __future__ import annotations
@@ -28,11 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import staged_key, transaction_key
-from ledgerline.operators.classify import checked_records, first_wins, flag_first, normalize
+from ledgerline.operators.classify import classify
 from ledgerline.operators.staged import _keep_one, coerce_staged_rows
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
-    DETAIL_DUPLICATE_INTRA,
     DETAIL_DUPLICATE_INTRA_STAGED,
     DETAIL_INSERT_FAIL,
     DUPLICATE_INTER,
@@ -41,6 +39,7 @@ from ledgerline.schemas import (
     INSERTED,
     VALIDATION_FAIL,
 )
+from ledgerline.session import cut_lineage
 
 # One row per inbound record of any channel.
 CHANNEL_OUTCOME_COLUMNS = [
@@ -94,24 +93,6 @@ def classify_channels(
     ``history`` of stored rows (``transaction_id``)."""
     order = F.struct("received_at", "batch_id")
 
-    # Typed side: validation and first wins, as in the typed entry.
-    checked = flag_first(checked_records(typed, clocks))
-    invalid = _out(
-        checked.where(F.col("rule").isNotNull()),
-        log_transaction_id=F.col("transaction_id"),
-        outcome=F.lit(VALIDATION_FAIL),
-        detail=F.col("error"),
-    )
-    repeats, winners = first_wins(checked)
-    typed_repeats = _out(
-        repeats,
-        log_transaction_id=F.col("transaction_id"),
-        outcome=F.lit(DUPLICATE_INTRA),
-        detail=F.lit(DETAIL_DUPLICATE_INTRA),
-    )
-    winners = normalize(winners).withColumn("o", order)
-    typed_cand = winners.where(F.col("stored_amount").isNotNull())
-
     # Staged side: fitting, one kept row per staged key.
     coerced = coerce_staged_rows(staged).join(clocks.select("batch_id", "received_at"), "batch_id", "left")
     unfit = _out(
@@ -123,68 +104,36 @@ def classify_channels(
     kept_rows = _keep_one(
         coerced.where("fits").withColumn("transaction_key", staged_key("transaction_id")).drop("received_at", "fits")
     ).join(clocks.select("batch_id", "received_at"), "batch_id", "left")
+    kept_rows = cut_lineage(kept_rows, "staged")
     staged_cand = kept_rows.where("is_kept").withColumns(
         {"trimmed_key": transaction_key("transaction_id"), "o": order}
     )
 
-    # Pass 1: typed candidates against the earliest candidate of their trimmed key.
-    hist_k1 = hist_k2 = None
-    if history is not None:
-        hist_k1 = history.select(transaction_key("transaction_id").alias("k")).distinct().withColumn("in_history", F.lit(True))
-        hist_k2 = history.select(staged_key("transaction_id").alias("k")).distinct().withColumn("in_history", F.lit(True))
-    first_k1 = (
-        typed_cand.select(F.col("transaction_key").alias("k"), "o")
-        .unionByName(staged_cand.select(F.col("trimmed_key").alias("k"), "o"))
-        .groupBy("k")
-        .agg(F.min("o").alias("first_o"))
+    # Pass 1: the typed entry, in which an earlier staged candidate takes its trimmed key.
+    rivals = staged_cand.select(F.col("trimmed_key").alias("transaction_key"), "received_at", "batch_id")
+    raw_id = F.col("outcome").isin(VALIDATION_FAIL, DUPLICATE_INTRA)
+    typed_out = _out(
+        classify(typed, clocks, history, origins=False, rivals=rivals),
+        log_transaction_id=F.when(raw_id, F.col("transaction_id")).otherwise(F.col("stored_transaction_id")),
     )
-    typed_dec = typed_cand.join(first_k1, typed_cand["transaction_key"] == first_k1["k"], "left").drop("k")
-    if hist_k1 is not None:
-        typed_dec = typed_dec.join(hist_k1, typed_dec["transaction_key"] == hist_k1["k"], "left").drop("k")
-    else:
-        typed_dec = typed_dec.withColumn("in_history", F.lit(None).cast("boolean"))
-    typed_ins = F.col("in_history").isNull() & (F.col("first_o") == F.col("o"))
-    typed_dec = typed_dec.withColumn("inserted", typed_ins)
+    # The second pass and the result both read it.
+    typed_out = cut_lineage(typed_out, "typed")
 
     # Pass 2: staged candidates against staged candidates and typed inserts.
     first_k2 = (
         staged_cand.select(F.col("transaction_key").alias("k"), "o")
-        .unionByName(typed_dec.where("inserted").select(F.col("transaction_key").alias("k"), "o"))
+        .unionByName(typed_out.where(F.col("outcome") == INSERTED).select(transaction_key("stored_transaction_id").alias("k"), order.alias("o")))
         .groupBy("k")
         .agg(F.min("o").alias("first_o"))
     )
     staged_dec = staged_cand.join(first_k2, staged_cand["transaction_key"] == first_k2["k"], "left").drop("k")
-    if hist_k2 is not None:
+    if history is not None:
+        hist_k2 = history.select(staged_key("transaction_id").alias("k")).distinct().withColumn("in_history", F.lit(True))
         staged_dec = staged_dec.join(hist_k2, staged_dec["transaction_key"] == hist_k2["k"], "left").drop("k")
     else:
         staged_dec = staged_dec.withColumn("in_history", F.lit(None).cast("boolean"))
     staged_dec = staged_dec.withColumn("inserted", F.col("in_history").isNull() & (F.col("first_o") == F.col("o")))
 
-    # Typed winners (fitting or not), with their identical deliveries.
-    winners_all = winners.join(
-        typed_dec.select("batch_id", "transaction_key", "inserted"), ["batch_id", "transaction_key"], "left"
-    )
-    fits = F.col("stored_amount").isNotNull()
-    w = _copies(winners_all)
-    first_copy = F.col("copy_no") == 1
-    w_outcome = (
-        F.when(~first_copy, F.lit(DUPLICATE_INTRA))
-        .when(~fits, F.lit(INSERT_FAIL))
-        .when(F.col("inserted"), F.lit(INSERTED))
-        .otherwise(F.lit(DUPLICATE_INTER))
-    )
-    typed_winners = _out(
-        w.withColumn("outcome", w_outcome),
-        log_transaction_id=F.when(first_copy, F.col("stored_transaction_id")).otherwise(F.col("transaction_id")),
-        detail=F.when(~first_copy, F.lit(DETAIL_DUPLICATE_INTRA))
-        .when(~fits, F.lit(DETAIL_INSERT_FAIL))
-        .when(~F.col("inserted"), F.lit(DETAIL_DUPLICATE_INTER)),
-        stored_transaction_id=F.when(first_copy, F.col("stored_transaction_id")),
-        stored_member_id=F.when(first_copy, F.col("stored_member_id")),
-        stored_date=F.when(first_copy, F.col("stored_date")),
-        stored_amount=F.when(first_copy, F.col("stored_amount")),
-    )
-
     # Staged rows: kept rows with their decision, then the dropped ones.
     sk = _copies(staged_dec)
     s_first = F.col("copy_no") == 1
@@ -208,13 +157,7 @@ def classify_channels(
         outcome=F.lit(DUPLICATE_INTRA),
         detail=F.lit(DETAIL_DUPLICATE_INTRA_STAGED),
     )
-    return (
-        invalid.unionByName(typed_repeats)
-        .unionByName(typed_winners)
-        .unionByName(unfit)
-        .unionByName(staged_kept)
-        .unionByName(staged_dropped)
-    )
+    return typed_out.unionByName(unfit).unionByName(staged_kept).unionByName(staged_dropped)
 
 
 def channel_summary(outcomes: DataFrame, batches: DataFrame) -> DataFrame:

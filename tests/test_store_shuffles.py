@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.channels import classify_channels
 from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.store import Store
-from ledgerline.schemas import TRANSACTION_SCHEMA
+from ledgerline.schemas import BATCH_SCHEMA, RECORD_SCHEMA, STAGED_SCHEMA, TRANSACTION_SCHEMA
 from ledgerline.session import run_folder
 
 DAY = datetime(2026, 1, 1)
@@ -57,3 +58,18 @@ def test_versions_take_one_shuffle(spark, monkeypatch):
     monkeypatch.setattr(Store, "materialize", noted)
     assert apply_corrections(store).count() == 3
     assert written["versions"].count("Exchange hashpartitioning") == 1
+
+
+def test_channels_join_no_typed_records(spark):
+    """An earlier staged row takes the key of a typed record, a later one doesn't."""
+    at = [(b, None, None, datetime(2026, 1, d)) for b, d in (("s1", 2), ("t1", 3), ("s2", 4))]
+    one = {"seq": 0, "member_id": "m", "transaction_date": DAY, "transaction_amount": None}
+    typed = spark.createDataFrame([{**one, "seq": i, "batch_id": "t1", "transaction_id": x} for i, x in enumerate(("a", "b"))], RECORD_SCHEMA)
+    typed = typed.withColumn("transaction_amount", F.lit(1).cast("decimal(38,18)"))
+    staged = spark.createDataFrame([{**one, "batch_id": b, "transaction_id": x} for b, x in (("s1", "A"), ("s2", "B"))], STAGED_SCHEMA)
+    staged = staged.withColumn("transaction_amount", F.lit(1).cast(staged.schema["transaction_amount"].dataType))
+    found = classify_channels(typed, staged, spark.createDataFrame(at, BATCH_SCHEMA), None)
+    assert {(r.batch_id, r.transaction_id): r.outcome for r in found.collect()} == {
+        ("s1", "A"): "INSERTED", ("t1", "a"): "DUPLICATE_INTER", ("t1", "b"): "INSERTED", ("s2", "B"): "DUPLICATE_INTER"
+    }
+    assert plan(found).count("Join ") <= 2  # both for staged rows
