@@ -72,4 +72,5 @@ def test_channels_join_no_typed_records(spark):
     assert {(r.batch_id, r.transaction_id): r.outcome for r in found.collect()} == {
         ("s1", "A"): "INSERTED", ("t1", "a"): "DUPLICATE_INTER", ("t1", "b"): "INSERTED", ("s2", "B"): "DUPLICATE_INTER"
     }
-    assert plan(found).count("Join ") <= 2  # both for staged rows
+    # A plan that hasn't run is listed once. Both joins are for staged rows.
+    assert plan(found.select("*")).count("Join ") == 2
