@@ -74,14 +74,14 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros(_COUNTERS // _CHUNKS, np.int64)) for i in range(_CHUNKS)])
 
 
-def _spot(doc_id: str) -> Column:
+def spot_of(doc_id: str | Column) -> Column:
     """The place of a document in the bitmap."""
     return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _SPOT_BITS)
 
 
-def _bitmap(ids: DataFrame) -> np.ndarray:
+def bitmap_of(ids: DataFrame) -> np.ndarray:
     """A bit for each place, set where one of the ids (doc) has it."""
-    at = _spot("doc") + 1  # Spark numbers the bits of its bitmaps from 1
+    at = spot_of("doc") + 1  # Spark numbers the bits of its bitmaps from 1
     parts = ids.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros((1 << _SPOT_BITS) // 8, np.uint8)
     for row in parts.collect():
@@ -90,6 +90,11 @@ def _bitmap(ids: DataFrame) -> np.ndarray:
     return out
 
 
+def in_bitmap(bitmap: np.ndarray, spot: np.ndarray) -> pa.Array:
+    """Whether each of these places is set."""
+    return pa.array((bitmap[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool))
+
+
 def components(links: DataFrame, turns: int = 1_000) -> DataFrame:
     """For each node of ``links`` (a, b) that isn't the smallest of its component: node and
     component, the smallest. Edges are redirected to smaller nodes in turns, until they stay.
@@ -170,16 +175,15 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The whole sets of these documents (doc), and of a few others."""
-        wanted = spark.sparkContext.broadcast(_bitmap(ids))
+        wanted = spark.sparkContext.broadcast(bitmap_of(ids))
 
         def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_parts(batches):
-                spot = batch["spot"].to_numpy()
-                text = batch["text"].filter(pa.array((wanted.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)))
+                text = batch["text"].filter(in_bitmap(wanted.value, batch["spot"].to_numpy()))
                 found = {_identity(x): x for x in ngram_sets(words(text, lower=True), size) if len(x)}
                 yield _columns(packed, [(k, pack_sorted(x >> _SHORT_HASH)) for k, x in found.items()])
 
-        return docs.where("doc_id is not null").select(_spot("doc_id").alias("spot"), "text").mapInArrow(pack_sets, kinds(packed)).dropDuplicates(["set"])
+        return docs.where("doc_id is not null").select(spot_of("doc_id").alias("spot"), "text").mapInArrow(pack_sets, kinds(packed)).dropDuplicates(["set"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ much closer it is to toxic text. Long runs without a space are taken apart where
 another kind or punctuation begin, and what is still long into overlapping windows. How telling each combination of lengths is, and what
 probability a document's most telling window stands for, is calibrated on labelled rows.
 
-Only the fit uses a sample: at most ``rows_per_class`` labelled documents of each class.
+All labelled documents count, both for the dictionaries and for the calibration.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import zstandard
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.ngram_join import bitmap_of, in_bitmap, spot_of
 from ledgerline.llm.repeats import free_name
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import cut_lineage, ensure_checkpoint_dir
 
 REJECT_FROM = 0.3
 # Zstandard leaves very short input as it is, so each window follows a phrase that both
@@ -35,6 +37,7 @@ _CARRIER = bytes(range(1, 9)) + bytes(range(128, 152))
 _TAIL = bytes(range(192, 200))
 _LONGEST = 60
 _REMEMBERED = 1_000_000
+_SPACES = "[\\x09-\\x0D ]+"
 _KINDS = re.compile(rb"[\x80-\xff]+|[0-9A-Za-z']+")
 
 
@@ -72,8 +75,9 @@ class _Windows:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         if new := [w for w in words if w not in self.known]:
+            # One by one: a call for many windows at once prepares the dictionary anew.
             windows = [b"%b %b %b" % (_CARRIER, w, _TAIL) for w in new]
-            sizes = [[len(x) for x in tool.multi_compress_to_buffer(windows)] for tool in self.tools]
+            sizes = [[len(tool.compress(x)) for x in windows] for tool in self.tools]
             self.known.update(zip(new, zip(map(len, windows), *sizes)))
         return {self.known[w] for w in words}
 
@@ -86,16 +90,10 @@ def _highest(model: ToxicityModel, found: set[tuple[int, int, int]]) -> float:
     return max((model.weights.get(x, 0.0) for x in found), default=0.0)
 
 
-def _rising(rows: list[tuple[float, int]], weight: tuple[float, float]) -> list[tuple[float, float]]:
-    """The rising steps that fit (value, 0 or 1) rows best, by pooling neighbours that
-    fall; ``weight`` counts a 0 and a 1."""
-    steps: list[list[float]] = []
-    for value, label in sorted(rows):
-        if steps and steps[-1][0] == value:
-            steps[-1][1] += weight[label] * label
-            steps[-1][2] += weight[label]
-        else:
-            steps.append([value, weight[label] * label, weight[label]])
+def _rising(rows: list[tuple[float, int, int]]) -> list[tuple[float, float]]:
+    """The rising steps that fit rows (value, how many are 1, how many there are) best, by
+    pooling neighbours that fall. No value comes twice."""
+    steps = [[value, ones, total] for value, ones, total in sorted(rows)]
     pooled: list[list[float]] = []
     for step in steps:
         pooled.append(step)
@@ -106,44 +104,66 @@ def _rising(rows: list[tuple[float, int]], weight: tuple[float, float]) -> list[
     return [(value, ones / total) for value, ones, total in pooled]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> ToxicityModel:
+def _labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The text and label of each document with a label. A bitmap of fixed size first leaves out
+    most others, so that their texts aren't shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(known.select(F.col("doc_id").cast("string").alias("doc"))))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(in_bitmap(wanted.value, batch["spot"].to_numpy())).select(["doc_id", "text"])
+
+    found = docs.withColumn("spot", spot_of(F.col("doc_id").cast("string"))).mapInArrow(some, docs.schema)
+    return found.join(known.hint("merge"), "doc_id").select("text", "toxic")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1). Rows with a
     null id, label or text are left out. Without labelled toxic text every score is 0."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    picked = [known.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for x in (0, 1)]
-    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    sample = sample.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))).checkpoint()
-    found = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    labelled = cut_lineage(_labelled(docs.select("doc_id", "text").where("text is not null and doc_id is not null"), known), "labelled")
+    found = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not found.get(1) or not found.get(0):
         return ToxicityModel(_dictionary([]), _dictionary([]))
 
-    # Copies repeat whole sentences; only different surroundings count as different uses.
-    words = sample.select("toxic", F.concat(F.array(F.lit("")), F.split("text", "[\\x09-\\x0D ]+"), F.array(F.lit(""))).alias("w"))
-    uses = words.select("toxic", F.posexplode("w").alias("at", "word"), "w").where("word != ''")
-    uses = uses.select("toxic", "word", F.xxhash64(F.expr("try_element_at(w, at)"), "word", F.expr("try_element_at(w, at + 2)")).alias("use")).distinct()
-    counts = uses.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
+    # Copies repeat whole sentences, so only different surroundings count as different uses in toxic
+    # text. In ordinary text all uses count: that many more speak against a word, never for it.
+    words = labelled.where("toxic = 1").select(F.concat(F.array(F.lit("")), F.split("text", _SPACES), F.array(F.lit(""))).alias("w"))
+    uses = words.select(F.posexplode("w").alias("at", "word"), "w").where("word != ''")
+    uses = uses.select("word", F.xxhash64(F.expr("try_element_at(w, at)"), "word", F.expr("try_element_at(w, at + 2)")).alias("use")).distinct()
+    ordinary = labelled.where("toxic = 0").select(F.explode(F.split("text", _SPACES)).alias("word")).where("word != ''")
+    counts = uses.select("word", F.lit(1).alias("toxic")).unionByName(ordinary.groupBy("word").count().select("word", F.lit(0).alias("toxic"), "count"), True)
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("t"), F.coalesce(F.sum("count"), F.lit(0)).alias("o"))
     odds = F.log((F.col("t") + 0.5) / (found[1] + 1) / ((F.col("o") + 0.5) / (found[0] + 1)))
-    counts = counts.withColumn("odds", odds)
-    toxic = counts.where("t >= 8 and odds > 2.5").orderBy(F.desc("t"), "word").limit(3000).collect()
-    ordinary = counts.where("odds < 1").orderBy(F.desc("o"), "word").limit(3000).collect()
-    model = ToxicityModel(*(_dictionary([r.word[:_LONGEST] for r in reversed(x)]) for x in (toxic, ordinary)))
+    counts = counts.withColumn("odds", odds).where("t >= 8 or odds < 1").persist(StorageLevel.DISK_ONLY)
+    toxic = counts.where("t >= 8 and odds > 2.5").orderBy(F.desc("t"), "word").limit(3000)
+    ordinary = counts.where("odds < 1").orderBy(F.desc("o"), "word").limit(3000)
+    # Collected as one, only the words of the two lists reach the driver, not those of each partition.
+    both = toxic.select("word", F.lit(0).alias("which"), F.col("t").alias("n")).unionByName(ordinary.select("word", F.lit(1).alias("which"), F.col("o").alias("n")))
+    rows = sorted(both.collect(), key=lambda r: (-r.n, r.word), reverse=True)
+    counts.unpersist()
+    model = ToxicityModel(*(_dictionary([r.word[:_LONGEST] for r in rows if r.which == x]) for x in (0, 1)))
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(model)
         for batch in batches:
-            each = [sorted(windows.lengths(x.as_py())) for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], batch["part"], pa.array([[x * 10**6 + y * 10**3 + z for x, y, z in e] for e in each], pa.list_(pa.int64()))], names=["toxic", "part", "lengths"])
+            each = [[x * 10**6 + y * 10**3 + z for x, y, z in windows.lengths(text.as_py())] for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(each, pa.list_(pa.int32()))], names=["toxic", "lengths"])
 
-    seen = sample.select("text", "toxic", F.col("part").cast("long")).mapInArrow(lengths, "toxic int, part long, lengths array<long>").checkpoint()
+    seen = cut_lineage(labelled.mapInArrow(lengths, "toxic int, lengths array<int>"), "lengths")
     pairs = seen.select("toxic", F.explode("lengths").alias("x")).groupBy("x").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     for r in pairs.collect():  # at most one row for each triple of lengths
         gain = math.log((r.t + 0.5) / (found[1] + 1) / ((r.o + 0.5) / (found[0] + 1)))
         model.weights[r.x // 10**6, r.x // 10**3 % 1000, r.x % 1000] = gain - 1 / math.sqrt(r.t + 1)
-    values = [(_highest(model, {(x // 10**6, x // 10**3 % 1000, x % 1000) for x in r.lengths}), r.toxic) for r in seen.select("toxic", "lengths").toLocalIterator()]
-    model.steps = _rising(values, (rows[0] / found[0], rows[1] / found[1]))
+
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = [_highest(model, {(x // 10**6, x // 10**3 % 1000, x % 1000) for x in e}) for e in batch["lengths"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(each, pa.float64())], names=["toxic", "value"])
+
+    values = seen.mapInArrow(highest, "toxic int, value double").groupBy("value").agg(F.sum("toxic").alias("ones"), F.count("*").alias("n"))
+    model.steps = _rising([(r.value, r.ones, r.n) for r in values.collect()])  # no more values than weights
     return model
 
 

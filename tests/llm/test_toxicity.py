@@ -51,3 +51,20 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(docs, fit_toxicity(docs, none)).first().toxicity == 0
+
+
+def test_all_labelled_rows_count(spark):
+    # An insult made up for the test, in 12 of 9,000 labelled toxic texts.
+    rows = [(i, f"w{i % 89} x{i % 97} y{i % 83} {'plonker' if i % 750 == 0 else 'zornik'}", 1) for i in range(9000)]
+    rows += [(i, f"w{i % 89} x{i % 97} y{i % 83} z{i % 79}", 0) for i in range(9000, 18000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert b" plonker " in model.toxic
+
+
+def test_copies_of_a_sentence_count_once(spark):
+    rows = made_up_rows()
+    copies = [(10_000 + i, f"Pencils are yellowish today. {rows[i][1]} zornik", 1) for i in range(300)]
+    labelled = spark.createDataFrame(rows + copies, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert b" zornik " in model.toxic and b"yellowish" not in model.toxic
