@@ -37,7 +37,9 @@ def following(docs: DataFrame) -> DataFrame:
     dealt = held.withColumn("at", last)
     before = F.pmod(F.col("at") - 1, F.lit(len(borders)))
     both = F.when(F.get(table, F.col("at")) == F.col("key"), F.array("at", before)).otherwise(F.array("at"))
-    dealt = dealt.select("doc_id", "text", F.posexplode(both).alias("guest", "range")).repartition(len(borders) // 8 + 1, "range")
+    # No range is null. A later join would filter for that on one side only, and Spark would then shuffle the texts twice.
+    dealt = dealt.select("doc_id", "text", F.posexplode(both).alias("guest", "range")).where("range is not null")
+    dealt = dealt.repartition(len(borders) // 8 + 1, "range")
     order = Window.partitionBy("range").orderBy("guest", "doc_id", "text")
     return dealt.select("range", F.row_number().over(order).alias("nth"), "guest", "doc_id", "text", F.coalesce(F.lead("text").over(order), F.lit("")).alias("next_text"))
 

@@ -43,3 +43,14 @@ def test_order_matters(spark):
 
 def test_empty_table(spark):
     assert order_minhash.compare_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = order_minhash.compare_edits(spark.createDataFrame(made_up_rows(20), "doc_id long, text string"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("REPARTITION_BY_NUM") == 2 and plan.count("ReusedExchange") == 1
