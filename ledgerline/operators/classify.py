@@ -25,7 +25,7 @@ combined count and expanded again at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,7 +237,7 @@ def classify(
     ``batch_id``) are claims of batches that come in another way: each takes its key from the
     records of later batches.
     """
-    count, busy = _busy_keys(records, busy_key)
+    count, busy = busy_keys(records, busy_key)
     if stored is not None and not origins:
         key = F.col("transaction_key") if "transaction_key" in stored.columns else transaction_key("transaction_id")
         nothing = {"inserted_at": "timestamp_ntz", "batch_id": "string", "transaction_id": "string"}
@@ -265,14 +265,14 @@ def _is_taken(decided: DataFrame, rivals: DataFrame | None, key: str) -> tuple[D
     return decided, taken | F.coalesce(F.col("rival") < F.struct("received_at", "batch_id"), F.lit(False))
 
 
-def _busy_keys(records: DataFrame, least: int) -> tuple[int, list[str]]:
-    """The number of records, and the keys of IDs that about ``least`` records or more have. A
+def busy_keys(records: DataFrame, least: int, key: Callable[[str], Column] = transaction_key) -> tuple[int, list[str]]:
+    """The number of records, and the keys (by ``key``) of IDs that about ``least`` records or more have. A
     sketch of fixed size is enough, as it only chooses how a key is decided."""
     found = records.agg(F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(transaction_id, 100, 10000)").alias("top")).first()
     ids = [x["item"] for x in found["top"] or [] if x["item"] is not None and x["count"] >= least]
     if not ids:
         return found["n"], []
-    keys = records.sparkSession.createDataFrame([(x,) for x in ids], "id string").select(transaction_key("id").alias("k"))
+    keys = records.sparkSession.createDataFrame([(x,) for x in ids], "id string").select(key("id").alias("k"))
     return found["n"], sorted({r["k"] for r in keys.collect()})
 
 

@@ -7,17 +7,19 @@ not fit is an ``INSERT_FAIL``. Among a batch's fitting rows with the same staged
 rest are repeats; a kept row whose key is already stored, or was inserted by an earlier
 staged batch, is skipped; the rest are inserted.
 
-As in the typed path, picking one row per key and the first batch per key are
-aggregates combined map-side, not windows, so a hot key or a row staged many times over
-is never gathered in one task.
+As in the typed path, rows are shuffled once, by key, and decided along each key's arrival
+order. For keys of very many rows (``BUSY_KEY``), picking one row per key and the first batch
+per key are aggregates combined map-side, not windows, so a hot key or a row staged many
+times over is never gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import round_amount, round_seconds, staged_key, transaction_key, utf16_length
+from ledgerline.operators.classify import BUSY_KEY, FEW_RECORDS, busy_keys
 from ledgerline.schemas import (
     DETAIL_DUPLICATE_INTER,
     DETAIL_DUPLICATE_INTRA_STAGED,
@@ -30,6 +32,7 @@ from ledgerline.schemas import (
 )
 
 FITTED = ["transaction_id", "member_id", "transaction_date", "transaction_amount"]
+OUTCOME_VALUES = ["batch_id", *FITTED, "received_at"]
 
 
 def coerce_staged_rows(staged: DataFrame) -> DataFrame:
@@ -96,42 +99,44 @@ def staged_duplicates(staged: DataFrame) -> DataFrame:
     )
 
 
-def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """One row per staged row with its outcome, detail and fitted values.
+def _is_taken(owner: str) -> Column:
+    """Whether a kept row's key is stored already, or belongs to another batch."""
+    return F.coalesce(F.col("in_store"), F.lit(False)) | (F.col(owner) != F.col("batch_id"))
 
-    ``stored`` holds rows already stored (``transaction_id``); a stored ID matches when
-    it equals the staged key once trimmed and case-folded. Where ``own`` is set, the row
-    was stored by this store and its leading spaces count, as they do between batches of
-    one call. Batches are taken in order
-    of ``received_at`` then ``batch_id``.
-    """
-    clocks = batches.select("batch_id", "received_at")
-    coerced = coerce_staged_rows(staged).join(clocks, "batch_id", "left")
-    cols = ["batch_id", *FITTED, "received_at"]
 
-    failed = coerced.where(~F.col("fits")).select(
-        *cols,
-        F.lit(None).cast("string").alias("transaction_key"),
-        F.lit(INSERT_FAIL).alias("outcome"),
-        F.lit(DETAIL_INSERT_FAIL).alias("detail"),
+def _decide_in_order(fitting: DataFrame, stored_keys: DataFrame | None, few: bool) -> DataFrame:
+    """Outcomes of fitting rows, with all rows of a key in one task, read in arrival order."""
+    in_order = Window.partitionBy("transaction_key").orderBy("received_at", "batch_id", *FITTED)
+    before = F.lag(F.struct("batch_id")).over(in_order)
+    decided = fitting.withColumns({"is_kept": ~before.eqNullSafe(F.struct("batch_id")), "owner": F.first("batch_id").over(in_order)})
+    if stored_keys is not None:
+        if few:
+            stored_keys = stored_keys.join(fitting.select("transaction_key"), "transaction_key", "left_semi")
+        decided = decided.join(stored_keys.distinct().withColumn("in_store", F.lit(True)), "transaction_key", "left")
+    else:
+        decided = decided.withColumn("in_store", F.lit(None).cast("boolean"))
+    taken = _is_taken("owner")
+    return decided.select(
+        *OUTCOME_VALUES,
+        "transaction_key",
+        F.when(~F.col("is_kept"), F.lit(DUPLICATE_INTRA)).when(taken, F.lit(DUPLICATE_INTER)).otherwise(F.lit(INSERTED)).alias("outcome"),
+        F.when(~F.col("is_kept"), F.lit(DETAIL_DUPLICATE_INTRA_STAGED)).when(taken, F.lit(DETAIL_DUPLICATE_INTER)).alias("detail"),
     )
 
-    fitting = coerced.where("fits").withColumn("transaction_key", staged_key("transaction_id"))
+
+def _decide_busy(fitting: DataFrame, clocks: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
+    """The same for keys with very many rows, which no task has to read alone."""
     rows = _keep_one(fitting.drop("received_at", "fits")).join(clocks, "batch_id", "left")
 
     kept = rows.where("is_kept")
     owner = kept.groupBy("transaction_key").agg(F.min(F.struct("received_at", "batch_id")).alias("owner"))
     decided = kept.join(owner, "transaction_key", "left")
-    if stored is not None:
-        stored_key = transaction_key("transaction_id")
-        if "own" in stored.columns:
-            stored_key = F.when(F.col("own"), staged_key("transaction_id")).otherwise(stored_key)
-        stored_keys = stored.select(stored_key.alias("transaction_key"))
+    if stored_keys is not None:
         stored_keys = stored_keys.join(owner.select("transaction_key"), "transaction_key", "left_semi").distinct()
         decided = decided.join(stored_keys.withColumn("in_store", F.lit(True)), "transaction_key", "left")
     else:
         decided = decided.withColumn("in_store", F.lit(None).cast("boolean"))
-    taken = F.coalesce(F.col("in_store"), F.lit(False)) | (F.col("owner.batch_id") != F.col("batch_id"))
+    taken = _is_taken("owner.batch_id")
     decided = decided.withColumns(
         {
             "outcome": F.when(taken, F.lit(DUPLICATE_INTER)).otherwise(F.lit(INSERTED)),
@@ -140,7 +145,7 @@ def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | N
     )
     # A kept row delivered several times: the first copy carries the outcome.
     kept_out = decided.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *cols,
+        *OUTCOME_VALUES,
         "transaction_key",
         F.when(F.col("copy_no") == 1, F.col("outcome")).otherwise(F.lit(DUPLICATE_INTRA)).alias("outcome"),
         F.when(F.col("copy_no") == 1, F.col("detail"))
@@ -151,13 +156,46 @@ def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | N
         rows.where(~F.col("is_kept"))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(
-            *cols,
+            *OUTCOME_VALUES,
             "transaction_key",
             F.lit(DUPLICATE_INTRA).alias("outcome"),
             F.lit(DETAIL_DUPLICATE_INTRA_STAGED).alias("detail"),
         )
     )
-    return failed.unionByName(kept_out).unionByName(dropped)
+    return kept_out.unionByName(dropped)
+
+
+def staged_outcomes(staged: DataFrame, batches: DataFrame, stored: DataFrame | None, busy_key: int = BUSY_KEY) -> DataFrame:
+    """One row per staged row with its outcome, detail and fitted values.
+
+    ``stored`` holds rows already stored (``transaction_id``); a stored ID matches when
+    it equals the staged key once trimmed and case-folded. Where ``own`` is set, the row
+    was stored by this store and its leading spaces count, as they do between batches of
+    one call. Batches are taken in order
+    of ``received_at`` then ``batch_id``. Keys of about ``busy_key`` rows or more are spread
+    over many tasks.
+    """
+    clocks = batches.select("batch_id", "received_at")
+    coerced = coerce_staged_rows(staged).join(clocks, "batch_id", "left")
+
+    failed = coerced.where(~F.col("fits")).select(
+        *OUTCOME_VALUES,
+        F.lit(None).cast("string").alias("transaction_key"),
+        F.lit(INSERT_FAIL).alias("outcome"),
+        F.lit(DETAIL_INSERT_FAIL).alias("detail"),
+    )
+
+    fitting = coerced.where("fits").withColumn("transaction_key", staged_key("transaction_id"))
+    stored_keys = None
+    if stored is not None:
+        stored_key = transaction_key("transaction_id")
+        if "own" in stored.columns:
+            stored_key = F.when(F.col("own"), staged_key("transaction_id")).otherwise(stored_key)
+        stored_keys = stored.select(stored_key.alias("transaction_key"))
+    count, busy = busy_keys(staged, busy_key, staged_key)
+    is_busy = F.col("transaction_key").isin(busy)
+    found = failed.unionByName(_decide_in_order(fitting.where(~is_busy) if busy else fitting, stored_keys, count <= FEW_RECORDS))
+    return found.unionByName(_decide_busy(fitting.where(is_busy), clocks, stored_keys)) if busy else found
 
 
 def staged_summary(outcomes: DataFrame) -> DataFrame:

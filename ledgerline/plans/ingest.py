@@ -171,7 +171,7 @@ def insert_if_absent(
     batch_ids = staged.select("batch_id").distinct()
     outcomes = staged_outcomes(staged, batches, store.stored(exclude_batches=batch_ids))
     # Log IDs are fixed before materializing, so every later read sees the same ones.
-    done = store.materialize(outcomes.withColumn("log_id", F.monotonically_increasing_id()), "staged")
+    done = store.materialize(outcomes.drop("transaction_key").withColumn("log_id", F.monotonically_increasing_id()), "staged")
     clock = stamp if stamp is not None else F.col("received_at")
     logged = done.where(F.col("outcome") != INSERTED)
     store.write_log(

@@ -1,10 +1,12 @@
 """Rows that a step leaves as they are aren't shuffled for it."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators.channels import classify_channels
+from ledgerline.operators.staged import staged_outcomes, staged_summary
 from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.store import Store
 from ledgerline.schemas import BATCH_SCHEMA, RECORD_SCHEMA, STAGED_SCHEMA, TRANSACTION_SCHEMA
@@ -57,7 +59,7 @@ def test_versions_take_one_shuffle(spark, monkeypatch):
 
     monkeypatch.setattr(Store, "materialize", noted)
     assert apply_corrections(store).count() == 3
-    assert written["versions"].count("Exchange hashpartitioning") == 1
+    assert written["versions"].count("Exchange hashpartitioning(transaction_key") == 1
 
 
 def test_channels_join_no_typed_records(spark):
@@ -74,3 +76,16 @@ def test_channels_join_no_typed_records(spark):
     }
     # A plan that hasn't run is listed once. Both joins are for staged rows.
     assert plan(found.select("*")).count("Join ") == 2
+
+
+def test_staged_rows_take_one_shuffle(spark):
+    # Made-up rows: repeats within a batch and between batches, padded IDs, whole copies, a row that doesn't fit.
+    ids = [("b2", "t1", 1), ("b1", "T1 ", 2), ("b1", "t1", 3), ("b1", " t1", 4), ("b1", "t2", 5), ("b1", "t2", 5), ("b2", "t3", 6), ("b2", "t4", None)]
+    staged = spark.createDataFrame([(b, i, "m", DAY, None if a is None else Decimal(a)) for b, i, a in ids], STAGED_SCHEMA)
+    clocks = spark.createDataFrame([("b1", "http", "c", DAY), ("b2", "http", "c", DAY)], BATCH_SCHEMA)
+    stored = spark.createDataFrame([("t3",)], "transaction_id string")
+    assert plan(staged_outcomes(staged, clocks, None)).count("Exchange hashpartitioning(transaction_key") == 1
+    found, busy = (sorted(map(str, staged_outcomes(staged, clocks, stored, n).collect())) for n in (1_000, 1))
+    assert found == busy
+    counts = {r.batch_id: tuple(r)[1:] for r in staged_summary(staged_outcomes(staged, clocks, stored)).collect()}
+    assert counts == {"b1": (5, 0, 2, 0, 3), "b2": (3, 1, 0, 2, 0)}
