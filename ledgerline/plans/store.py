@@ -283,7 +283,7 @@ class Store:
         writer = new.sortWithinPartitions(GROUP, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         for column in set(LOOKUP_COLUMNS) & set(names):
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer.option("parquet.bloom.filter.adaptive.enabled", "true").partitionBy(GROUP).parquet(path)
+        writer.option("parquet.bloom.filter.adaptive.enabled", "true").option("compression", "zstd").partitionBy(GROUP).parquet(path)
 
     def rewrite(self, tables: dict[str, tuple[T.StructType, DataFrame, list[str]]]) -> None:
         """Write whole tables anew: for each path its schema, all its rows and their order.

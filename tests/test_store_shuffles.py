@@ -89,3 +89,8 @@ def test_staged_rows_take_one_shuffle(spark):
     assert found == busy
     counts = {r.batch_id: tuple(r)[1:] for r in staged_summary(staged_outcomes(staged, clocks, stored)).collect()}
     assert counts == {"b1": (5, 0, 2, 0, 3), "b2": (3, 1, 0, 2, 0)}
+
+
+def test_stored_files_are_packed_tightly(spark):
+    names = [f.rsplit("/", 1)[-1] for f in loaded(spark).keyed_transactions().inputFiles()]
+    assert names and all(".zstd." in name for name in names)
